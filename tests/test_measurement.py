@@ -1,0 +1,15 @@
+import pytest
+
+from conftest import assert_same_rows, rows_of_duck, rows_of_spark
+from reelcast.plans import measurement, reference_sql
+
+CASES = [
+    ("cohort_inventory_daily", measurement.cohort_inventory_daily),
+    ("break_log_normalize", measurement.break_log_normalize),
+]
+
+
+@pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, duck, sf_dir, name, job):
+    df = job(spark, sf_dir)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck, reference_sql(name), df.columns))

@@ -49,8 +49,10 @@ def audience_funnel(watch: DataFrame, matches: DataFrame, base_days: int = 30) -
            .join(live_ids, "content_id", "left"))
     days = m.select("day").distinct()
     # Base: accounts active in the window ending on each match day. One row per (day, account).
-    base = (acc.select("dw_p_id", "d").distinct()
-            .join(days, (F.col("d") <= F.col("day")) & (F.col("d") > F.date_sub(F.col("day"), base_days)))
+    # Each match day is expanded to the dates of its window (a small table), so the base is an
+    # equi join on the activity date rather than a range comparison against every match day.
+    windows = days.select("day", F.explode(F.sequence(F.date_sub(F.col("day"), base_days - 1), F.col("day"))).alias("d"))
+    base = (acc.select("dw_p_id", "d").distinct().join(windows, "d")
             .groupBy("day").agg(F.countDistinct("dw_p_id").alias("base")))
     # Per account and day: which live contents it watched and whether it watched anything else.
     per_day = (acc.join(days, F.col("d") == F.col("day"))

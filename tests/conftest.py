@@ -27,9 +27,11 @@ def sf_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(_data_root(), "odd")) else os.path.join(_data_root(), "odd")
+def data_root():
+    """Folder of one data set below TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or the odd-rows copy."""
+    def folder(name):
+        return os.path.join(_data_root(), name)
+    return folder
 
 
 def duck_for(folder):

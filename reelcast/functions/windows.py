@@ -32,3 +32,12 @@ def global_rank_and_running_sum(df: DataFrame, order: list[Column], value: str |
         out = out.withColumn(running, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
                              + F.col("_sum_off"))
     return out.drop("_pid", "_cnt_off", *(["_sum_off"] if value else []))
+
+
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row.
+
+    The one-row side is joined on a constant key, so the plan is a broadcast equi join whose
+    small side is a single row regardless of data size.
+    """
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")

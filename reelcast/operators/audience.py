@@ -102,10 +102,8 @@ def _coverage(spans: DataFrame, first: str, last: str) -> DataFrame:
     deltas = (merged.select("plan", F.col("s").alias("ds"), F.lit(1).alias("d"))
               .unionByName(merged.select("plan", F.date_add("e", 1).alias("ds"), F.lit(-1).alias("d")))
               .groupBy("plan", "ds").agg(F.sum("d").alias("d")))
-    spark = spans.sparkSession
-    calendar = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("ds"))
-    plans = deltas.select("plan").distinct()
-    grid = plans.crossJoin(calendar)
+    grid = deltas.select("plan").distinct().select(
+        "plan", F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("ds"))
     running = (grid.join(deltas, ["plan", "ds"], "left")
                .withColumn("subscribers", F.sum(F.coalesce("d", F.lit(0))).over(
                    Window.partitionBy("plan").orderBy("ds").rowsBetween(Window.unboundedPreceding, 0))))

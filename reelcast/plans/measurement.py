@@ -132,3 +132,90 @@ def geo_repair(spark: SparkSession, root: str) -> DataFrame:
 def cohort_watch_time(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_watch_time(read_table(spark, root, "watch_events"),
                                      read_table(spark, root, "match_catalogue"), _device_values(spark, root))
+
+
+def _sample_pairs(spark, root, label_end: bool, cleaned_breaks: bool):
+    """Overlap pairs of the 25% account sample, optionally ending views at receipt and cleaning breaks."""
+    from ..functions.hashing import account_sample
+    we = read_table(spark, root, "watch_events").where(account_sample("dw_p_id"))
+    v = watch.views(we, end_col="label_end_s" if label_end else "end_s")
+    log = read_table(spark, root, "break_log")
+    b = brk.break_overlap_cleanup(log) if cleaned_breaks else brk.normalize_breaks(log)
+    return overlap_pairs(v, b)
+
+
+def content_midroll_inventory(spark: SparkSession, root: str, scale: float = 4.0) -> DataFrame:
+    """Mid-roll inventory in 10-second slots and reach per live content and per tournament."""
+    from ..operators.catalogue import live_matches
+    from ..operators.measures import content_inventory
+    pairs = _sample_pairs(spark, root, label_end=True, cleaned_breaks=True)
+    return content_inventory(pairs, live_matches(read_table(spark, root, "match_catalogue")), scale)
+
+
+def match_label_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Measured labels per finished live match; with ``target`` only matches not yet there are appended."""
+    from ..operators.catalogue import live_matches
+    from ..operators.measures import match_labels
+    labels = match_labels(read_table(spark, root, "daily_watch"), _sample_pairs(spark, root, False, False),
+                          read_table(spark, root, "ad_events"), live_matches(read_table(spark, root, "match_catalogue")))
+    if target:
+        sinks.incremental_append(spark, labels, target, "content_id")
+        return spark.read.parquet(target)
+    return labels
+
+
+def concurrency_break_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.measures import concurrency_inventory
+    return concurrency_inventory(brk.break_overlap_cleanup(read_table(spark, root, "break_log")),
+                                 read_table(spark, root, "concurrency"))
+
+
+def segment_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.measures import source_coverage
+    return source_coverage(read_table(spark, root, "watch_events"), read_table(spark, root, "ad_events"))
+
+
+def reach_overcount_ratio(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.catalogue import live_matches
+    from ..operators.measures import reach_overcount
+    return reach_overcount(read_table(spark, root, "watch_events"),
+                           live_matches(read_table(spark, root, "match_catalogue")), _device_values(spark, root))
+
+
+def language_canonicalization(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.measures import canonical_languages
+    return canonical_languages(read_table(spark, root, "watch_events"))
+
+
+def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.measures import gender_agreement
+    return gender_agreement(read_table(spark, root, "watch_events"), read_table(spark, root, "ad_events"),
+                            _device_values(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.measures import profile_columns
+    tables = {"watch_events": read_table(spark, root, "watch_events"), "daily_watch": read_table(spark, root, "daily_watch")}
+    return profile_columns(tables, [("watch_events", "watch_time"), ("daily_watch", "watch_time")],
+                           [("watch_events", "platform"), ("watch_events", "language")])
+
+
+def approx_cohort_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct devices per content and cohort key (HyperLogLog++, relative error ``rsd``)."""
+    valid = watch.clean_watch_events(read_table(spark, root, "watch_events")).where("valid")
+    keyed = cohorts.with_cohort(valid, _device_values(spark, root))
+    return keyed.groupBy("content_id", "cohort").agg(
+        F.greatest(F.approx_count_distinct("dw_d_id", rsd), F.lit(1)).cast("bigint").alias("reach"))
+
+
+def approx_watch_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of watch time per content, with exact counts."""
+    we = read_table(spark, root, "watch_events").where(F.col("watch_time").isNotNull())
+    q = F.percentile_approx("watch_time", [0.5, 0.9, 0.99], accuracy)
+    return we.groupBy("content_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+        "content_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def serving_tag_volatility(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.measures import tag_volatility
+    return tag_volatility(read_table(spark, root, "watch_events"), _device_values(spark, root))

@@ -41,3 +41,23 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     small side is a single row regardless of data size.
     """
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")
+
+
+def running_max_before(df: DataFrame, order_col: str, value: str, out: str = "prev_max",
+                       partitions: int | None = None) -> DataFrame:
+    """Add the maximum of ``value`` over all rows whose ``order_col`` is strictly smaller.
+
+    Rows are grouped by the ordering value first (rows with equal order values see the same
+    maximum), range-partitioned, and each partition adds the maximum of the partitions before it.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = df.groupBy(order_col).agg(F.max(value).alias("_gmax"))
+    ranged = groups.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id())
+    stats = ranged.groupBy("_pid").agg(F.max("_gmax").alias("_pmax"))
+    offsets = stats.select("_pid", F.max("_pmax").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    w = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_group = (ranged.join(F.broadcast(offsets), "_pid")
+                 .withColumn(out, F.greatest(F.max("_gmax").over(w), F.col("_off")))
+                 .select(order_col, out))
+    return df.join(per_group, order_col)

@@ -164,3 +164,14 @@ def allocate_forecast(totals: DataFrame, shares: DataFrame, allowed: DataFrame,
         trunc6(F.col("total_reach") * F.col("reach_share") * F.col("_fr")).alias("reach"))
     return out.where((F.col("inventory") >= 1) & (F.col("reach") >= 1)
                      & (F.coalesce(F.length("city"), F.lit(0)) != 1))
+
+
+MESSAGE_FIELDS = ["content_id", "language", "platform", "country", "city", "state", "cohort", "inventory", "reach"]
+
+
+def forecast_messages(alloc: DataFrame) -> DataFrame:
+    """(key, value) messages: content id and a JSON object of the nine forecast fields, nulls kept."""
+    kept = alloc.where((F.col("inventory") >= 1) & (F.col("reach") >= 1))
+    value = F.to_json(F.struct(*[F.col(c).cast("bigint").alias(c) if c in ("inventory", "reach") else F.col(c)
+                                 for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
+    return kept.select(F.col("content_id").alias("key"), value.alias("value"))

@@ -10,7 +10,8 @@ from ..operators import distribution as dist
 from ..operators.targeting_config import device_price_values
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from . import measurement, requests as reqjobs
+from . import measurement
+from . import requests as reqjobs
 
 
 def cohort_facts(spark: SparkSession, root: str, facts_path: str | None = None) -> DataFrame:
@@ -97,3 +98,83 @@ def restrict_and_rescale(spark: SparkSession, root: str, run_date: str | None =
     facts = cohort_facts(spark, root).groupBy("content_id", "language", "platform", "cohort").agg(
         (F.sum("ad_time") / 10).alias("inventory"), F.sum("reach").cast("double").alias("reach"))
     return dist.restrict_and_rescale(facts, request_allowed_lists(spark, root, run_date), ["inventory", "reach"])
+
+
+SHARE_DIMS = ["language", "platform", "country", "city", "state", "cohort"]
+
+
+def custom_cohort_shares(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Share of watch time and reach per custom-cohort combination (null combination included)."""
+    reach = reqjobs.custom_cohort_reach_daily(spark, root, run_date)
+    tot = reach.agg(F.sum("watch_time").alias("_w"), F.sum("reach").alias("_r"))
+    from ..functions.windows import attach_totals
+    return attach_totals(reach.groupBy(F.col("segments").alias("custom")).agg(
+        F.sum("watch_time").alias("w"), F.sum("reach").alias("r")), tot).select(
+        "custom", F.try_divide(F.col("w"), F.col("_w")).alias("custom_inventory_share"),
+        F.try_divide(F.col("r").cast("double"), F.col("_r")).alias("custom_reach_share"))
+
+
+def regular_shares(spark: SparkSession, root: str, facts_path: str | None = None) -> DataFrame:
+    """Smoothed inventory and reach share per cohort tuple over past match days."""
+    facts = cohort_facts(spark, root, facts_path).withColumnRenamed("cd", "day")
+    inv = dist.ewma_shares(facts, "day", SHARE_DIMS, "ad_time").withColumnRenamed("share", "inventory_share")
+    rch = dist.ewma_shares(facts.withColumn("reach", F.col("reach").cast("double")), "day", SHARE_DIMS, "reach") \
+        .withColumnRenamed("share", "reach_share")
+    on = [inv[c].eqNullSafe(rch[c]) for c in SHARE_DIMS]
+    return inv.join(rch, on, "full").select(
+        *[F.coalesce(inv[c], rch[c]).alias(c) for c in SHARE_DIMS],
+        F.coalesce("inventory_share", F.lit(0.0)).alias("inventory_share"),
+        F.coalesce("reach_share", F.lit(0.0)).alias("reach_share"))
+
+
+def cohort_share_forecast(spark: SparkSession, root: str, run_date: str | None = None,
+                          facts_path: str | None = None) -> DataFrame:
+    """Expected inventory and reach share per cohort tuple and custom-cohort combination for upcoming matches.
+
+    Regular shares are smoothed over past match days; languages requested but never measured
+    are seeded from the smallest language; custom-cohort shares multiply in, assuming the two are
+    independent (the custom side has one row per advertiser combination).
+    """
+    reg = regular_shares(spark, root, facts_path)
+    required = required_languages(spark, root, run_date)
+    inv = dist.seed_unseen_languages(reg.select(*SHARE_DIMS, F.col("inventory_share").alias("share")), required)
+    rch = dist.seed_unseen_languages(reg.select(*SHARE_DIMS, F.col("reach_share").alias("share")), required)
+    on = [inv[c].eqNullSafe(rch[c]) for c in SHARE_DIMS]
+    seeded = inv.join(rch, on).select(*[inv[c] for c in SHARE_DIMS], inv["share"].alias("inventory_share"),
+                                      rch["share"].alias("reach_share"))
+    custom = custom_cohort_shares(spark, root, run_date)
+    crossed = seeded.withColumn("_j", F.lit(1)).join(F.broadcast(custom.withColumn("_j", F.lit(1))), "_j").drop("_j")
+    return crossed.select(*SHARE_DIMS, "custom",
+                          (F.col("inventory_share") * F.col("custom_inventory_share")).alias("inventory_share"),
+                          (F.col("reach_share") * F.col("custom_reach_share")).alias("reach_share"))
+
+
+def cohort_forecast_allocation(spark: SparkSession, root: str, run_date: str | None = None,
+                               output: str | None = None, facts_path: str | None = None) -> DataFrame:
+    """Each requested match's forecast inventory and reach split over cohort tuples.
+
+    With ``output`` the allocation is written partitioned by content id.
+    """
+    from .forecasting import match_inventory_forecast
+    totals = match_inventory_forecast(spark, root, run_date).where(F.col("content_id").isNotNull()).select(
+        "content_id", "inventory", "reach")
+    shares = regular_shares(spark, root, facts_path)
+    out = dist.allocate_forecast(totals, shares, request_allowed_lists(spark, root, run_date))
+    if output:
+        from ..sources import sinks
+        sinks.write_table(out, output, partition_by=["content_id"])
+    return out
+
+
+def cohort_forecast_messages(spark: SparkSession, root: str, run_date: str | None = None,
+                             topic: str | None = None, bootstrap: str | None = None) -> DataFrame:
+    """One JSON message per allocated cohort forecast, keyed by content id.
+
+    With ``topic`` and ``bootstrap`` the messages are published in one batch write to that topic
+    (needs the Kafka connector on the classpath).
+    """
+    alloc = cohort_forecast_allocation(spark, root, run_date)
+    msgs = dist.forecast_messages(alloc)
+    if topic and bootstrap:
+        msgs.write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
+    return msgs

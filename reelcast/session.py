@@ -55,3 +55,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate table below the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), name) if "://" not in base else f"{base.rstrip('/')}/{name}"
+
+
+def materialize(df):
+    """Write a frame that later steps read several times to the shared checkpoint folder.
+
+    This cuts the lineage, so a lost executor re-reads the checkpoint instead of recomputing the
+    whole upstream plan, and reused inputs (model designs, request features) are computed once.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

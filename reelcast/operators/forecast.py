@@ -241,3 +241,46 @@ def compare_distributions(a: DataFrame, b: DataFrame) -> DataFrame:
                                  F.sum(F.abs(sa - sb)).alias("sum_diff"), F.count(F.lit(1)).alias("cohorts"))
     return agg.select("group", F.when((F.col("_na") > 0) & (F.col("_nb") > 0), F.col("_dot") / (F.col("_na") * F.col("_nb")))
                       .alias("cosine"), "max_diff", "sum_diff", "cohorts")
+
+
+def inventory_consensus(estimates: DataFrame) -> DataFrame:
+    """One inventory per match from several break-list estimates, and one per tournament.
+
+    Per content: truncated mean of its strictly positive estimates. Per tournament: the largest,
+    over sources, of the source's summed positive estimates, truncated.
+    """
+    pos = estimates.where(F.col("inventory").isNotNull() & (F.col("inventory") > 0))
+    per_content = estimates.select("content_id").distinct().join(
+        pos.groupBy("content_id").agg(F.avg("inventory").alias("_m"), F.count(F.lit(1)).alias("sources")),
+        "content_id", "left")
+    content = per_content.select(F.lit("content").alias("level"), F.col("content_id").alias("id"),
+                                 trunc6(F.col("_m")).alias("consensus"), F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"))
+    per_source = pos.groupBy("tournament", "source").agg(F.sum("inventory").alias("_s"))
+    tour = estimates.select("tournament").distinct().join(
+        per_source.groupBy("tournament").agg(F.max("_s").alias("_mx"), F.count(F.lit(1)).alias("sources")), "tournament", "left")
+    t = tour.select(F.lit("tournament").alias("level"), F.col("tournament").alias("id"), trunc6(F.col("_mx")).alias("consensus"),
+                    F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"))
+    return content.unionByName(t)
+
+
+def similar_tournament(targets: DataFrame, history: DataFrame) -> DataFrame:
+    """For each target, the past tournament sharing the longest leading run of format, funding, type and name.
+
+    A score of at least one needs an equal format, so candidates come from an equi join on format;
+    targets without one score 0 and get null.
+    """
+    past = history.select("tournament", F.get("match_type", 0).alias("format"), F.get("vod_type", 0).alias("funding"),
+                          F.get("tournament_type", 0).alias("type")).distinct()
+    t = targets.select("target", "format", "funding", "type", "name")
+    score = (F.when(F.col("_pf").isNull(), F.lit(0))
+             .when(~F.coalesce(F.col("funding") == F.col("p_funding"), F.lit(False)), F.lit(1))
+             .when(~F.coalesce(F.col("type") == F.col("p_type"), F.lit(False)), F.lit(2))
+             .when(~F.coalesce(F.col("name") == F.col("tournament"), F.lit(False)), F.lit(3))
+             .otherwise(F.lit(4)))
+    j = (t.join(past.select("tournament", F.col("format").alias("_pf"), F.col("funding").alias("p_funding"),
+                            F.col("type").alias("p_type")), F.col("format") == F.col("_pf"), "left")
+         .withColumn("score", score))
+    best = j.groupBy("target").agg(F.min_by(F.struct("tournament", "score"), F.struct(
+        -F.col("score"), F.col("tournament"), F.col("_pf"), F.col("p_funding"), F.col("p_type"))).alias("b"))
+    return best.select("target", F.when(F.col("b.score") > 0, F.col("b.tournament")).alias("tournament"),
+                       F.col("b.score").cast("int").alias("score"))

@@ -188,3 +188,25 @@ def targeting_demand(spark: SparkSession, root: str) -> DataFrame:
     return ev.groupBy(combo.alias("combination"), F.substring("cd", 1, 4).alias("year")).agg(
         F.count(F.lit(1)).alias("opportunities"), F.sum("break_slot_count").cast("bigint").alias("slots"),
         F.countDistinct("dw_d_id").alias("devices"))
+
+
+def inventory_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """Consensus mid-roll inventory per match and tournament from the overlap and concurrency estimates."""
+    from ..operators.catalogue import live_matches
+    from .measurement import concurrency_break_inventory, content_midroll_inventory
+    t = live_matches(read_table(spark, root, "match_catalogue")).select("content_id", F.col("tournament_id").alias("tournament")).distinct()
+    overlap = content_midroll_inventory(spark, root).where(F.col("level") == "content").select(
+        F.col("id").alias("content_id"), F.lit("watch_overlap").alias("source"), F.col("inventory").cast("double"))
+    conc = concurrency_break_inventory(spark, root).select("content_id", F.lit("concurrency").alias("source"), "inventory")
+    est = overlap.unionByName(conc).join(t, "content_id")
+    return fc.inventory_consensus(est)
+
+
+def similar_tournament_match(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """For each requested tournament, the past tournament it resembles most (format, funding, type, name)."""
+    from .features import upcoming_match_features
+    up = upcoming_match_features(spark, root, run_date, only_upcoming=False)
+    targets = up.select(F.col("tournament").alias("target"), F.get("match_type", 0).alias("format"),
+                        F.get("vod_type", 0).alias("funding"), F.get("tournament_type", 0).alias("type"),
+                        F.get("tournament_name", 0).alias("name")).dropDuplicates(["target"])
+    return fc.similar_tournament(targets, read_table(spark, root, "match_history"))

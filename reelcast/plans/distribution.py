@@ -120,9 +120,10 @@ def regular_shares(spark: SparkSession, root: str, facts_path: str | None = None
     inv = dist.ewma_shares(facts, "day", SHARE_DIMS, "ad_time").withColumnRenamed("share", "inventory_share")
     rch = dist.ewma_shares(facts.withColumn("reach", F.col("reach").cast("double")), "day", SHARE_DIMS, "reach") \
         .withColumnRenamed("share", "reach_share")
-    on = [inv[c].eqNullSafe(rch[c]) for c in SHARE_DIMS]
+    rch = rch.select(*[F.col(c).alias(f"_r_{c}") for c in SHARE_DIMS], "reach_share")
+    on = [inv[c].eqNullSafe(rch[f"_r_{c}"]) for c in SHARE_DIMS]
     return inv.join(rch, on, "full").select(
-        *[F.coalesce(inv[c], rch[c]).alias(c) for c in SHARE_DIMS],
+        *[F.coalesce(inv[c], rch[f"_r_{c}"]).alias(c) for c in SHARE_DIMS],
         F.coalesce("inventory_share", F.lit(0.0)).alias("inventory_share"),
         F.coalesce("reach_share", F.lit(0.0)).alias("reach_share"))
 
@@ -139,9 +140,9 @@ def cohort_share_forecast(spark: SparkSession, root: str, run_date: str | None =
     required = required_languages(spark, root, run_date)
     inv = dist.seed_unseen_languages(reg.select(*SHARE_DIMS, F.col("inventory_share").alias("share")), required)
     rch = dist.seed_unseen_languages(reg.select(*SHARE_DIMS, F.col("reach_share").alias("share")), required)
-    on = [inv[c].eqNullSafe(rch[c]) for c in SHARE_DIMS]
-    seeded = inv.join(rch, on).select(*[inv[c] for c in SHARE_DIMS], inv["share"].alias("inventory_share"),
-                                      rch["share"].alias("reach_share"))
+    rch = rch.select(*[F.col(c).alias(f"_r_{c}") for c in SHARE_DIMS], F.col("share").alias("reach_share"))
+    on = [inv[c].eqNullSafe(rch[f"_r_{c}"]) for c in SHARE_DIMS]
+    seeded = inv.join(rch, on).select(*[inv[c] for c in SHARE_DIMS], inv["share"].alias("inventory_share"), "reach_share")
     custom = custom_cohort_shares(spark, root, run_date)
     crossed = seeded.withColumn("_j", F.lit(1)).join(F.broadcast(custom.withColumn("_j", F.lit(1))), "_j").drop("_j")
     return crossed.select(*SHARE_DIMS, "custom",

@@ -25,7 +25,6 @@ HEADER_ALIASES = {
     "actual time": "actual_time", "duration": "actual_time", "delivered time": "delivered_time",
 }
 REQUIRED = ["start_date", "start_time", "content_id", "playout_id", "end_date", "end_time", "actual_time"]
-MAX_FIELDS = 32
 
 
 def read_break_log_files(spark: SparkSession, path: str, header_marker: str = "start time") -> tuple[DataFrame, DataFrame]:
@@ -35,7 +34,9 @@ def read_break_log_files(spark: SparkSession, path: str, header_marker: str = "s
     name = F.col("source_file") if "source_file" in files.columns else F.regexp_extract("path", r"([^/]+)$", 1)
     raw = files.select(name.alias("source_file"), F.decode(F.col("content"), "ISO-8859-1").alias("text"))
     lines = raw.select("source_file", F.posexplode(F.split("text", r"\r?\n")).alias("n", "line")).where(F.trim("line") != "")
-    cells = F.from_csv(F.col("line"), ", ".join(f"c{i} string" for i in range(MAX_FIELDS)))
+    # Split on commas outside double quotes, then drop the quotes around each field.
+    cells = F.transform(F.split(F.col("line"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)'),
+                        lambda c: F.regexp_replace(F.trim(c), r'^"|"$', ""))
     is_header = F.lower(F.col("line")).contains(header_marker)
     headers = (lines.where(is_header).withColumn("_r", F.row_number().over(Window.partitionBy("source_file").orderBy("n")))
                .where("_r = 1").select("source_file", F.col("n").alias("header_n"), F.col("line").alias("header_line")))
@@ -43,14 +44,13 @@ def read_break_log_files(spark: SparkSession, path: str, header_marker: str = "s
     names = F.transform(F.split("header_line", ","), lambda h: F.element_at(alias, F.lower(F.trim(F.regexp_replace(h, '"', "")))))
     headers = headers.withColumn("names", names)
     data = (lines.join(headers, "source_file").where((F.col("n") > F.col("header_n")) & ~is_header)
-            .withColumn("cells", cells)
-            .withColumn("cell_array", F.array(*[F.col("cells").getField(f"c{i}") for i in range(MAX_FIELDS)])))
+            .withColumn("cell_array", cells))
     cols = []
     for c in BREAK_LOG_COLUMNS:
         if c == "source_file":
             continue
         pos = F.array_position("names", F.lit(c))
-        cols.append(F.when(pos > 0, F.trim(F.element_at(F.col("cell_array"), pos.cast("int")))).alias(c))
+        cols.append(F.when(pos > 0, F.trim(F.try_element_at(F.col("cell_array"), pos.cast("int")))).alias(c))
     rows = data.select(*cols, "source_file")
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
     files = raw.select("source_file").join(headers, "source_file", "left")

@@ -50,7 +50,9 @@ def read_break_log_files(spark: SparkSession, path: str, header_marker: str = "s
         if c == "source_file":
             continue
         pos = F.array_position("names", F.lit(c))
-        cols.append(F.when(pos > 0, F.trim(F.try_element_at(F.col("cell_array"), pos.cast("int")))).alias(c))
+        cell = F.trim(F.try_element_at(F.col("cell_array"), pos.cast("int")))
+        # An empty CSV field is a missing value.
+        cols.append(F.when((pos > 0) & (cell != ""), cell).alias(c))
     rows = data.select(*cols, "source_file")
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
     files = raw.select("source_file").join(headers, "source_file", "left")

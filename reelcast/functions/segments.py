@@ -93,3 +93,22 @@ def decode_cohort(key: Column, device_values: list[str]) -> dict[str, Column]:
         return F.when(key.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(value, F.lit("")))
 
     return {"gender": part(gender), "age": part(age), "nccs": part(nccs_value), "device": part(device)}
+
+
+SERVING_TAG_PREFIX = "SSAI::"
+
+
+def parse_serving_tag(c: Column | str) -> Column:
+    """The attribute-to-value map of a serving tag ``SSAI::attr:value|attr:value`` (empty map if none).
+
+    Accepts the tag itself or a segment list containing it: the first element starting with the
+    prefix is used.
+    """
+    x = _c(c)
+    tag = F.when(x.startswith(SERVING_TAG_PREFIX), x).otherwise(
+        F.get(F.filter(F.coalesce(segment_tags(x), comma_tags(x)), lambda t: t.startswith(SERVING_TAG_PREFIX)), 0))
+    body = F.substring(tag, len(SERVING_TAG_PREFIX) + 1, 1 << 20)
+    pairs = F.filter(F.split(body, r"\|"), lambda p: p.contains(":"))
+    return F.coalesce(F.map_from_entries(F.transform(pairs, lambda p: F.struct(
+        F.substring_index(p, ":", 1).alias("k"), F.substring(p, F.locate(":", p) + 1, 1 << 20).alias("v")))),
+        F.create_map().cast("map<string,string>"))

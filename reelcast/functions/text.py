@@ -98,3 +98,18 @@ def sorted_set_text(arr: Column, sep: str = ",", empty: str | None = None) -> Co
         return joined
     return F.when(F.coalesce(F.size(arr), F.lit(0)) <= 0, F.lit(empty)).otherwise(
         F.when(joined == "", F.lit(empty)).otherwise(joined))
+
+
+def flag_focal(c: Column | str, keywords: list[str], required_all: list[str] | None = None) -> Column:
+    """True when the lower-cased text contains any keyword (and, if given, every required word)."""
+    x = F.lower(F.col(c) if isinstance(c, str) else c)
+    anyk = F.lit(False)
+    for k in keywords:
+        anyk = anyk | x.contains(k.lower())
+    cond = anyk
+    if required_all:
+        every = F.lit(True)
+        for k in required_all:
+            every = every & x.contains(k.lower())
+        cond = cond | every
+    return F.coalesce(cond, F.lit(False))

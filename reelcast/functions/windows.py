@@ -61,3 +61,15 @@ def running_max_before(df: DataFrame, order_col: str, value: str, out: str = "pr
                  .withColumn(out, F.greatest(F.max("_gmax").over(w), F.col("_off")))
                  .select(order_col, out))
     return df.join(per_group, order_col)
+
+
+def top_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int = 1) -> DataFrame:
+    """The best ``n`` rows per key under a total order (ties broken by the order's later columns)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def share_of_total(df: DataFrame, partition: list[str], measure: str, out: str = "share") -> DataFrame:
+    """Each row's measure divided by its partition's total (null when the total is 0)."""
+    total = F.sum(measure).over(Window.partitionBy(*partition))
+    return df.withColumn(out, F.try_divide(F.col(measure).cast("double"), F.when(total != 0, total)))

@@ -44,13 +44,22 @@ def normalize_breaks(log: DataFrame) -> DataFrame:
 
 
 def drop_overlapping_breaks(breaks: DataFrame,
-                            keys=("content_id", "playout_id", "language", "country", "platform")) -> DataFrame:
+                            keys=("content_id", "playout_id", "language", "country", "platform"),
+                            mode: str = "drop") -> DataFrame:
     """Drop re-sent breaks: keep the first and every break starting at or after its predecessor's end.
 
     The predecessor is the row immediately before in (start, end, break_id) order within the
-    playout key, whether or not that row was kept.
+    playout key, whether or not that row was kept. With ``mode="merge"`` overlapping breaks are
+    merged into one interval instead (first break id kept).
     """
     w = Window.partitionBy(*keys).orderBy("break_start", "break_end", "break_id")
+    if mode == "merge":
+        prev_max = F.max("break_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        grp = F.sum(F.when(prev_max.isNull() | (F.col("break_start") >= prev_max), 1).otherwise(0)).over(
+            w.rowsBetween(Window.unboundedPreceding, 0))
+        return (breaks.withColumn("_g", grp).groupBy(*keys, "_g").agg(
+            F.min_by("break_id", F.struct("break_start", "break_end", "break_id")).alias("break_id"),
+            F.min("break_start").alias("break_start"), F.max("break_end").alias("break_end")).drop("_g"))
     prev_end = F.lag("break_end").over(w)
     return breaks.withColumn("_prev_end", prev_end).where(
         F.col("_prev_end").isNull() | (F.col("break_start") >= F.col("_prev_end"))).drop("_prev_end")

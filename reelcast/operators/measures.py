@@ -216,3 +216,19 @@ def tag_volatility(events: DataFrame, device_values: list[str]) -> DataFrame:
         (F.coalesce("_r", F.lit(0)) / F.col("_rows")).alias("row_share"),
         (F.coalesce("_l", F.lit(0)) / F.col("_devs")).alias("latest_share")))
     return hist.unionByName(shares)
+
+
+def point_in_interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], time_col: str = "time",
+                           start: str = "break_start", end: str = "break_end", step_s: int = 60) -> DataFrame:
+    """Concurrency samples (one per ``step_s``) inside each interval, both ends inclusive.
+
+    Intervals are expanded to the sample times they can contain and equi-joined on keys and
+    sample time, so no interval is compared with samples of other times. ``ad_time`` is the
+    sample's users times the sampling step.
+    """
+    iv = intervals.withColumn("_t", F.explode(F.sequence(F.ceil(F.col(start) / step_s) * step_s,
+                                                         F.floor(F.col(end) / step_s) * step_s, F.lit(step_s))))
+    iv = iv.where(F.ceil(F.col(start) / step_s) * step_s <= F.floor(F.col(end) / step_s) * step_s)
+    p = points.withColumn("_t", F.unix_seconds(F.col(time_col)))
+    j = iv.join(p, [*keys, "_t"]).drop("_t")
+    return j.withColumn("ad_time", F.col("users") * F.lit(float(step_s)))

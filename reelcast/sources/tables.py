@@ -97,3 +97,39 @@ def read_any(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.Str
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path)
+
+
+def scan_partitions(df: DataFrame, start: str, end: str | None = None, extend_next_day: bool = False,
+                    column: str = "cd") -> DataFrame:
+    """Rows of a date-partitioned table from start to end (inclusive); optionally one day more,
+    since play that starts late runs past midnight. The filter reaches the scan as partition or
+    row-group pruning."""
+    import datetime as dt
+    last = end or start
+    if extend_next_day:
+        last = (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat()
+    from pyspark.sql import functions as F
+    return df.where((F.col(column) >= start) & (F.col(column) <= last))
+
+
+def latest_partitions(df: DataFrame, before: str, n: int, column: str = "cd") -> DataFrame:
+    """Rows of the last ``n`` partition dates that exist strictly before ``before``.
+
+    The date list is a calendar-sized top-n; the rows are kept by a semi join on it.
+    """
+    from pyspark.sql import functions as F
+    dates = df.where(F.col(column) < before).select(column).distinct().orderBy(F.desc(column)).limit(n)
+    return df.join(dates, column, "left_semi")
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, partition_column: str | None = None,
+              lower: int | None = None, upper: int | None = None, partitions: int = 8,
+              properties: dict | None = None) -> DataFrame:
+    """Load a table or query from a relational database, split over ``partitions`` range reads."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) q")
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load()

@@ -152,3 +152,32 @@ def test_global_rank_matches_window(spark):
     for pos, (p, v, r) in enumerate(by_pos, start=1):
         run += vals[pos - 1]
         assert p == pos and v == vals[pos - 1] and math.isclose(r, run)
+
+
+def test_merge_mode_merges_overlaps(spark):
+    b = spark.createDataFrame([("c", "p", "en", "in", "web", "x1", 0, 100), ("c", "p", "en", "in", "web", "x2", 10, 120),
+                               ("c", "p", "en", "in", "web", "x3", 130, 140)],
+                              "content_id string, playout_id string, language string, country string, platform string, "
+                              "break_id string, break_start bigint, break_end bigint")
+    got = sorted((r.break_start, r.break_end) for r in drop_overlapping_breaks(b, mode="merge").collect())
+    assert got == [(0, 120), (130, 140)]
+
+
+def test_serving_tag_and_focal_flags(spark):
+    from reelcast.functions.segments import parse_serving_tag
+    from reelcast.functions.text import flag_focal
+    df = spark.createDataFrame([("SSAI::G:M|A:18T30",), ('["x","SSAI::L:hindi"]',), ("SSAI::",)], "t string")
+    got = [r.m for r in df.select(parse_serving_tag("t").alias("m")).collect()]
+    assert got == [{"G": "M", "A": "18T30"}, {"L": "hindi"}, {}]
+    names = spark.createDataFrame([("Premier T20 League",), ("Arvandia tour of Belmora",), ("Cup",)], "n string")
+    flags = [r.f for r in names.select(flag_focal("n", ["league"], ["arvandia", " tour "]).alias("f")).collect()]
+    assert flags == [True, True, False]
+
+
+def test_point_in_interval_join_inclusive(spark):
+    from reelcast.operators.measures import point_in_interval_join
+    pts = spark.createDataFrame([("c", 60, 5.0), ("c", 120, 7.0), ("c", 180, 9.0)], "content_id string, s long, users double") \
+        .withColumn("time", F.timestamp_seconds("s"))
+    iv = spark.createDataFrame([("c", "b", 60, 120)], "content_id string, break_id string, break_start long, break_end long")
+    got = sorted(r.ad_time for r in point_in_interval_join(pts, iv, ["content_id"]).collect())
+    assert got == [300.0, 420.0]

@@ -23,8 +23,16 @@ def cohort_facts(spark: SparkSession, root: str, facts_path: str | None = None)
     """
     if facts_path:
         return spark.read.parquet(facts_path)
-    checkpoint_dir(spark)
-    return measurement.cohort_inventory_backfill(spark, root).checkpoint(eager=True)
+    key = (id(spark), root)
+    if key not in _FACTS:
+        checkpoint_dir(spark)
+        _FACTS[key] = measurement.cohort_inventory_backfill(spark, root).checkpoint(eager=True)
+    return _FACTS[key]
+
+
+# Checkpointed facts per session and data folder, so the share, density and report jobs of one
+# application measure the facts once.
+_FACTS: dict = {}
 
 
 def decoded_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -24,8 +24,22 @@ def _team_lookup(history: DataFrame, array_col: str) -> DataFrame:
 
 def upcoming_match_features(spark: SparkSession, root: str, run_date: str | None = None,
                             home_team: str = HOME_TEAM, only_upcoming: bool = True) -> DataFrame:
-    """Feature rows in the match-table layout for requested matches (by default those still to come)."""
+    """Feature rows in the match-table layout for requested matches (by default those still to come).
+
+    The rows are checkpointed once per session, data folder and run date, since the model, rule
+    and report jobs all score the same requested matches.
+    """
     day = run_date or reqjobs.latest_fetch_day(spark, root)
+    key = (id(spark), root, day, home_team, only_upcoming)
+    if key not in _UPCOMING:
+        _UPCOMING[key] = _upcoming_match_features(spark, root, day, home_team, only_upcoming)
+    return _UPCOMING[key]
+
+
+_UPCOMING: dict = {}
+
+
+def _upcoming_match_features(spark, root, day, home_team, only_upcoming):
     req = reqjobs.corrected_requests(spark, root, day)
     ids = reqjobs.request_content_resolution(spark, root, day).select("tournament_id", "match_id", "content_id")
     snaps, _ = reqjobs.req.parse_snapshots(read_table(spark, root, "forecast_requests"), reqjobs.next_day(day))

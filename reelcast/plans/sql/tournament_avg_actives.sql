@@ -4,7 +4,7 @@ WITH dau AS (
     count(DISTINCT dw_p_id) - count(DISTINCT dw_p_id) FILTER (WHERE lower(trim(subscription_status)) IN ('active', 'cancelled', 'graceperiod')) AS free_vv
   FROM daily_watch WHERE dw_p_id IS NOT NULL GROUP BY cd
 ), m AS (
-  SELECT DISTINCT tournamentid AS tournament_id, (to_timestamp(startdate) + INTERVAL 330 MINUTE)::DATE AS ds
+  SELECT DISTINCT tournamentid AS tournament_id, timezone('UTC', to_timestamp(startdate) + INTERVAL 330 MINUTE)::DATE AS ds
   FROM match_catalogue
   WHERE lower(gamename) = 'cricket' AND NOT hidden AND NOT deleted AND NOT replay AND NOT highlight
     AND title IS NOT NULL AND lower(title) LIKE '% vs %'

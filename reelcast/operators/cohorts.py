@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import account_sample
 from ..functions.segments import cohort_key, comma_tags, decode_cohort, segment_tags
+from ..session import materialize
 from .breaks import normalize_breaks
 from .overlap import overlap_join
 from .watch import views as watch_views
@@ -63,7 +64,9 @@ def cohort_inventory_for_day(watch_events: DataFrame, break_log: DataFrame, ad_e
     events = watch_events.where((F.col("cd") == day) & account_sample("dw_p_id"))
     viewed = with_cohort(watch_views(events), device_values)
     fallback = device_fallback_cohorts(ad_events.where(F.col("cd") == day), device_values)
-    return cohort_inventory(backfill_cohort(viewed, fallback), normalize_breaks(break_log))
+    # The typed breaks feed both the bin spans and the join; materialising them parses the log once.
+    breaks = materialize(normalize_breaks(break_log))
+    return cohort_inventory(backfill_cohort(viewed, fallback), breaks)
 
 
 def cohort_watch_time(events: DataFrame, match_catalogue: DataFrame, device_values: list[str]) -> DataFrame:

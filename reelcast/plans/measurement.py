@@ -9,6 +9,7 @@ from ..operators import breaks as brk
 from ..operators import cohorts, watch
 from ..operators.overlap import watch_break_overlap as overlap_pairs
 from ..operators.targeting_config import device_price_values
+from ..session import materialize
 from ..sources import sinks
 from ..sources.tables import read_table
 from .params import busiest_day
@@ -70,7 +71,7 @@ def cohort_inventory_backfill(spark: SparkSession, root: str, first: str | None
     has = F.col("cohort").isNotNull() & (F.col("cohort") != "")
     filled = (viewed.where(~has).join(fb, ["cd", "dw_d_id"], "left")
               .withColumn("cohort", F.coalesce("fallback_cohort", "cohort")).drop("fallback_cohort"))
-    pairs = cohorts.overlap_join(viewed.where(has).unionByName(filled), brk.normalize_breaks(bl))
+    pairs = cohorts.overlap_join(viewed.where(has).unionByName(filled), materialize(brk.normalize_breaks(bl)))
     return pairs.groupBy("cd", *cohorts.COHORT_DIMS).agg(
         F.sum("ad_time").alias("ad_time"), F.countDistinct("dw_d_id").alias("reach"))
 
@@ -110,7 +111,7 @@ def log_file_metadata(spark: SparkSession, root: str) -> DataFrame:
 def watch_break_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Every overlapping view and break pair over the whole viewing table."""
     v = watch.views(read_table(spark, root, "watch_events"))
-    return overlap_pairs(v, brk.normalize_breaks(read_table(spark, root, "break_log")))
+    return overlap_pairs(v, materialize(brk.normalize_breaks(read_table(spark, root, "break_log"))))
 
 
 def parse_cohort_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +142,7 @@ def _sample_pairs(spark, root, label_end: bool, cleaned_breaks: bool):
     v = watch.views(we, end_col="label_end_s" if label_end else "end_s")
     log = read_table(spark, root, "break_log")
     b = brk.break_overlap_cleanup(log) if cleaned_breaks else brk.normalize_breaks(log)
-    return overlap_pairs(v, b)
+    return overlap_pairs(v, materialize(b))
 
 
 def content_midroll_inventory(spark: SparkSession, root: str, scale: float = 4.0) -> DataFrame:

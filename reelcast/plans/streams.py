@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ..operators.breaks import break_overlap_cleanup
 from ..operators.catalogue import live_matches
+from ..session import materialize
 from ..sources.tables import read_table
 from ..streaming import watch as ws
 
 
 def streaming_content_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Live ad seconds and reach per content and day, late heartbeats (2-hour bound) excluded."""
-    breaks = break_overlap_cleanup(read_table(spark, root, "break_log"))
+    breaks = materialize(break_overlap_cleanup(read_table(spark, root, "break_log")))
     return ws.content_inventory_final(read_table(spark, root, "watch_events"), breaks)
 
 

@@ -31,9 +31,13 @@ def placement_daily_inventory(spark: SparkSession, root: str, output: str | None
     """Daily distinct-break series per placement; with ``output`` only unwritten days are written."""
     series = ad.placement_inventory(read_table(spark, root, "ad_events"))
     if output:
-        days = [r["ds"].isoformat() for r in series.select("ds").distinct().collect()]
-        for d in sorted(days):
-            sinks.write_day_once(spark, lambda d=d: series.where(F.col("ds") == d), output, d, column="ds")
+        # One job writes every day not yet in the target; dynamic partition overwrite commits the
+        # new day folders atomically, so a day folder that exists is complete.
+        fresh = series
+        if sinks.path_exists(spark, output):
+            done = spark.read.parquet(output).select("ds").distinct()
+            fresh = series.join(done, "ds", "left_anti")
+        sinks.write_table(fresh, output, partition_by=["ds"])
     return series
 
 

@@ -181,3 +181,18 @@ def test_point_in_interval_join_inclusive(spark):
     iv = spark.createDataFrame([("c", "b", 60, 120)], "content_id string, break_id string, break_start long, break_end long")
     got = sorted(r.ad_time for r in point_in_interval_join(pts, iv, ["content_id"]).collect())
     assert got == [300.0, 420.0]
+
+
+def test_daily_writes_skip_existing_days(spark, data_root):
+    import tempfile
+    from reelcast.plans.adevents import placement_daily_inventory
+    from reelcast.plans.measurement import cohort_inventory_daily
+    root = data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="daily-test-")
+    first = placement_daily_inventory(spark, root, output=out + "/placement")
+    n1 = spark.read.parquet(out + "/placement").count()
+    placement_daily_inventory(spark, root, output=out + "/placement")
+    assert spark.read.parquet(out + "/placement").count() == n1 == first.count()
+    a = cohort_inventory_daily(spark, root, output=out + "/facts").count()
+    b = cohort_inventory_daily(spark, root, output=out + "/facts").count()
+    assert a == b == cohort_inventory_daily(spark, root).count()

@@ -73,3 +73,19 @@ def share_of_total(df: DataFrame, partition: list[str], measure: str, out: str =
     """Each row's measure divided by its partition's total (null when the total is 0)."""
     total = F.sum(measure).over(Window.partitionBy(*partition))
     return df.withColumn(out, F.try_divide(F.col(measure).cast("double"), F.when(total != 0, total)))
+
+
+def rank_within(df: DataFrame, groups: list[str], order: list[Column], position: str = "position",
+                count: str | None = None) -> DataFrame:
+    """1-based position inside each group under ``order``, without a window per group.
+
+    Rows are ranked once in the global order (groups first, then ``order``); a group's first
+    global position comes from a per-group minimum, so a large group never sits in one task.
+    """
+    g = [F.col(c).asc() for c in groups]
+    ranked = global_rank_and_running_sum(df, g + list(order), position="_gpos")
+    firsts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    out = ranked.join(firsts, [ranked[c].eqNullSafe(firsts[c]) for c in groups]).select(
+        ranked["*"], (F.col("_gpos") - F.col("_first") + 1).alias(position), F.col("_cnt"))
+    out = out.drop("_gpos")
+    return out.withColumnRenamed("_cnt", count) if count else out.drop("_cnt")

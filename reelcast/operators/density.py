@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.windows import attach_totals, global_rank_and_running_sum
+from ..functions.windows import attach_totals, global_rank_and_running_sum, rank_within
 
 # Density thresholds: rank / n up to the first is super_dense, up to the sum of both is dense.
 SUPER_DENSE_SHARE = 0.02
@@ -153,9 +153,8 @@ def density_backtest(daily: DataFrame, window_days: int = 7,
         F.col("cd").alias("target"), *keys).agg(F.sum("reach").alias("_true_reach"))
 
     def classes(df, measure, name):
-        w = Window.partitionBy("target").orderBy(F.desc(measure), *[F.col(k).asc() for k in keys])
-        n = F.count(F.lit(1)).over(Window.partitionBy("target"))
-        return df.withColumn(name, classify_rank(F.row_number().over(w), n))
+        ranked = rank_within(df, ["target"], [F.desc(measure), *[F.col(k).asc() for k in keys]], "_pos", "_n")
+        return ranked.withColumn(name, classify_rank(F.col("_pos"), F.col("_n"))).drop("_pos", "_n")
 
     p = classes(past, "_pred_reach", "predicted")
     a = classes(actual, "_true_reach", "actual")

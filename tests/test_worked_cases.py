@@ -196,3 +196,14 @@ def test_daily_writes_skip_existing_days(spark, data_root):
     a = cohort_inventory_daily(spark, root, output=out + "/facts").count()
     b = cohort_inventory_daily(spark, root, output=out + "/facts").count()
     assert a == b == cohort_inventory_daily(spark, root).count()
+
+
+def test_rank_within_matches_window(spark):
+    from pyspark.sql import Window
+    from reelcast.functions.windows import rank_within
+    df = spark.createDataFrame([(i % 4, float((i * 7) % 23), i) for i in range(120)], "g int, v double, id int")
+    got = {r.id: (r.position, r.n) for r in rank_within(df, ["g"], [F.desc("v"), F.asc("id")], "position", "n").collect()}
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("id"))
+    exp = {r.id: (r.p, r.n) for r in df.select("id", F.row_number().over(w).alias("p"),
+                                               F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n")).collect()}
+    assert got == exp

@@ -71,7 +71,7 @@ run AS (SELECT strftime(max(cd)::DATE + 1, '%Y-%m-%d') AS d FROM facts),
 recent AS (SELECT DISTINCT cd FROM facts, run WHERE cd < run.d ORDER BY cd DESC LIMIT 15),
 h AS (SELECT language, platform, city, state, cohort, sum(reach) AS reach FROM facts WHERE cd IN (SELECT cd FROM recent) GROUP BY ALL),
 cfg AS (SELECT tag_type, enabled, default_value, acceptable_values AS acc, meta_type,
-          list_transform(value_map, lambda m: m.value) AS keys, list_transform(value_map, lambda m: m.bucket) AS buckets
+          list_transform(value_map, lambda m: m.value) AS keys, list_transform(value_map, lambda m: m.bucket) AS bvals
         FROM targeting_config),
 ks AS (
   SELECT (SELECT keys FROM cfg WHERE tag_type = 'AgeTag') AS k_age, (SELECT keys FROM cfg WHERE tag_type = 'GenderTag') AS k_gender,
@@ -86,75 +86,75 @@ ks AS (
 ), mapped AS (
   SELECT t.*, (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.language) THEN c.buckets[list_position(c.keys, t.language)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.language) THEN c.bvals[list_position(c.keys, t.language)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.language) THEN t.language
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.language IS NOT NULL) OR list_contains(c.acc, t.language) THEN t.language
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'LanguageTag') AS b_language,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.language) AND c.buckets[list_position(c.keys, t.language)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.language) AND c.bvals[list_position(c.keys, t.language)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'LanguageTag') AS d_b_language,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.platform) THEN c.buckets[list_position(c.keys, t.platform)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.platform) THEN c.bvals[list_position(c.keys, t.platform)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.platform) THEN t.platform
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.platform IS NOT NULL) OR list_contains(c.acc, t.platform) THEN t.platform
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'PlatformTag') AS b_platform,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.platform) AND c.buckets[list_position(c.keys, t.platform)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.platform) AND c.bvals[list_position(c.keys, t.platform)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'PlatformTag') AS d_b_platform,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.city) THEN c.buckets[list_position(c.keys, t.city)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.city) THEN c.bvals[list_position(c.keys, t.city)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.city) THEN t.city
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.city IS NOT NULL) OR list_contains(c.acc, t.city) THEN t.city
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'CityTag') AS b_city,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.city) AND c.buckets[list_position(c.keys, t.city)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.city) AND c.bvals[list_position(c.keys, t.city)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'CityTag') AS d_b_city,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.state) THEN c.buckets[list_position(c.keys, t.state)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.state) THEN c.bvals[list_position(c.keys, t.state)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.state) THEN t.state
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.state IS NOT NULL) OR list_contains(c.acc, t.state) THEN t.state
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'StateTag') AS b_state,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.state) AND c.buckets[list_position(c.keys, t.state)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.state) AND c.bvals[list_position(c.keys, t.state)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'StateTag') AS d_b_state,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_age) THEN c.buckets[list_position(c.keys, t.v_age)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_age) THEN c.bvals[list_position(c.keys, t.v_age)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.v_age) THEN t.v_age
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.v_age IS NOT NULL) OR list_contains(c.acc, t.v_age) THEN t.v_age
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'AgeTag') AS b_age,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_age) AND c.buckets[list_position(c.keys, t.v_age)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_age) AND c.bvals[list_position(c.keys, t.v_age)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'AgeTag') AS d_b_age,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_gender) THEN c.buckets[list_position(c.keys, t.v_gender)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_gender) THEN c.bvals[list_position(c.keys, t.v_gender)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.v_gender) THEN t.v_gender
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.v_gender IS NOT NULL) OR list_contains(c.acc, t.v_gender) THEN t.v_gender
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'GenderTag') AS b_gender,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_gender) AND c.buckets[list_position(c.keys, t.v_gender)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_gender) AND c.bvals[list_position(c.keys, t.v_gender)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'GenderTag') AS d_b_gender,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_nccs) THEN c.buckets[list_position(c.keys, t.v_nccs)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_nccs) THEN c.bvals[list_position(c.keys, t.v_nccs)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.v_nccs) THEN t.v_nccs
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.v_nccs IS NOT NULL) OR list_contains(c.acc, t.v_nccs) THEN t.v_nccs
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'NCCSTag') AS b_nccs,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_nccs) AND c.buckets[list_position(c.keys, t.v_nccs)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_nccs) AND c.bvals[list_position(c.keys, t.v_nccs)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'NCCSTag') AS d_b_nccs,
     (SELECT CASE WHEN c.enabled IS NULL THEN ''
           WHEN NOT c.enabled THEN c.default_value
-          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_device) THEN c.buckets[list_position(c.keys, t.v_device)]
+          WHEN c.meta_type = 'map' AND list_contains(c.keys, t.v_device) THEN c.bvals[list_position(c.keys, t.v_device)]
           WHEN c.meta_type = 'map' AND len(c.acc) > 0 AND list_contains(c.acc, t.v_device) THEN t.v_device
           WHEN c.meta_type = 'map' THEN c.default_value
           WHEN (len(c.acc) = 0 AND t.v_device IS NOT NULL) OR list_contains(c.acc, t.v_device) THEN t.v_device
           ELSE c.default_value END FROM cfg c WHERE c.tag_type = 'DevicePriceTag') AS b_device,
-    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_device) AND c.buckets[list_position(c.keys, t.v_device)] IS NULL, false)
+    (SELECT coalesce(c.enabled AND c.meta_type = 'map' AND list_contains(c.keys, t.v_device) AND c.bvals[list_position(c.keys, t.v_device)] IS NULL, false)
        FROM cfg c WHERE c.tag_type = 'DevicePriceTag') AS d_b_device
   FROM tagged t
 ), kept AS (

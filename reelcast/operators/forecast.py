@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.windows import attach_totals
-from .features import feature_elements, feature_vocabulary, hot_encode
+from .features import feature_elements, feature_vocabulary
 from .measures import trunc6
 
 

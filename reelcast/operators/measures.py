@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import account_sample, md5_prefix_int
+from ..functions.hashing import md5_prefix_int
 from ..functions.segments import decode_cohort, segment_tags
 from ..functions.text import canon_language, is_free_account_type, is_paid
 from ..functions.times import local_date_of_ts
 from ..functions.windows import attach_totals, global_rank_and_running_sum
 from .audience import capped_watch_time
 from .cohorts import with_cohort
-from .overlap import overlap_join
 from .watch import clean_watch_events
 
 

@@ -207,3 +207,25 @@ def test_rank_within_matches_window(spark):
     exp = {r.id: (r.p, r.n) for r in df.select("id", F.row_number().over(w).alias("p"),
                                                F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n")).collect()}
     assert got == exp
+
+
+def test_series_forecast_recovers_a_line(spark):
+    from reelcast.operators.series import forecast_series
+    rows = [("s", i, 3.0 + 0.5 * i) for i in range(200)]
+    df = spark.createDataFrame(rows, "series string, i int, y double").select(
+        "series", F.date_add(F.lit("2024-01-01").cast("date"), F.col("i")).alias("ds"), "y")
+    out = forecast_series(df, horizon=30).collect()
+    assert len(out) == 230
+    for r in out:
+        i = (r.ds - out[0].ds.__class__(2024, 1, 1)).days
+        assert r.yhat == pytest.approx(3.0 + 0.5 * i, rel=1e-3, abs=1e-2)
+
+
+def test_series_backtest_folds(spark):
+    from reelcast.operators.series import backtest_series
+    rows = [("s", i, 10.0 + (i % 7)) for i in range(500)]
+    df = spark.createDataFrame(rows, "series string, i int, y double").select(
+        "series", F.date_add(F.lit("2024-01-01").cast("date"), F.col("i")).alias("ds"), "y")
+    folds = backtest_series(df).orderBy("fold").collect()
+    assert [f.fold for f in folds] == [0, 1]
+    assert all(f.days == 90 and f.mape < 0.05 for f in folds)

@@ -27,3 +27,20 @@ def test_rate_models_beat_the_mean_on_a_held_out_tournament(spark, data_root, sf
         mae_mean = sum(abs(mean - y) for _, y in te) / len(te)
         wins += mae_model < mae_mean
     assert wins == len(models.RATE_LABELS)
+
+
+def test_tree_models_beat_the_mean_on_a_held_out_tournament(spark, data_root):
+    history = read_table(spark, data_root("sf0.1"), "match_history")
+    held = history.groupBy("tournament").agg(F.max("date").alias("d")).orderBy(F.desc("d")).first()["tournament"]
+    train = history.where(F.col("tournament") != held)
+    test = history.where(F.col("tournament") == held)
+    pred = models.fit_tree_models(train, test)
+    preds = {(r.content_id, r.label): r.prediction for r in pred.collect()}
+    for label in models.RATE_LABELS:
+        tr = [r[label] for r in train.select(label).collect() if r[label] is not None and r[label] >= 0]
+        te = [(r.content_id, r[label]) for r in test.select("content_id", label).collect()
+              if r[label] is not None and r[label] >= 0]
+        mean = sum(tr) / len(tr)
+        mae_model = sum(abs(preds[(c, label)] - y) for c, y in te) / len(te)
+        mae_mean = sum(abs(mean - y) for _, y in te) / len(te)
+        assert mae_model < mae_mean, label

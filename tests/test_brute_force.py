@@ -75,3 +75,37 @@ def test_similar_match_forecast_brute_force(spark, frames):
             den = sum(s for s, h in sims if h[label] is not None and h[label] >= 0)
             exp = num / den if den > 0 else 0.0
             assert got[(t.content_id, label)] == pytest.approx(exp, rel=1e-9, abs=1e-9), (t.content_id, label)
+
+
+def test_fallback_mean_forecast_brute_force(spark, frames):
+    root, history, upcoming = frames
+    got = {(r.target, r.label): (r.forecast, r.rule) for r in fc.fallback_mean_forecast(upcoming, history, RATE_LABELS).collect()}
+    hist = history.collect()
+
+    def mean(xs):
+        return sum(xs) / len(xs) if xs else None
+
+    for t in upcoming.collect():
+        ko = any(s in ("knockout", "final") for s in (t.match_stage or []))
+        home = "1" in (t.if_contain_home_team or [])
+        fixture = sorted(x.strip().lower() for x in t.teams)
+        for label in RATE_LABELS:
+            ok = [h for h in hist if h[label] is not None and h[label] >= 0]
+            m_ko = mean([h[label] for h in ok if any(s in ("knockout", "final") for s in (h.match_stage or []))])
+            m_fx = mean([h[label] for h in ok if sorted(x.strip().lower() for x in h.teams) == fixture])
+            m_home = mean([h[label] for h in ok if "1" in (h.if_contain_home_team or [])])
+            m_grp = mean([h[label] for h in ok if "group" in (h.match_stage or [])])
+            if ko and m_ko is not None:
+                v, rule = m_ko, "knockout"
+            elif m_fx is not None:
+                v, rule = m_fx, "fixture"
+            elif home and m_home is not None:
+                v, rule = m_home, "home_team"
+            else:
+                v, rule = m_grp, ("group" if m_grp is not None else None)
+            if v is not None and home and ko and label.endswith("_rate"):
+                v = min(v + 0.1, 1.0)
+            elif v is not None and home and ko and label.startswith("watch_time"):
+                v = v * 1.5
+            f, r = got[(t.content_id, label)]
+            assert r == rule and (f == pytest.approx(v) if v is not None else f is None), (t.content_id, label)

@@ -79,7 +79,16 @@ def match_forecast_inputs(spark: SparkSession, root: str, run_date: str | None =
     wide = pred.groupBy("content_id").pivot("label", models.RATE_LABELS).agg(F.first("prediction"))
     feats = upcoming_match_features(spark, root, run_date).select(
         "content_id", "tournament_id", "duration_minutes", "break_seconds", "funding").dropDuplicates(["content_id"])
-    j = attach_totals(feats.join(wide, "content_id"), recent_actives(spark, root))
+    # Actives on a match day: the tournament's mean over its past match days (match days draw far
+    # more viewers than ordinary days), else the mean of the last 30 days of the series.
+    from ..operators.audience import tournament_avg_dau
+    from ..operators.catalogue import live_matches
+    dau = daily_active_users(read_table(spark, root, "daily_watch"))
+    per_t = tournament_avg_dau(dau, live_matches(read_table(spark, root, "match_catalogue"))).select(
+        "tournament_id", F.col("avg_free").alias("_tf"), F.col("avg_paid").alias("_tp"))
+    j = attach_totals(feats.join(wide, "content_id").join(per_t, "tournament_id", "left"), recent_actives(spark, root))
+    j = (j.withColumn("free_actives", F.coalesce("_tf", "free_actives"))
+         .withColumn("sub_actives", F.coalesce("_tp", "sub_actives")))
     return j.select(
         F.col("tournament_id").alias("tournament"), "content_id", "free_actives", "sub_actives",
         F.greatest(F.col(RATE_PAIRS["rate"][0]), F.lit(0.0)).alias("free_rate"),

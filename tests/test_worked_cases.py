@@ -229,3 +229,24 @@ def test_series_backtest_folds(spark):
     folds = backtest_series(df).orderBy("fold").collect()
     assert [f.fold for f in folds] == [0, 1]
     assert all(f.days == 90 and f.mape < 0.05 for f in folds)
+
+
+def test_allocation_matches_brute_force(spark):
+    # Totals, shares and allowed lists below are made up for the test.
+    totals = spark.createDataFrame([("m1", 1000, 400), ("m1", 10, 5), ("m2", 500, 100)], "content_id string, inventory bigint, reach bigint")
+    share_rows = [("en", "web", "in", "x", "s", "c1", 0.4, 0.5), ("hi", "web", "in", "y", "s", "c2", 0.3, 0.2),
+                  ("hi", "ios", "in", "zz", "s", "c3", 0.2, 0.2), ("ta", "web", "in", "q", "s", "c4", 0.1, 0.1)]
+    shares = spark.createDataFrame(share_rows, "language string, platform string, country string, city string, state string, "
+                                               "cohort string, inventory_share double, reach_share double")
+    allowed = spark.createDataFrame([("m1", ["en", "hi"], ["web"]), ("m2", [], [])],
+                                    "content_id string, languages array<string>, platforms array<string>")
+    got = {(r.content_id, r.cohort): (r.inventory, r.reach) for r in dist.allocate_forecast(totals, shares, allowed).collect()}
+    exp = {}
+    for cid, inv, rch, langs, plats in [("m1", 1000, 400, ["en", "hi"], ["web"]), ("m2", 500, 100, [], [])]:
+        rows = [r for r in share_rows if (not langs or r[0] in langs) and (not plats or r[1] in plats)]
+        ki, kr = sum(r[6] for r in rows), sum(r[7] for r in rows)
+        for r in rows:
+            i, q = int(round(inv * r[6] / ki, 6)), int(round(rch * r[7] / kr, 6))
+            if i >= 1 and q >= 1 and len(r[3]) != 1:
+                exp[(cid, r[5])] = (i, q)
+    assert got == exp

@@ -109,3 +109,29 @@ def test_fallback_mean_forecast_brute_force(spark, frames):
                 v = v * 1.5
             f, r = got[(t.content_id, label)]
             assert r == rule and (f == pytest.approx(v) if v is not None else f is None), (t.content_id, label)
+
+
+def test_approximations_stay_within_their_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+    from reelcast.plans import measurement
+    root = data_root("sf0.1")
+    approx = {(r.content_id, r.cohort): r.reach for r in measurement.approx_cohort_reach(spark, root).collect()}
+    from reelcast.operators.cohorts import with_cohort
+    from reelcast.operators.targeting_config import device_price_values
+    from reelcast.operators.watch import clean_watch_events
+    valid = with_cohort(clean_watch_events(read_table(spark, root, "watch_events")).where("valid"),
+                        device_price_values(read_table(spark, root, "targeting_config")))
+    exact = {(r.content_id, r.cohort): r.n for r in valid.groupBy("content_id", "cohort").agg(F.countDistinct("dw_d_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    close = sum(1 for k, n in exact.items() if abs(approx[k] - n) <= 0.05 * n and approx[k] >= 1)
+    assert close >= 0.95 * len(exact)
+    q = measurement.approx_watch_time_quantiles(spark, root).collect()
+    vals = {}
+    for r in read_table(spark, root, "watch_events").where("watch_time is not null").select("content_id", "watch_time").collect():
+        vals.setdefault(r.content_id, []).append(r.watch_time)
+    for r in q:
+        xs = sorted(vals[r.content_id])
+        assert r.n == len(xs)
+        for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(k - p * len(xs)) for k in ranks) <= max(1.0, 0.01 * len(xs))

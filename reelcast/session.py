@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     # whose actual size is below this bound is ever broadcast.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints written by this application are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

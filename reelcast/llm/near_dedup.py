@@ -17,6 +17,9 @@ from reelcast.llm.words import Words, groups, mix, shingles
 BANDS, ROWS = 32, 8
 BINS = BANDS * ROWS
 
+#: Hubs of a bucket in each round. With seven in all, a bucket of up to eight members is compared in full.
+HUBS = (1, 2, 4)
+
 
 def sketch(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One-permutation MinHash of a sorted set of hashes: the smallest hash in each bin, and which bins have one.
@@ -128,9 +131,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     id). A text that is null or has no words links with nothing. Rows that repeat an id are one document. A null id
     has no component and is kept.
 
-    Equal sets are one class from the start, so copies never form pairs. Within a bucket only its best connected
-    member is paired with the others. Where that leaves a bucket in several components, the rest is paired in
-    further rounds, with twice as many hubs each time, until no bucket has parts that were not compared.
+    Equal sets are one class from the start, so copies never form pairs. Within a bucket, the best connected members
+    are its hubs, and only they are paired with the others: as stars, which keeps pairs in proportion to documents
+    when thousands are alike. The original of a group of edited copies is such a hub. A later round adds hubs where
+    a bucket still holds several components. A link is found if the two share a bucket in which one is a hub or a hub
+    leads from one to the other.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = stage(rows.mapInArrow(lambda batches: _sketches(batches, width),
@@ -147,19 +152,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     sets = stage(rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
                  .mapInArrow(lambda batches: _shingle_sets(batches, width), "id long, elements array<long>"))
 
-    links, found, hubs = None, None, 1
-    while not members.isEmpty():
+    links, found = None, None
+    for hubs in HUBS:
         centres = stage(_hubs(members, hubs))
         new = stage(_confirmed(_stars(members, centres, percent), sets, percent))
         links = new if links is None else links.union(new)
         found = stage(connected_components(links))
-        members = _undecided(members, centres, found)
-        hubs *= 2
+        if hubs != HUBS[-1]:
+            members = _undecided(members, centres, found)
     reached = sketches.join(classes.select(*same, "class"), same, "left")
-    if found is not None:
-        reached = reached.join(found.withColumnRenamed("id", "class"), "class", "left")
-    else:
-        reached = reached.withColumn("component", F.col("class"))
+    reached = reached.join(found.withColumnRenamed("id", "class"), "class", "left")
     component = F.coalesce("component", "class", "id")
     return reached.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                           F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

@@ -31,24 +31,22 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     32-bit integers). A null text is empty and gives one piece that holds the end id alone.
     """
     encoder = broadcast_tokenizer(docs.sparkSession, tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, encoded in encoder.value.encode(batch.column(1)):
-                row, piece, start, blocks = [], [], [], []
-                for k, ids in enumerate(encoded):
-                    ids += end
-                    lead = len(ids) // 4 % capacity or capacity
-                    cuts = [0, *range(4 * lead, len(ids) + 1, 4 * capacity)] if len(ids) > 4 * capacity else [0, len(ids)]
-                    for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        row.append(first + k), piece.append(n), start.append(a // 4), blocks.append(ids[a:b])
-                sizes = np.array([len(b) // 4 for b in blocks])
-                offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+            for first, ids, bounds in encoder.value.encode(batch.column(1), end_id):
+                total = np.diff(bounds)
+                count = -(-total // capacity)
+                row = np.repeat(np.arange(len(total)), count)
+                piece = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+                lead = (total - 1) % capacity + 1  # the first piece takes what full pieces leave
+                start = np.where(piece > 0, lead[row] + (piece - 1) * capacity, 0)
+                length = np.where(piece > 0, capacity, lead[row])
+                cuts = np.append(bounds[row] + start, len(ids))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                    pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(blocks), "<i4"))),
-                    pa.array([checksum(b) for b in blocks], pa.int64())],
+                    batch.column(0).take(pa.array(first + row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
+                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view("<i4"))),
+                    pa.array([checksum(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())],
                     names=[id_column, "piece", "start", "length", "ids", "ids_crc32"])
 
     kind = docs.schema[id_column].dataType.simpleString()

@@ -32,21 +32,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     id lie side by side.
     """
     encoder = broadcast_tokenizer(docs.sparkSession, tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, blocks in encoder.value.encode(batch.column(1)):
-                blocks = [b + end for b in blocks]
-                sizes = np.array([len(b) // 4 for b in blocks])
-                offsets = np.concatenate(([0], np.cumsum(sizes)))
+            for first, ids, bounds in encoder.value.encode(batch.column(1), end_id):
+                n = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, len(blocks)), pa.array(np.full(len(blocks), shard, np.int32)),
-                    pa.array(total + offsets[:-1]), pa.array(sizes),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(blocks), "<i4")))],
+                    batch.column(0).slice(first, n), pa.array(np.full(n, shard, np.int32)), pa.array(total + bounds[:-1]),
+                    pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view("<i4")))],
                     names=[id_column, "shard", "first", "n_tokens", "ids"])
-                total += int(offsets[-1])
+                total += int(bounds[-1])
 
     kind = docs.schema[id_column].dataType.simpleString()
     ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column)
@@ -72,8 +68,8 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(batch.num_columns - 1)
-            data, offsets = ids.values.to_numpy(zero_copy_only=False).astype("<i4"), ids.offsets.to_numpy()
-            sums = [checksum(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
+            data, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            sums = [checksum(data[a:b]) for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.int64())],
                                              names=[*batch.schema.names[:-1], "ids_crc32"])
 

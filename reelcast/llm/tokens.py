@@ -11,92 +11,112 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-#: A byte-level BPE splits a text before white space that follows something else, so what lies between two such
-#: places can be encoded by itself. A plain word before a space, point or comma is the commonest case. The ASCII
-#: separators 1C to 1F are white space to Python, but not to the tokenizer.
-_GAP, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_PARTS = re.compile(rf" [A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ .,\n])|{_GAP}*{_INK}+|{_GAP}+")
-_BREAK = re.compile(rf"(?<={_INK})(?={_GAP})")
+from reelcast.llm.words import groups, hash_spans
+
+# A byte-level BPE splits a text before white space that follows something else, and between a letter and a point or
+# comma. What lies between two such places has the same ids by itself as within its text. Places are looked for
+# after ASCII and accented Latin letters (two bytes, the first of them C3); a text in another script has fewer.
+_BLANK, _INK, _LETTER, _STOP = (np.zeros(256, bool) for _ in range(4))
+_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_INK[:0x80] = ~_BLANK[:0x80]
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_STOP[[ord("."), ord(",")]] = True
+_LATIN = 0xC3
+_TIMES, _DIVIDED = 0x97, 0xB7  # the two signs among the accented letters
+
+_BREAK = re.compile(rb"(?<=[!-~])[ \n]")
+_SLICE = 4 << 20
 _LINE_FEED = 198
-_SLICE = 1 << 20
-_GROUP = 4 << 20
 
 
-def checksum(ids: bytes) -> int:
-    """CRC-32 of token ids held as little-endian 32-bit integers."""
-    return zlib.crc32(ids)
+def checksum(ids: np.ndarray) -> int:
+    """CRC-32 of token ids as little-endian 32-bit integers."""
+    return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
+
+
+def _parts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where each part of the joined texts starts."""
+    last, latin = data[1:-1], data[:-2] == _LATIN
+    solid = _INK[last] | latin
+    letter = _LETTER[last] | (latin & (last != _TIMES) & (last != _DIVIDED))
+    cuts = np.zeros(len(data), bool)
+    cuts[2:] = (_BLANK[data[2:]] & solid) | (_STOP[data[2:]] & letter)
+    cuts[text_starts] = True
+    return np.flatnonzero(cuts)
 
 
 class Encoder:
-    """Encodes texts to ids as little-endian 32-bit integers.
+    """Encodes texts to token ids. Words are looked up by a 64-bit hash before the tokenizer is asked.
 
-    Words are looked up before the tokenizer is asked. At most ``memory`` words are remembered.
+    At most ``memory`` words are remembered between calls.
     """
 
-    def __init__(self, model: str, memory: int = 1_000_000):
+    def __init__(self, model: str, memory: int = 500_000):
         self.model, self.memory = model, memory
         self.tokenizer, self.known = None, {}
 
     def __getstate__(self):
         return {"model": self.model, "memory": self.memory, "tokenizer": None, "known": {}}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, parts: set[str]) -> None:
+    def _learn(self, parts: dict[int, str]) -> None:
         if self.tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
             from tokenizers import Tokenizer
             self.tokenizer = Tokenizer.from_str(self.model)
             self.tokenizer.encode_special_tokens = True
-        known = self.known
-        new = [p for p in parts if p not in known]
         # Words led by one space are encoded in one call, with line feeds between them.
-        plain = [p for p in new if p[0] == " " and not p[1:2].isspace() and "\n" not in p]
+        plain = {h: p for h, p in parts.items() if p[0] == " " and not p[1:2].isspace() and "\n" not in p}
         if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            text = "\n".join(plain.values())
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = [*(4 * np.flatnonzero(ids == _LINE_FEED)).tolist(), 4 * len(ids)]
             ids, start = ids.tobytes(), 0
-            for part, end in zip(plain, ends, strict=True):
-                known[part] = ids[start:end]
+            for h, end in zip(plain, ends, strict=True):
+                self.known[h] = ids[start:end]
                 start = end + 4
-        for part in new if not plain else set(new).difference(plain):
-            known[part] = self._ids(part)
-
-    def _slices(self, text: str) -> Iterator[str]:
-        """The text in slices of bounded size, cut where tokens cannot span."""
-        start = 0
-        while len(text) - start > _SLICE and (cut := _BREAK.search(text, start + _SLICE)):
-            yield text[start:cut.start()]
-            start = cut.start()
-        yield text[start:]
-
-    def _group(self, texts: list[str]) -> list[bytes]:
-        parts = [_PARTS.findall(t) for t in texts]
+        for h, part in parts.items():
+            if h not in plain:
+                self.known[h] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's ids start and the last one's end."""
+        joined = b"".join([*texts, b"\0" * 8])
+        data, size = np.frombuffer(joined, np.uint8), len(joined) - 8
+        bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+        if not size:
+            return np.zeros(0, "<u4"), np.zeros(len(bounds), np.int64)
+        starts = _parts(data[:size], bounds[:-1][bounds[:-1] < size])
+        ends = np.append(starts[1:], size)
+        distinct, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > self.memory:
             self.known.clear()
-        self._learn(set().union(*parts))
-        get = self.known.__getitem__
-        return [b"".join(map(get, p)) for p in parts]
-
-    def encode(self, column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-        """The ids of each text of a column, in groups with the position of their first text. Null is empty."""
-        first, held, size = 0, [], 0
-        for k, text in enumerate(column):
-            text = text.as_py() or ""
-            if held and size + len(text) > _GROUP:
-                yield first, self._group(held)
-                first, held, size = k, [], 0
-            if len(text) > _SLICE:
-                if held:
-                    yield first, self._group(held)
-                yield k, [b"".join(self._group([s])[0] for s in self._slices(text))]
-                first, held, size = k + 1, [], 0
-                continue
-            held.append(text)
-            size += len(text)
-        if held:
-            yield first, self._group(held)
+        hashes = distinct.tolist()
+        new = [k for k, h in enumerate(hashes) if h not in self.known]
+        at = first[new]
+        self._learn({hashes[k]: joined[a:b].decode() for k, a, b in zip(new, starts[at].tolist(), ends[at].tolist())})
+        blocks = list(map(self.known.__getitem__, hashes))
+        lengths = np.array(list(map(len, blocks))) // 4
+        pool, heads = np.frombuffer(b"".join(blocks), "<u4"), np.cumsum(lengths) - lengths
+        each = lengths[which]
+        done = np.concatenate(([0], np.cumsum(each)))
+        ids = pool[np.repeat(heads[which] - done[:-1], each) + np.arange(done[-1])]
+        return ids, done[np.searchsorted(starts, bounds)]
+
+    def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The ids of a column's texts with ``end_id`` after each, in groups. Null is empty.
+
+        A group is the position of its first text, all its ids, and where each text's ids start and the last one's end.
+        """
+        for first, texts in groups(column):
+            if len(texts[0]) > 2 * _SLICE:  # a text of this length is a group of its own
+                text, cuts = texts[0], [0]
+                while len(text) - cuts[-1] > _SLICE and (cut := _BREAK.search(text, cuts[-1] + _SLICE)):
+                    cuts.append(cut.start())
+                ids = np.concatenate([self._encode([text[a:b]])[0] for a, b in zip(cuts, [*cuts[1:], len(text)])])
+                bounds = np.array([0, len(ids)])
+            else:
+                ids, bounds = self._encode(texts)
+            yield first, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None):

@@ -37,6 +37,21 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, read eight at a time; eight bytes must follow the last stretch."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    left = ends - starts
+    h = left.astype(np.uint64)
+    live, at = np.arange(len(h)), starts
+    while len(live):
+        bits = (8 * np.minimum(left, 8)).astype(np.uint64)
+        chunk = eight[at] & (~np.uint64(0) >> (np.uint64(64) - bits))
+        h[live] = mix(h[live] ^ chunk)
+        more = left > 8
+        live, at, left = live[more], at[more] + 8, left[more] - 8
+    return h
+
+
 class Words:
     """The words of a group of texts: where each starts and ends, and each text's first word (``bounds``)."""
 
@@ -54,18 +69,8 @@ class Words:
         self.bounds = np.searchsorted(self.starts, np.append(self.text_starts, self.size))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, read eight bytes at a time."""
-        eight = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
-        left = self.ends - self.starts
-        h = left.astype(np.uint64)
-        live, at = np.arange(len(h)), self.starts
-        while len(live):
-            bits = (8 * np.minimum(left, 8)).astype(np.uint64)
-            chunk = eight[at] & (~np.uint64(0) >> (np.uint64(64) - bits))
-            h[live] = mix(h[live] ^ chunk)
-            more = left > 8
-            live, at, left = live[more], at[more] + 8, left[more] - 8
-        return h
+        """A 64-bit hash of every word."""
+        return hash_spans(self.data, self.starts, self.ends)
 
 
 def shingles(word_hashes: np.ndarray, size: int) -> np.ndarray:

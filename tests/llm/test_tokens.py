@@ -27,18 +27,20 @@ def whole(text):
     return WHOLE.encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(texts):
+    return [ids[a:b].tolist() for _, ids, bounds in ENCODER.encode(pa.array(texts, pa.string()), 7) for a, b in zip(bounds, bounds[1:])]
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(st.one_of(st.sampled_from(" \n\t\r\x1c\x1f\x85\xa0 .,!?'ab sé1İ"), st.characters(exclude_categories=["Cs"])),
                         max_size=60), min_size=1, max_size=4))
 def test_words_encoded_apart_give_the_ids_of_the_whole_text(texts):
-    found = [b for _, blocks in ENCODER.encode(pa.array(texts)) for b in blocks]
-    assert [np.frombuffer(b, "<u4").tolist() for b in found] == [whole(t) for t in texts]
+    assert encoded(texts) == [[*whole(t), 7] for t in texts]
 
 
 def test_very_long_text_in_slices():
-    texts = ["start", "é word, next\n\n  line " * 120_000, None, "end"]
-    found = [b for _, blocks in ENCODER.encode(pa.array(texts)) for b in blocks]
-    assert [np.frombuffer(b, "<u4").tolist() for b in found] == [whole(t) for t in texts]
+    texts = ["start", "é word, next\n\n  line " * 500_000, None, "end"]
+    assert encoded(texts) == [[*whole(t), 7] for t in texts]
 
 
 def test_token_files_round_trip(spark, tmp_path, similar_texts):

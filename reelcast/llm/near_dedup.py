@@ -20,6 +20,8 @@ BINS = BANDS * ROWS
 #: Hubs of a bucket in each round. With seven in all, a bucket of up to eight members is compared in full.
 HUBS = (1, 2, 4)
 
+SLOTS = 1 << 20
+
 
 def sketch(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One-permutation MinHash of a sorted set of hashes: the smallest hash in each bin, and which bins have one.
@@ -88,6 +90,16 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))], names=["id", "elements"])
 
 
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is wanted. Most others are left out before texts are shuffled.
+
+    Ids are hashed to ``SLOTS`` slots, and the slots in use are broadcast: a million numbers at most.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    used = wanted.select(slot.alias("slot")).distinct()
+    return rows.join(F.broadcast(used), slot == used["slot"], "left_semi").join(wanted, "id", "left_semi")
+
+
 def _hubs(members: DataFrame, hubs: int) -> DataFrame:
     """The best connected members of each bucket, one from each of ``hubs`` random parts: ``bucket``, ``hub``, ..."""
     best = F.max(F.struct("mates", "id", "n", "component")).alias("best")
@@ -149,7 +161,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     shared = stage(bucketed.join(sizes, "bucket"))
     mates = shared.groupBy("id").agg(F.sum("size").alias("mates"))
     members = stage(shared.drop("size").join(mates, "id").withColumn("component", F.col("id")))
-    sets = stage(rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = stage(_among(rows, members.select("id").distinct()).dropDuplicates(["id"])
                  .mapInArrow(lambda batches: _shingle_sets(batches, width), "id long, elements array<long>"))
 
     links, found = None, None

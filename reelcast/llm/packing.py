@@ -19,19 +19,9 @@ from pyspark.sql.window import Window
 from reelcast.llm.common import fresh_name, stage
 from reelcast.llm.tokens import broadcast_tokenizer, checksum
 
-PIECE_COLUMNS = "piece int, start long, length long, ids array<int>, ids_crc32 long"
-
-
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Token ids of every document with ``end_id`` after them, in pieces of at most ``capacity``.
-
-    Only a longer document is cut, into full pieces; what is left over comes first. Columns: the id, ``piece`` from
-    0, ``start`` (the document's ids before it), ``length``, ``ids`` and ``ids_crc32`` (of the ids as little-endian
-    32-bit integers). A null text is empty and gives one piece that holds the end id alone.
-    """
-    encoder = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
+def _cut(encoder, capacity: int, end_id: int, id_column: str, with_ids: bool):
+    """A step that encodes batches of ids and texts to batches of pieces."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, ids, bounds in encoder.value.encode(batch.column(1), end_id):
@@ -41,16 +31,33 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                 piece = np.arange(len(row)) - (np.cumsum(count) - count)[row]
                 lead = (total - 1) % capacity + 1  # the first piece takes what full pieces leave
                 start = np.where(piece > 0, lead[row] + (piece - 1) * capacity, 0)
-                length = np.where(piece > 0, capacity, lead[row])
                 cuts = np.append(bounds[row] + start, len(ids))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(first + row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view("<i4"))),
-                    pa.array([checksum(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())],
-                    names=[id_column, "piece", "start", "length", "ids", "ids_crc32"])
+                columns = {
+                    id_column: batch.column(0).take(pa.array(first + row)), "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(start), "length": pa.array(np.diff(cuts)),
+                    "ids_crc32": pa.array([checksum(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())}
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view("<i4")))
+                yield pa.RecordBatch.from_pydict(columns)
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(pieces, f"`{id_column}` {kind}, {PIECE_COLUMNS}")
+    return pieces
+
+
+def _ranked(capacity: int, part: str, rank: str):
+    """A step that numbers the pieces of each length within the partition."""
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = batch.column(batch.schema.get_field_index("length")).to_numpy()
+            order = np.argsort(length, kind="stable")
+            ordered = length[order]
+            ranks = np.empty(len(length), np.int64)
+            ranks[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
+            seen += np.bincount(length, minlength=capacity + 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), here, np.int32)), pa.array(ranks)],
+                                             names=[*batch.schema.names, part, rank])
+
+    return ranked
 
 
 def plan_places(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -88,49 +95,52 @@ def plan_places(counts: dict[int, int], capacity: int) -> list[tuple[int, int, i
     return plan
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Give every piece a sequence and a place in it: ``pieces`` with ``sequence_id`` and ``offset``.
-
-    ``length`` (1 to ``capacity``) is the only column that is read. Sequences are gapless from offset 0. Equal
-    rows each get a place of their own.
-    """
-    spark = pieces.sparkSession
-    rank, part, base = (fresh_name(pieces, n) for n in ("rank", "part", "base"))
-
-    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number the pieces of each length within the partition."""
-        here, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            length = batch.column(batch.schema.get_field_index("length")).to_numpy()
-            order = np.argsort(length, kind="stable")
-            ordered = length[order]
-            starts = np.searchsorted(ordered, ordered)
-            ranks = np.empty(len(length), np.int64)
-            ranks[order] = np.arange(len(length)) - starts + seen[ordered]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), here, np.int32)), pa.array(ranks)],
-                                             names=[*batch.schema.names, part, rank])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered = stage(pieces.mapInArrow(ranked, f"{fields}, `{part}` int, `{rank}` long"))
-
+def _place(numbered: DataFrame, capacity: int, part: str, rank: str) -> DataFrame:
+    """Plan for the lengths of all pieces, and let each piece take the place of its rank."""
+    base = fresh_name(numbered, "base")
     runs = numbered.groupBy("length", part).agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("length", part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(base))
     # At most one row for each length.
     histogram = {r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}
-    slots = spark.createDataFrame(plan_places(histogram, capacity),
-                                  "slot_length long, low long, high long, first long, each long, lead long")
+    slots = numbered.sparkSession.createDataFrame(plan_places(histogram, capacity),
+                                                  "slot_length long, low long, high long, first long, each long, lead long")
     placed = numbered.join(runs, ["length", part])
     at = F.col(rank) + F.col(base)
     # The plan has a few entries for each length, however large the corpus is.
     placed = placed.join(F.broadcast(slots), (placed["length"] == slots["slot_length"]) & at.between(slots["low"], slots["high"]))
-    turn = at - F.col("low")
-    return placed.select(*[placed[c] for c in pieces.columns], (F.col("first") + F.floor(turn / F.col("each"))).alias("sequence_id"),
-                         (F.col("lead") + turn % F.col("each") * F.col("length")).alias("offset"))
+    turn = at - slots["low"]
+    return placed.select(*[placed[c] for c in numbered.columns if c not in (part, rank)],
+                         (slots["first"] + F.floor(turn / slots["each"])).alias("sequence_id"),
+                         (slots["lead"] + turn % slots["each"] * placed["length"]).alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
-    """Tokenise documents and pack them: the columns of ``token_pieces``, ``sequence_id`` and ``offset``."""
-    return pack_pieces(token_pieces(docs, tokenizer, capacity, id_column=id_column, text_column=text_column), capacity)
+def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Give every piece a sequence and a place in it: ``pieces`` with ``sequence_id`` and ``offset``.
+
+    ``length`` (1 to ``capacity``) is the only column that is read. Sequences are gapless from offset 0. Equal
+    rows each get a place of their own.
+    """
+    part, rank = fresh_name(pieces, "part"), fresh_name(pieces, "rank")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    numbered = pieces.mapInArrow(_ranked(capacity, part, rank), f"{fields}, `{part}` int, `{rank}` long")
+    return _place(stage(numbered), capacity, part, rank)
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0,
+                   with_ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Tokenise documents and pack them into sequences of at most ``capacity`` ids.
+
+    Every document ends with ``end_id``. Only a longer one is cut, into full pieces; what is left over comes first. One
+    row for each piece: the id, ``piece`` from 0, ``start`` (the document's ids before it), ``length``, ``ids_crc32``
+    (of the ids as little-endian 32-bit integers), ``ids`` unless left out, ``sequence_id`` and ``offset``. A null text
+    is empty and takes one place for its end id. Repeated rows are packed as often as they occur.
+    """
+    encoder = broadcast_tokenizer(docs.sparkSession, tokenizer)
+    part, rank = (fresh_name(docs.select(id_column), n) for n in ("part", "rank"))
+    cut, ranked = _cut(encoder, capacity, end_id, id_column, with_ids), _ranked(capacity, part, rank)
+    schema = (f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+              + ", ids array<int>" * with_ids + f", `{part}` int, `{rank}` long")
+    # Both steps share one Python process, and with it the memory of a task.
+    numbered = docs.select(id_column, text_column).mapInArrow(lambda batches: ranked(cut(batches)), schema)
+    return _place(stage(numbered), capacity, part, rank)

@@ -8,7 +8,7 @@ from reelcast.llm.common import documents, new_folder
 from reelcast.llm.exact_dedup import exact_duplicates
 from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_dedup import near_duplicates
-from reelcast.llm.packing import pack_pieces, token_pieces
+from reelcast.llm.packing import pack_documents
 from reelcast.llm.token_files import read_token_files, with_checksums, write_token_files
 
 
@@ -19,7 +19,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return pack_pieces(token_pieces(documents(spark, root)).drop("ids"))
+    return pack_documents(documents(spark, root), with_ids=False)
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Encoder:
     At most ``memory`` words are remembered between calls.
     """
 
-    def __init__(self, model: str, memory: int = 500_000):
+    def __init__(self, model: str, memory: int = 400_000):
         self.model, self.memory = model, memory
         self.tokenizer, self.known = None, {}
 

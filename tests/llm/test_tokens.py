@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from small_documents import table
 
-from reelcast.llm.packing import pack_documents, pack_pieces, plan_places, token_pieces
+from reelcast.llm.packing import pack_documents, pack_pieces, plan_places
 from reelcast.llm.token_files import read_token_files, with_checksums, write_token_files
 from reelcast.llm.tokens import Encoder
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.llm.common import documents, new_folder
+from reelcast.llm.common import documents, labels, new_folder
 from reelcast.llm.exact_dedup import exact_duplicates
+from reelcast.llm.line_quality import fit_line_quality, score_line_quality
+from reelcast.llm.line_windows import drop_repeated_passages
 from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_dedup import near_duplicates
+from reelcast.llm.outliers import quality_rules
 from reelcast.llm.packing import pack_documents
+from reelcast.llm.pseudonyms import pseudonymize
 from reelcast.llm.token_files import read_token_files, with_checksums, write_token_files
+from reelcast.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +44,31 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """A training mix as large as the corpus, with sources weighted by the square root of their size."""
     return mix_sources(documents(spark, root), copy_column="copy")
+
+
+def outlier_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether they pass fixed limits and fit their language and source."""
+    return quality_rules(documents(spark, root))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without passages of three or more lines that stand earlier in the corpus."""
+    return drop_repeated_passages(documents(spark, root)).select("doc_id", "text", "n_removed_lines")
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with pseudonyms for personal data. The key is taken from the job's settings, or is for one run only."""
+    key = spark.conf.get("reelcast.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonymize(documents(spark, root), key).select("doc_id", "text", "n_replaced")
+
+
+def line_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from labels of its lines."""
+    docs = documents(spark, root)
+    return score_line_quality(docs, fit_line_quality(docs, labels(spark, root)))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document from its insulting and threatening clauses."""
+    docs = documents(spark, root)
+    return score_toxicity(docs, fit_toxicity(docs, labels(spark, root)))

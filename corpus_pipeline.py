@@ -33,8 +33,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in pieces, each with its place in a sequence of 2,048."""
-    return pack_documents(docs)
+    """Token ids in pieces, each with its place in a sequence of 2,048. Earlier stages have filled the heap by now."""
+    return pack_documents(docs, memory=100_000)
 
 
 STAGES = [("quality", quality), ("exact_copies", exact_copies), ("near_copies", near_copies), ("mixture", mixture), ("packing", packing)]

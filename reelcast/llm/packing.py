@@ -128,15 +128,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0,
-                   with_ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   with_ids: bool = True, memory: int = 400_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``capacity`` ids.
 
     Every document ends with ``end_id``. Only a longer one is cut, into full pieces; what is left over comes first. One
     row for each piece: the id, ``piece`` from 0, ``start`` (the document's ids before it), ``length``, ``ids_crc32``
     (of the ids as little-endian 32-bit integers), ``ids`` unless left out, ``sequence_id`` and ``offset``. A null text
-    is empty and takes one place for its end id. Repeated rows are packed as often as they occur.
+    is empty and takes one place for its end id. Repeated rows are packed as often as they occur. Tasks remember
+    ``memory`` words, which takes them about 1 KB for each; fewer make them slower.
     """
-    encoder = broadcast_tokenizer(docs.sparkSession, tokenizer)
+    encoder = broadcast_tokenizer(docs.sparkSession, tokenizer, memory)
     part, rank = (fresh_name(docs.select(id_column), n) for n in ("part", "rank"))
     cut, ranked = _cut(encoder, capacity, end_id, id_column, with_ids), _ranked(capacity, part, rank)
     schema = (f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"

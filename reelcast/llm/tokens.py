@@ -48,7 +48,7 @@ def _parts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts to token ids. Words are looked up by a 64-bit hash before the tokenizer is asked.
 
-    At most ``memory`` words are remembered between calls.
+    About ``memory`` words are remembered between calls, and texts are taken in groups of ten bytes for each of them.
     """
 
     def __init__(self, model: str, memory: int = 400_000):
@@ -95,19 +95,21 @@ class Encoder:
         at = first[new]
         self._learn({hashes[k]: joined[a:b].decode() for k, a, b in zip(new, starts[at].tolist(), ends[at].tolist())})
         blocks = list(map(self.known.__getitem__, hashes))
-        lengths = np.array(list(map(len, blocks))) // 4
-        pool, heads = np.frombuffer(b"".join(blocks), "<u4"), np.cumsum(lengths) - lengths
+        lengths = np.fromiter(map(len, blocks), np.int32, len(blocks)) // 4  # small numbers, since there is one for each id
+        pool, heads = np.frombuffer(b"".join(blocks), "<u4"), np.cumsum(lengths, dtype=np.int32) - lengths
         each = lengths[which]
-        done = np.concatenate(([0], np.cumsum(each)))
-        ids = pool[np.repeat(heads[which] - done[:-1], each) + np.arange(done[-1])]
-        return ids, done[np.searchsorted(starts, bounds)]
+        done = np.concatenate(([0], np.cumsum(each, dtype=np.int32))).astype(np.int32)
+        at = np.repeat(heads[which] - done[:-1], each)
+        at += np.arange(done[-1], dtype=np.int32)
+        ids = pool[at]
+        return ids, done[np.searchsorted(starts, bounds)].astype(np.int64)
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The ids of a column's texts with ``end_id`` after each, in groups. Null is empty.
 
         A group is the position of its first text, all its ids, and where each text's ids start and the last one's end.
         """
-        for first, texts in groups(column):
+        for first, texts in groups(column, 10 * self.memory):
             if len(texts[0]) > 2 * _SLICE:  # a text of this length is a group of its own
                 text, cuts = texts[0], [0]
                 while len(text) - cuts[-1] > _SLICE and (cut := _BREAK.search(text, cuts[-1] + _SLICE)):
@@ -119,10 +121,10 @@ class Encoder:
             yield first, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str | None = None):
+def broadcast_tokenizer(spark: SparkSession, path: str | None = None, memory: int = 400_000):
     """The tokenizer file, read once on the driver, as an encoder for tasks.
 
     Without a path, it is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(Encoder(file.read()))
+        return spark.sparkContext.broadcast(Encoder(file.read(), memory))

@@ -16,12 +16,12 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def groups(texts: pa.Array, most: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 in groups of bounded size, each with the position of its first text. Null is empty."""
     first, held, size = 0, [], 0
     for k, text in enumerate(texts.cast(pa.binary())):
         text = text.as_py() or b""
-        if held and size + len(text) > GROUP_BYTES:
+        if held and size + len(text) > most:
             yield first, held
             first, held, size = k, [], 0
         held.append(text)

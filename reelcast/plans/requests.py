@@ -78,8 +78,8 @@ def request_content_resolution(spark: SparkSession, root: str, run_date: str | N
     cat = with_match_day(live_matches(read_table(spark, root, "match_catalogue"))).select(
         F.col("content_id").alias("cid"), F.col("day").alias("match_date"), F.lower("title").alias("lt"))
     cand = (rq.join(cat, "match_date")
-            .where(F.col("lt").contains(F.concat_ws(" vs ", "team1", "team2"))
-                   | F.col("lt").contains(F.concat_ws(" vs ", "team2", "team1")))
+            .where(F.col("lt").contains(F.concat("team1", F.lit(" vs "), "team2"))
+                   | F.col("lt").contains(F.concat("team2", F.lit(" vs "), "team1")))
             .groupBy("tournament_id", "match_id").agg(F.min("cid").alias("cid")))
     out = rq.join(cand, ["tournament_id", "match_id"], "left")
     placeholder = F.concat(F.date_format("match_date", "yyyy-MM-dd"), F.lit("#-#"), F.col("match_id").cast("string"))

@@ -2,7 +2,9 @@
 
 An unpartitioned window moves every row to a single task. These helpers range-partition the
 rows on the ordering, compute per-partition counts and sums (one small row per partition),
-turn them into offsets, and finish the rank or running sum inside each partition.
+turn them into offsets, and finish the rank or running sum inside each partition. The ranged rows
+are checkpointed with their partition number first: Spark samples the range boundaries anew each
+time it plans them, so offsets and ranks must read the same written rows.
 """
 
 from __future__ import annotations
@@ -10,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def global_rank_and_running_sum(df: DataFrame, order: list[Column], value: str | None = None,
                                 position: str = "position", running: str = "running",
                                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``position`` in the total ``order`` and, if ``value`` is given, a running sum."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     stats = ranged.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_cnt"),
         *( [F.sum(value).alias("_sum")] if value else []))
@@ -52,7 +56,7 @@ def running_max_before(df: DataFrame, order_col: str, value: str, out: str = "pr
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = df.groupBy(order_col).agg(F.max(value).alias("_gmax"))
-    ranged = groups.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(groups.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id()))
     stats = ranged.groupBy("_pid").agg(F.max("_gmax").alias("_pmax"))
     offsets = stats.select("_pid", F.max("_pmax").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))

@@ -15,9 +15,11 @@ def capped_watch_time(col: str = "watch_time"):
 
 
 def daily_active_users(watch: DataFrame) -> DataFrame:
-    """Per day: distinct accounts, paid accounts and free as the difference (null status is free)."""
-    return (watch.where(F.col("dw_p_id").isNotNull())
-            .groupBy("cd").agg(
+    """Per day: distinct accounts, paid accounts and free as the difference (null status is free).
+
+    Null accounts count for nothing, but a day that has no others still gets its row.
+    """
+    return (watch.groupBy("cd").agg(
                 F.countDistinct("dw_p_id").alias("vv"),
                 F.countDistinct(F.when(is_paid("subscription_status"), F.col("dw_p_id"))).alias("sub_vv"))
             .select(F.to_date("cd").alias("ds"), "vv", "sub_vv", (F.col("vv") - F.col("sub_vv")).alias("free_vv")))

@@ -17,9 +17,9 @@ def _typed_breaks(log: DataFrame) -> DataFrame:
 
 
 def normalize_breaks_with_quarantine(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed UTC breaks, one row per platform, and the raw rows whose times do not parse."""
+    """Typed UTC breaks, one row per platform, and the raw rows without parsable times or a platform."""
     typed = _typed_breaks(log)
-    parsed = F.col("break_start").isNotNull() & F.col("break_end").isNotNull()
+    parsed = F.col("break_start").isNotNull() & F.col("break_end").isNotNull() & F.col("platform").isNotNull()
     bad = typed.where(~parsed).select(*log.columns)
     good = typed.where(parsed)
     overlay = (F.coalesce(F.lower(F.col("stream_type")).contains("overlay"), F.lit(False))

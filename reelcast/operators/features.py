@@ -26,7 +26,7 @@ def feature_vocabulary(history: DataFrame, features=MATCH_FEATURES) -> DataFrame
     return indexed.select("feature", "value", F.col("idx").cast("int")).unionByName(unk)
 
 
-def _vocab_info(vocab: DataFrame) -> DataFrame:
+def vocabulary_info(vocab: DataFrame) -> DataFrame:
     """Per feature: vocabulary size and whether it is binary ('<unk>' plus values among '0' and '1')."""
     return vocab.groupBy("feature").agg(
         F.count(F.lit(1)).alias("size"),
@@ -35,7 +35,7 @@ def _vocab_info(vocab: DataFrame) -> DataFrame:
 
 def hot_encode(df: DataFrame, vocab: DataFrame, features=MATCH_FEATURES, id_col: str = "content_id") -> DataFrame:
     """Count-valued multi-hot vector per row and feature; unknown values count at index 0."""
-    info = _vocab_info(vocab).where(F.col("feature").isin(*features))
+    info = vocabulary_info(vocab).where(F.col("feature").isin(*features))
     ids = df.select(id_col).distinct()
     grid = ids.withColumn("_j", F.lit(1)).join(F.broadcast(info.withColumn("_j", F.lit(1))), "_j").drop("_j")
     el = feature_elements(df, features, id_col).where(F.col("value").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .features import feature_elements, feature_vocabulary
+from .features import feature_elements, feature_vocabulary, vocabulary_info
 from .measures import trunc6
 
 
@@ -108,18 +108,22 @@ def similar_match_forecast(targets: DataFrame, history: DataFrame, labels: list[
     Similarity is the mean over features of the cosine of count vectors. Only pairs that share a
     feature value can have non-zero similarity, so candidates come from an equi join on
     (feature, value) rather than from all pairs; pairs with zero similarity add nothing to a
-    weighted mean.
+    weighted mean. A yes-or-no feature is one number, 1 for yes: two matches that both say no share
+    nothing in it.
     """
     from ..sources.tables import MATCH_FEATURES
     features = features or MATCH_FEATURES
     vocab = feature_vocabulary(history, features)
     nf = len(features)
+    binary = F.broadcast(vocabulary_info(vocab).select("feature", "binary"))
 
     def counts(df, id_col):
         el = feature_elements(df, features, "content_id").where(F.col("value").isNotNull())
         known = el.join(vocab, ["feature", "value"], "left").withColumn(
             "value", F.when(F.col("idx").isNull(), F.lit("<unk>")).otherwise(F.col("value")))
-        return known.groupBy(F.col("content_id").alias(id_col), "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+        counted = known.join(binary, "feature").where(~F.col("binary") | (F.col("value") == "1"))
+        return counted.groupBy(F.col("content_id").alias(id_col), "feature", "value").agg(
+            F.when(F.any_value("binary"), F.lit(1)).otherwise(F.count(F.lit(1))).alias("c"))
 
     tc = counts(targets, "target")
     hc = counts(history, "past")

@@ -82,10 +82,19 @@ def newest_per_match(flat: DataFrame) -> DataFrame:
     return flat.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def upsert_requests(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Merge a new fetch into the request table: newest version wins; matches absent from the fetch stay."""
-    both = fresh if current is None else current.unionByName(fresh, allowMissingColumns=True)
-    return newest_per_match(both)
+def upsert_requests(current: DataFrame | None, fresh: DataFrame, run_date: str) -> DataFrame:
+    """Merge a new fetch into the request table: newest version wins; matches absent from the fetch stay.
+
+    Of a stored and a fetched row of the same snapshot the fetched one stays. Whether a match is still to be
+    forecast depends on the run date, so the flag is set anew for stored rows too.
+    """
+    both = fresh.withColumn("_fresh", F.lit(True))
+    if current is not None:
+        both = current.withColumn("_fresh", F.lit(False)).unionByName(both, allowMissingColumns=True)
+    w = Window.partitionBy("tournament_id", "match_id").orderBy(
+        F.desc("fetched_at"), F.desc("request_id"), F.desc("_fresh"))
+    newest = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_fresh")
+    return newest.withColumn("to_forecast", F.col("match_date") >= F.to_date(F.lit(run_date)))
 
 
 def latest_snapshot_per_request(snapshots: DataFrame) -> DataFrame:

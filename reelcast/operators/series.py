@@ -20,7 +20,12 @@ N_CHANGEPOINTS = 10
 CHANGEPOINT_RANGE = 0.8
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 5
-FIRST_EVENT_TERM = 2 + N_CHANGEPOINTS + 2 * WEEKLY_ORDER + 2 * YEARLY_ORDER
+FIRST_WEEKLY_TERM = 2 + N_CHANGEPOINTS
+FIRST_YEARLY_TERM = FIRST_WEEKLY_TERM + 2 * WEEKLY_ORDER
+FIRST_EVENT_TERM = FIRST_YEARLY_TERM + 2 * YEARLY_ORDER
+
+#: A yearly season is fitted only to series that show it twice; in a shorter one it would pass for trend.
+MIN_YEARLY_DAYS = 730
 
 
 def _fixed_terms(t, day_number):
@@ -54,8 +59,9 @@ def design(points: DataFrame, scales: DataFrame, events: DataFrame | None) -> Da
     p = points.join(scales, "series")
     t = F.datediff("ds", "_t0") / F.col("_span")
     dn = F.datediff("ds", F.lit("1970-01-01").cast("date")).cast("double")
-    fixed = p.select("series", "ds", F.explode(_fixed_terms(t, dn)).alias("term")).select(
-        "series", "ds", F.col("term.j").alias("j"), F.col("term.x").alias("x"))
+    fixed = (p.select("series", "ds", "_span", F.explode(_fixed_terms(t, dn)).alias("term"))
+             .where((F.col("term.j") < FIRST_YEARLY_TERM) | (F.col("_span") >= MIN_YEARLY_DAYS))
+             .select("series", "ds", F.col("term.j").alias("j"), F.col("term.x").alias("x")))
     if events is None:
         return fixed
     ev = points.select("series", "ds").join(events, "ds").select("series", "ds", "j", F.lit(1.0).alias("x"))
@@ -87,7 +93,9 @@ def forecast_series(series: DataFrame, horizon: int = 365, calendar: DataFrame |
     """Fit every series (series, ds, y) and forecast ``horizon`` days past its last point.
 
     Returns (series, ds, y, yhat, yhat_lower, yhat_upper) for history and horizon; bounds are
-    yhat +- z x the series' in-sample residual deviation.
+    yhat +- z x the series' in-sample residual deviation. The series count people or slots, so none
+    of the three goes below 0. ``trend``, ``weekly``, ``yearly`` and ``events`` are the parts that
+    yhat is the sum of before that.
     """
     s = series.where(F.col("y").isNotNull()).select("series", F.col("ds").cast("date").alias("ds"),
                                                     F.col("y").cast("double").alias("y"))
@@ -107,23 +115,35 @@ def forecast_series(series: DataFrame, horizon: int = 365, calendar: DataFrame |
     beta = normal.groupBy("series").applyInPandas(_solver(penalties), "series string, j int, beta double")
     grid = scales.select("series", F.explode(F.sequence("_t0", F.date_add("_last", horizon))).alias("ds"))
     xg = design(grid, scales.select("series", "_t0", "_span"), events)
-    yhat = (xg.join(beta, ["series", "j"]).groupBy("series", "ds").agg(F.sum(F.col("x") * F.col("beta")).alias("_yn"))
-            .join(scales.select("series", "_ys"), "series").select("series", "ds", (F.col("_yn") * F.col("_ys")).alias("yhat")))
+    part = F.col("x") * F.col("beta") * F.col("_ys")
+    starts = {"trend": 0, "weekly": FIRST_WEEKLY_TERM, "yearly": FIRST_YEARLY_TERM, "events": FIRST_EVENT_TERM, "": 1 << 30}
+    bounds = list(starts.items())
+    parts = [F.coalesce(F.sum(F.when((F.col("j") >= a) & (F.col("j") < b), part)), F.lit(0.0)).alias(name)
+             for (name, a), (_, b) in zip(bounds, bounds[1:])]
+    yhat = (xg.join(beta, ["series", "j"]).join(scales.select("series", "_ys"), "series").groupBy("series", "ds")
+            .agg(F.greatest(F.sum(part), F.lit(0.0)).alias("yhat"), *parts))
     out = yhat.join(s, ["series", "ds"], "left")
     sigma = out.where(F.col("y").isNotNull()).groupBy("series").agg(
         F.coalesce(F.stddev_samp(F.col("y") - F.col("yhat")), F.lit(0.0)).alias("_sd"))
     return out.join(sigma, "series", "left").select(
-        "series", "ds", "y", "yhat", (F.col("yhat") - F.lit(interval_z) * F.col("_sd")).alias("yhat_lower"),
-        (F.col("yhat") + F.lit(interval_z) * F.col("_sd")).alias("yhat_upper"))
+        "series", "ds", "y", "yhat",
+        F.greatest(F.col("yhat") - F.lit(interval_z) * F.col("_sd"), F.lit(0.0)).alias("yhat_lower"),
+        (F.col("yhat") + F.lit(interval_z) * F.col("_sd")).alias("yhat_upper"), "trend", "weekly", "yearly", "events")
 
 
 def rolling_origin_folds(series: DataFrame, initial: int = 270, step: int = 90, horizon: int = 90) -> DataFrame:
-    """Fold table (series, fold, cutoff): the first cutoff after ``initial`` days, then every ``step`` days."""
-    span = series.groupBy("series").agg(F.min("ds").alias("_a"), F.max("ds").alias("_b"))
-    n_folds = F.floor((F.datediff("_b", "_a") - F.lit(initial) - F.lit(horizon)) / F.lit(step)).cast("int") + 1
-    return span.where(n_folds >= 1).select(
-        "series", F.explode(F.sequence(F.lit(0), n_folds - 1)).alias("fold"), "_a").select(
-        "series", "fold", F.date_add("_a", F.lit(initial) + F.col("fold") * step).alias("cutoff"))
+    """Fold table (series, fold, cutoff): the first cutoff after ``initial`` days, then every ``step`` days.
+
+    A series too short for that has one fold, split in the same proportion.
+    """
+    span = series.groupBy("series").agg(F.min("ds").alias("_a"), F.datediff(F.max("ds"), F.min("ds")).alias("_days"))
+    n_folds = F.floor((F.col("_days") - F.lit(initial) - F.lit(horizon)) / F.lit(step)).cast("int") + 1
+    first = F.when(n_folds >= 1, F.lit(initial)).otherwise(
+        F.floor(F.col("_days") * F.lit(initial / (initial + horizon)))).cast("int")
+    return span.select(
+        "series", F.explode(F.sequence(F.lit(0), F.greatest(n_folds, F.lit(1)) - 1)).alias("fold"), "_a",
+        first.alias("_first")).select(
+        "series", "fold", F.date_add("_a", F.col("_first") + F.col("fold") * step).alias("cutoff"))
 
 
 def backtest_series(series: DataFrame, initial: int = 270, step: int = 90, horizon: int = 90,

@@ -93,7 +93,7 @@ def enabled_custom_codes(spark: SparkSession, root: str, run_date: str | None =
 def custom_cohort_expansion(spark: SparkSession, root: str, run_date: str | None = None,
                             facts_path: str | None = None) -> DataFrame:
     """Each classified cohort once as is and once per enabled advertiser custom cohort code."""
-    classes = cohort_density_classes(spark, root, None, facts_path).select(
+    classes = cohort_density_classes(spark, root, run_date, facts_path).select(
         "language", "platform", "city", "state", "cohort", "density")
     codes = enabled_custom_codes(spark, root, run_date)
     # The code list comes from advertiser requests and is short; every class row repeats per code.

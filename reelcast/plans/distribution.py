@@ -9,7 +9,7 @@ from ..functions.segments import comma_tags, cohort_key, decode_cohort
 from ..operators import distribution as dist
 from ..operators.targeting_config import device_price_values
 from ..session import checkpoint_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_version
 from . import measurement
 from . import requests as reqjobs
 
@@ -24,14 +24,15 @@ def cohort_facts(spark: SparkSession, root: str, facts_path: str | None = None)
     if facts_path:
         return spark.read.parquet(facts_path)
     key = (id(spark), root)
-    if key not in _FACTS:
+    version = table_version(spark, root, "watch_events", "break_log", "ad_events", "targeting_config")
+    if key not in _FACTS or _FACTS[key][0] != version:
         checkpoint_dir(spark)
-        _FACTS[key] = measurement.cohort_inventory_backfill(spark, root).checkpoint(eager=True)
-    return _FACTS[key]
+        _FACTS[key] = version, measurement.cohort_inventory_backfill(spark, root).checkpoint(eager=True)
+    return _FACTS[key][1]
 
 
 # Checkpointed facts per session and data folder, so the share, density and report jobs of one
-# application measure the facts once.
+# application measure the facts once. Files added to the tables since then make them stale.
 _FACTS: dict = {}
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..session import materialize
-from ..sources.tables import MATCH_FEATURES, MATCH_LABELS, read_table
+from ..functions.text import flag_focal
+from ..sources.tables import MATCH_FEATURES, MATCH_LABELS, read_table, table_version
 from . import requests as reqjobs
 
 HOME_TEAM = "arvandia"
@@ -26,13 +27,14 @@ def upcoming_match_features(spark: SparkSession, root: str, run_date: str | None
     """Feature rows in the match-table layout for requested matches (by default those still to come).
 
     The rows are checkpointed once per session, data folder and run date, since the model, rule
-    and report jobs all score the same requested matches.
+    and report jobs all score the same requested matches. New files in the tables renew them.
     """
     day = run_date or reqjobs.latest_fetch_day(spark, root)
     key = (id(spark), root, day, home_team, only_upcoming)
-    if key not in _UPCOMING:
-        _UPCOMING[key] = _upcoming_match_features(spark, root, day, home_team, only_upcoming)
-    return _UPCOMING[key]
+    version = table_version(spark, root, "forecast_requests", "match_history", "match_catalogue")
+    if key not in _UPCOMING or _UPCOMING[key][0] != version:
+        _UPCOMING[key] = version, _upcoming_match_features(spark, root, day, home_team, only_upcoming)
+    return _UPCOMING[key][1]
 
 
 _UPCOMING: dict = {}
@@ -102,6 +104,25 @@ def unseen_feature_values(spark: SparkSession, root: str, run_date: str | None =
     return feat.unseen_values(upcoming_match_features(spark, root, run_date), read_table(spark, root, "match_history"))
 
 
+def finished_match_rows(features: DataFrame, labels: DataFrame, history: DataFrame, home_team: str = HOME_TEAM) -> DataFrame:
+    """Rows in the layout of the match table for measured matches that it lacks, of focal tournaments only.
+
+    A tournament is focal if the table knows its name, or if it is a tour with the home team. Measured watch time is
+    in seconds, the table's in minutes.
+    """
+    names = [r["n"] for r in history.select(F.explode("tournament_name").alias("n")).distinct().collect() if r["n"]]
+    focal = F.coalesce(flag_focal(F.get("tournament_name", 0), names, [home_team, " tour "]), F.lit(False))
+    rows = (features.where(focal).select("date", "tournament", "content_id", *MATCH_FEATURES)
+            .join(history.select("content_id"), "content_id", "left_anti").join(labels.drop("date"), "content_id"))
+    known = {c: F.col(c).cast("double") for c in labels.columns if c in MATCH_LABELS}
+    for c in ("watch_time_per_free_per_match", "watch_time_per_subscriber_per_match"):
+        known[c] = known[c] / 60
+    known["reach_rate"] = F.try_divide(F.col("total_reach").cast("double"),
+                                       F.col("total_frees_number") + F.col("total_subscribers_number"))
+    return rows.select("date", "tournament", "content_id", *MATCH_FEATURES,
+                       *[known.get(c, F.lit(None).cast("double")).alias(c) for c in MATCH_LABELS])
+
+
 def match_dataset_update(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """The match table with finished focal matches appended, plus feature rows for upcoming matches.
 
@@ -118,17 +139,9 @@ def match_dataset_update(spark: SparkSession, root: str, run_date: str | None =
     finished_req = req_all.where(~F.col("to_forecast")).join(ids, ["tournament_id", "match_id"]).select("content_id")
     feats = upcoming_match_features(spark, root, day, only_upcoming=False)
     cols = ["date", "tournament", "content_id", *MATCH_FEATURES]
-    appended = (feats.select(*cols).join(finished_req, "content_id", "left_semi")
-                .join(history.select("content_id"), "content_id", "left_anti")
-                .join(labels.drop("date"), "content_id", "left"))
-    for lbl in MATCH_LABELS:
-        if lbl not in appended.columns:
-            appended = appended.withColumn(lbl, F.lit(None).cast("double"))
-    appended = appended.withColumn("reach_rate", F.try_divide(
-        F.col("total_reach").cast("double"),
-        F.col("total_frees_number") + F.col("total_subscribers_number")))
+    new = finished_match_rows(feats.join(finished_req, "content_id", "left_semi"), labels, history).withColumn(
+        "role", F.lit("appended"))
     base = history.select(*cols, *MATCH_LABELS).withColumn("role", F.lit("history"))
-    new = appended.select(*cols, *[F.col(c).cast("double").alias(c) for c in MATCH_LABELS]).withColumn("role", F.lit("appended"))
     upcoming = upcoming_match_features(spark, root, day).select(*cols)
     for lbl in MATCH_LABELS:
         upcoming = upcoming.withColumn(lbl, F.lit(-1.0))

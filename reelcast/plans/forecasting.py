@@ -9,7 +9,6 @@ from ..operators import forecast as fc
 from ..operators import models
 from ..operators import series as ser
 from ..operators.audience import daily_active_users
-from ..operators.features import augment_training
 from ..sources.tables import read_table
 from . import requests as reqjobs
 from .features import upcoming_match_features
@@ -39,12 +38,10 @@ def rate_model_scoring(spark: SparkSession, root: str, run_date: str | None = No
 
 
 def tree_model_scoring(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Weighted boosted trees per rate label (weights from the augmentation table)."""
+    """Boosted trees per rate label, trained on the match table with its weighted, augmented copies."""
     history = read_table(spark, root, "match_history")
     score = upcoming_match_features(spark, root, run_date)
-    weights = augment_training(history, "frees_watching_match_rate").where(F.col("copy") == "base").select(
-        "content_id", "weight")
-    return models.fit_tree_models(history, score, weights=weights)
+    return models.fit_tree_models(history, score)
 
 
 def grouped_grid_search(spark: SparkSession, root: str) -> DataFrame:
@@ -119,19 +116,20 @@ def tier_split(spark: SparkSession, root: str, run_date: str | None = None) -> D
 def bias_correction(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """Watch-time-per-viewer predictions corrected by each tier's mean past residual.
 
-    Past residuals compare the match table's measured watch time with the model's in-sample fit.
+    Past residuals compare the match table's measured watch time with predictions of models that
+    had not seen the match's tournament; on rows a model was trained on they would average 0.
     """
     history = read_table(spark, root, "match_history")
     labels = list(RATE_PAIRS["wt"])
-    in_sample, _ = models.fit_rate_models(history, history, labels)
+    unseen = models.held_out_predictions(history, labels)
     new, _ = models.fit_rate_models(history, upcoming_match_features(spark, root, run_date), labels)
     tier = F.when(F.col("label") == labels[0], F.lit("free")).otherwise(F.lit("paid"))
     actual = history.select("content_id", F.explode(F.array(
         F.struct(F.lit("free").alias("tier"), F.col(labels[0]).alias("actual")),
         F.struct(F.lit("paid").alias("tier"), F.col(labels[1]).alias("actual")))).alias("a")).select(
         "content_id", "a.tier", F.when(F.col("a.actual") >= 0, F.col("a.actual")).alias("actual"))
-    past = in_sample.select("content_id", tier.alias("tier"), F.col("prediction").alias("predicted")).join(
-        actual, ["content_id", "tier"])
+    past = (new.limit(0) if unseen is None else unseen).select(
+        "content_id", tier.alias("tier"), F.col("prediction").alias("predicted")).join(actual, ["content_id", "tier"])
     return fc.correct_bias(past, new.select("content_id", tier.alias("tier"), F.col("prediction").alias("predicted")))
 
 
@@ -194,4 +192,4 @@ def rolling_origin_backtest(spark: SparkSession, root: str, initial: int = 270,
     dau = daily_active_users(read_table(spark, root, "daily_watch"))
     s = dau.select(F.lit("vv").alias("series"), "ds", F.col("vv").cast("double").alias("y")).unionByName(
         placement_series(spark, root))
-    return ser.backtest_series(s, initial, step, horizon)
+    return ser.backtest_series(s, initial, step, horizon, reqjobs.event_calendar(spark, root))

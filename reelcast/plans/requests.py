@@ -40,7 +40,7 @@ def request_snapshot_upsert(spark: SparkSession, root: str, run_date: str | None
         sinks.write_table(bad, invalid_report)
     if target:
         current = spark.read.parquet(target) if sinks.path_exists(spark, target) else None
-        merged = req.upsert_requests(current, fresh).select(*req.UPSERT_COLUMNS).checkpoint(eager=True)
+        merged = req.upsert_requests(current, fresh, day).select(*req.UPSERT_COLUMNS).checkpoint(eager=True)
         sinks.write_table(merged, target)
         return spark.read.parquet(target)
     return fresh

@@ -133,3 +133,8 @@ def read_jdbc(spark: SparkSession, url: str, query: str, partition_column: str |
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
                   .option("upperBound", upper).option("numPartitions", partitions))
     return reader.load()
+
+
+def table_version(spark: SparkSession, root: str, *names: str) -> int:
+    """A number that changes when files of the named tables are added, replaced or removed."""
+    return hash(tuple(frozenset(read_table(spark, root, name).inputFiles()) for name in names))

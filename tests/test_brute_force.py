@@ -54,6 +54,8 @@ def test_similar_match_forecast_brute_force(spark, frames):
     vocab = {f: {v for r in hist for v in (r[f] or []) if v is not None and v != "<unk>"} for f in MATCH_FEATURES}
 
     def counts(row, f):
+        if vocab[f] <= {"0", "1"}:
+            return {"1": 1} if "1" in (row[f] or []) else {}
         c = {}
         for v in row[f] or []:
             if v is None:

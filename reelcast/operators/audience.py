@@ -115,13 +115,28 @@ def _coverage(spans: DataFrame, first: str, last: str) -> DataFrame:
             .where(F.col("subscribers") > 0))
 
 
-def active_subscriptions(subs: DataFrame, first: str, last: str) -> DataFrame:
-    """Distinct accounts whose subscription covers each date from first to last, per plan and 'all'."""
+def _plan_spans(subs: DataFrame, last: str) -> DataFrame:
+    """The dates each account's subscriptions cover, once under their plan and once under 'all'."""
     plan = F.coalesce(norm("plan"), F.lit("unknown"))
     end = F.coalesce(F.to_date(F.col("sub_end_time")), F.to_date(F.lit(last)))
     spans = (subs.where(F.col("hid").isNotNull())
              .where(F.col("sub_end_time").isNull() | (F.col("sub_end_time") >= F.col("sub_start_time")))
              .select("hid", plan.alias("plan"), F.to_date(F.col("sub_start_time")).alias("s"), end.alias("e"))
              .where(F.col("s") <= F.col("e")))
-    both = spans.unionByName(spans.withColumn("plan", F.lit("all")))
-    return _coverage(both, first, last)
+    return spans.unionByName(spans.withColumn("plan", F.lit("all")))
+
+
+def active_subscriptions(subs: DataFrame, first: str, last: str) -> DataFrame:
+    """Distinct accounts whose subscription covers each date from first to last, per plan and 'all'."""
+    return _coverage(_plan_spans(subs, last), first, last)
+
+
+def active_subscribers(subs: DataFrame, watch: DataFrame, first: str, last: str) -> DataFrame:
+    """Subscribers per viewing date and plan, and how many of them watched something that day."""
+    seen = watch.select(F.col("dw_p_id").alias("hid"), F.to_date("cd").alias("ds")).distinct()
+    active = (seen.join(_plan_spans(subs, last), "hid").where(F.col("ds").between(F.col("s"), F.col("e")))
+              .groupBy("ds", "plan").agg(F.count_distinct("hid").alias("active")))
+    return (active_subscriptions(subs, first, last).join(seen.select("ds").distinct(), "ds", "left_semi")
+            .join(active, ["ds", "plan"], "left")
+            .select("ds", "plan", "subscribers", F.coalesce("active", F.lit(0)).alias("active"))
+            .withColumn("active_share", F.col("active") / F.col("subscribers")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import norm
 from ..functions.times import local_date_of_ts
 
 # Title words that mark a non-match catalogue entry.
@@ -74,3 +75,17 @@ def align_by_ordinal(log: DataFrame, matches: DataFrame) -> DataFrame:
            .withColumn("k", F.row_number().over(Window.partitionBy("day").orderBy("start_time", "content_id"))))
     return fixtures.join(cat.select("day", "k", "content_id"), ["day", "k"], "left").select(
         "day", F.col("k").cast("int"), "fixture", "content_id")
+
+
+def venue_features(matches: DataFrame, venues: DataFrame, home: str, launch_year: int = 2016) -> DataFrame:
+    """The country each match is played in, whether that is ``home``, and the platform's age in years that season."""
+    keys = ["content_id", "season_id", "season_name", "start_time"]
+    played = with_match_day(matches.select(*keys).distinct()).withColumnRenamed("day", "match_date")
+    stays = venues.select(F.col("sportsseasonid").alias("season_id"), F.to_date("first_date").alias("first"),
+                          F.to_date("last_date").alias("last"), norm("country").alias("country"))
+    there = F.col("match_date").between(F.col("first"), F.col("last"))
+    venue = F.max(F.when(there, F.struct("first", "country")))["country"]
+    year = F.regexp_extract("season_name", r"(?:^|\s)([0-9]{4})\s*$", 1).try_cast("int")
+    return (played.join(stays, "season_id", "left").groupBy(*keys, "match_date").agg(venue.alias("venue"))
+            .withColumn("home_venue", F.coalesce((F.col("venue") == home).cast("int"), F.lit(0)))
+            .withColumn("platform_age", year - launch_year))

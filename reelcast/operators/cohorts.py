@@ -30,43 +30,30 @@ def parse_cohort_tags(events: DataFrame, device_values: list[str]) -> DataFrame:
 
 
 def device_fallback_cohorts(ad_events: DataFrame, device_values: list[str]) -> DataFrame:
-    """Per device, the longest (then smallest) cohort key among its ad events' segment lists."""
+    """Per day and device, the longest (then smallest) cohort key among its ad events' segment lists."""
     keyed = (ad_events.where(F.col("dw_d_id").isNotNull())
-             .select("dw_d_id", cohort_key(comma_tags("user_segment"), device_values).alias("k"))
+             .select("cd", "dw_d_id", cohort_key(comma_tags("user_segment"), device_values).alias("k"))
              .where(F.col("k").isNotNull()))
-    return keyed.groupBy("dw_d_id").agg(
+    return keyed.groupBy("cd", "dw_d_id").agg(
         F.min_by("k", F.struct(-F.length("k"), F.col("k"))).alias("fallback_cohort"))
 
 
-def backfill_cohort(viewed: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Fill a null or empty cohort from the device's fallback key.
+def cohort_inventory(watch_events: DataFrame, break_log: DataFrame, ad_events: DataFrame,
+                     device_values: list[str]) -> DataFrame:
+    """Daily ad seconds and distinct devices per content, playout and cohort tuple, on the 25% account sample.
 
-    Only rows lacking a cohort go through the join, so rows that already have one are not
-    shuffled by device.
+    Views meet the breaks first and are summed per device and segment text. Tags are then parsed once for each such
+    row, and only there a missing cohort is filled from the device's ad events of that day.
     """
-    has = F.col("cohort").isNotNull() & (F.col("cohort") != "")
-    filled = (viewed.where(~has).join(fallback, "dw_d_id", "left")
-              .withColumn("cohort", F.coalesce(F.col("fallback_cohort"), F.col("cohort")))
-              .drop("fallback_cohort"))
-    return viewed.where(has).unionByName(filled)
-
-
-def cohort_inventory(views: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Ad seconds and distinct devices per content, playout and cohort tuple."""
-    pairs = overlap_join(views, breaks)
-    return pairs.groupBy(*COHORT_DIMS).agg(
-        F.sum("ad_time").alias("ad_time"), F.countDistinct("dw_d_id").alias("reach"))
-
-
-def cohort_inventory_for_day(watch_events: DataFrame, break_log: DataFrame, ad_events: DataFrame,
-                             device_values: list[str], day: str) -> DataFrame:
-    """The daily mid-roll cohort facts for one event date on the 25% account sample."""
-    events = watch_events.where((F.col("cd") == day) & account_sample("dw_p_id"))
-    viewed = with_cohort(watch_views(events), device_values)
-    fallback = device_fallback_cohorts(ad_events.where(F.col("cd") == day), device_values)
     # The typed breaks feed both the bin spans and the join; materialising them parses the log once.
-    breaks = materialize(normalize_breaks(break_log))
-    return cohort_inventory(backfill_cohort(viewed, fallback), breaks)
+    pairs = overlap_join(watch_views(watch_events.where(account_sample("dw_p_id"))), materialize(normalize_breaks(break_log)))
+    dims = ["cd", *COHORT_DIMS[:-1]]
+    per_device = pairs.groupBy(*dims, "dw_d_id", "user_segments").agg(F.sum("ad_time").alias("ad_time"))
+    keyed = with_cohort(per_device, device_values).join(
+        device_fallback_cohorts(ad_events, device_values), ["cd", "dw_d_id"], "left")
+    own = F.when(F.col("cohort") != "", F.col("cohort"))
+    return (keyed.withColumn("cohort", F.coalesce(own, "fallback_cohort", "cohort")).groupBy(*dims, "cohort")
+            .agg(F.sum("ad_time").alias("ad_time"), F.countDistinct("dw_d_id").alias("reach")))
 
 
 def cohort_watch_time(events: DataFrame, match_catalogue: DataFrame, device_values: list[str]) -> DataFrame:

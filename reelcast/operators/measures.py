@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_prefix_int
 from ..functions.segments import decode_cohort, segment_tags
-from ..functions.text import canon_language, is_free_account_type, is_paid
+from ..functions.text import canon_language, is_free_account_type, is_paid, norm
 from ..functions.times import local_date_of_ts
 from ..functions.windows import attach_totals, global_rank_and_running_sum
 from .audience import capped_watch_time
@@ -217,6 +217,40 @@ def tag_volatility(events: DataFrame, device_values: list[str]) -> DataFrame:
     return hist.unionByName(shares)
 
 
+def tag_changes(events: DataFrame, device_values: list[str]) -> DataFrame:
+    """Device days on which each audience tag was gained or lost since the device's previous day with a cohort key."""
+    keyed = with_cohort(clean_watch_events(events).where("valid"), device_values).where("cohort is not null")
+    daily = keyed.groupBy("dw_d_id", "cd").agg(F.max_by("cohort", F.struct("end_s", "cohort")).alias("cohort"))
+    tags = F.filter(F.split("cohort", r"\|"), lambda t: t != "")
+    before = F.lag("tags").over(Window.partitionBy("dw_d_id").orderBy("cd"))
+    steps = daily.select("dw_d_id", "cd", tags.alias("tags")).withColumn("before", before).where("before is not null")
+
+    def marked(a, b, sign):
+        return F.transform(F.array_except(a, b), lambda t: F.struct(t.alias("tag"), F.lit(sign).alias("sign")))
+
+    return (steps.select("dw_d_id", F.inline(F.concat(marked("tags", "before", 1), marked("before", "tags", -1))))
+            .groupBy("tag").agg(F.count_if(F.col("sign") > 0).alias("added"), F.count_if(F.col("sign") < 0).alias("removed"),
+                                F.count_distinct("dw_d_id").alias("devices")))
+
+
+def concurrency_ad_time(concurrency: DataFrame, breaks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Ad viewing seconds per live content and serving tag, from samples that lie in at least one break.
+
+    Breaks are cut into minutes, so a sample meets only breaks of its own minute.
+    """
+    lasting = breaks.where("break_end >= break_start").select(
+        "content_id", "language", "break_start", "break_end",
+        F.explode(F.sequence(F.floor(F.col("break_start") / 60), F.floor(F.col("break_end") / 60))).alias("minute"))
+    samples = (concurrency.join(matches.select("content_id").distinct(), "content_id", "left_semi")
+               .withColumn("users", F.trim("no_user").try_cast("double")).where("users is not null")
+               .withColumn("language", norm("content_language")).withColumn("second", F.unix_micros("time") / 1e6)
+               .withColumn("minute", F.floor(F.col("second") / 60)))
+    inside = F.col("second").between(F.col("break_start"), F.col("break_end"))
+    same = [samples[c] == lasting[c] for c in ("content_id", "language", "minute")]
+    return (samples.join(lasting, [*same, inside], "left_semi").groupBy("content_id", "ssai_tag")
+            .agg((60 * F.sum("users")).alias("ad_time"), F.count_distinct("time").alias("minutes")))
+
+
 def point_in_interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], time_col: str = "time",
                            start: str = "break_start", end: str = "break_end", step_s: int = 60) -> DataFrame:
     """Concurrency samples (one per ``step_s``) inside each interval, both ends inclusive.

@@ -146,3 +146,9 @@ def match_dataset_update(spark: SparkSession, root: str, run_date: str | None =
     for lbl in MATCH_LABELS:
         upcoming = upcoming.withColumn(lbl, F.lit(-1.0))
     return base.unionByName(new).unionByName(upcoming.withColumn("role", F.lit("upcoming")))
+
+
+def match_venue_features(spark: SparkSession, root: str, home: str = HOME_TEAM) -> DataFrame:
+    """Home-venue flag and platform age of each live match, as extra features for the match models."""
+    from ..operators.catalogue import live_matches, venue_features
+    return venue_features(live_matches(read_table(spark, root, "match_catalogue")), read_table(spark, root, "season_venues"), home)

@@ -28,13 +28,20 @@ def cohort_inventory_daily(spark: SparkSession, root: str, run_date: str | None
     partition is already complete, so reruns and restarts change nothing.
     """
     day = run_date or busiest_day(spark, root)
-    facts = cohorts.cohort_inventory_for_day(
-        read_table(spark, root, "watch_events"), read_table(spark, root, "break_log"),
-        read_table(spark, root, "ad_events"), _device_values(spark, root), day)
     if output:
-        sinks.write_day_once(spark, lambda: facts, output, day)
+        # A finished day is recognised before any of its inputs is read.
+        sinks.write_day_once(spark, lambda: _cohort_facts(spark, root, day, day).drop("cd"), output, day)
         return spark.read.parquet(sinks.partition_path(output, "cd", day))
-    return facts
+    return _cohort_facts(spark, root, day, day).drop("cd")
+
+
+def _cohort_facts(spark, root, first=None, last=None):
+    def within(table):
+        rows = read_table(spark, root, table)
+        rows = rows.where(F.col("cd") >= first) if first else rows
+        return rows.where(F.col("cd") <= last) if last else rows
+    return cohorts.cohort_inventory(within("watch_events"), read_table(spark, root, "break_log"), within("ad_events"),
+                                    _device_values(spark, root))
 
 
 def cohort_inventory_backfill(spark: SparkSession, root: str, first: str | None = None, last: str | None = None,
@@ -44,36 +51,19 @@ def cohort_inventory_backfill(spark: SparkSession, root: str, first: str | None
     Completed days are skipped, so a stopped run resumes where it left off and a rerun is a
     no-op. Without ``output`` the facts of all days are returned as one lazy union (cd included).
     """
-    we = read_table(spark, root, "watch_events")
-    days_df = we.select("cd").distinct()
+    if not output:
+        return _cohort_facts(spark, root, first, last)  # the day is just another grouping key
+    days_df = read_table(spark, root, "watch_events").select("cd").distinct()
     if first:
         days_df = days_df.where(F.col("cd") >= first)
     if last:
         days_df = days_df.where(F.col("cd") <= last)
     days = sorted(r["cd"] for r in days_df.collect())
-    if output:
-        for day in days:
-            cohort_inventory_daily(spark, root, day, output)
-        if not days:
-            return spark.createDataFrame([], "cd string")
-        return sinks.read_partitions(spark, output).where(F.col("cd").isin(days))
-    # Without a target the whole range is one job: the day is just another grouping key.
-    bl = read_table(spark, root, "break_log")
-    ae = read_table(spark, root, "ad_events")
-    dv = _device_values(spark, root)
-    from ..functions.hashing import account_sample
-    events = we.where(F.col("cd").isin(days) & account_sample("dw_p_id")) if first or last else we.where(account_sample("dw_p_id"))
-    viewed = cohorts.with_cohort(watch.views(events), dv)
-    fb = (ae.where(F.col("dw_d_id").isNotNull())
-          .select("cd", "dw_d_id", cohorts.cohort_key(cohorts.comma_tags("user_segment"), dv).alias("k"))
-          .where(F.col("k").isNotNull())
-          .groupBy("cd", "dw_d_id").agg(F.min_by("k", F.struct(-F.length("k"), F.col("k"))).alias("fallback_cohort")))
-    has = F.col("cohort").isNotNull() & (F.col("cohort") != "")
-    filled = (viewed.where(~has).join(fb, ["cd", "dw_d_id"], "left")
-              .withColumn("cohort", F.coalesce("fallback_cohort", "cohort")).drop("fallback_cohort"))
-    pairs = cohorts.overlap_join(viewed.where(has).unionByName(filled), materialize(brk.normalize_breaks(bl)))
-    return pairs.groupBy("cd", *cohorts.COHORT_DIMS).agg(
-        F.sum("ad_time").alias("ad_time"), F.countDistinct("dw_d_id").alias("reach"))
+    for day in days:
+        cohort_inventory_daily(spark, root, day, output)
+    if not days:
+        return spark.createDataFrame([], "cd string")
+    return sinks.read_partitions(spark, output).where(F.col("cd").isin(days))
 
 
 def watch_event_cleaning(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -220,3 +210,17 @@ def approx_watch_time_quantiles(spark: SparkSession, root: str, accuracy: int =
 def serving_tag_volatility(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.measures import tag_volatility
     return tag_volatility(read_table(spark, root, "watch_events"), _device_values(spark, root))
+
+
+def cohort_tag_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which audience tags devices gain and lose between viewing days."""
+    from ..operators.measures import tag_changes
+    return tag_changes(read_table(spark, root, "watch_events"), _device_values(spark, root))
+
+
+def concurrency_cohort_ad_time(spark: SparkSession, root: str) -> DataFrame:
+    """Ad viewing time per live match and serving tag, from the users counted in each minute of a break."""
+    from ..operators.catalogue import live_matches
+    from ..operators.measures import concurrency_ad_time
+    return concurrency_ad_time(read_table(spark, root, "concurrency"), brk.normalize_breaks(read_table(spark, root, "break_log")),
+                               live_matches(read_table(spark, root, "match_catalogue")))

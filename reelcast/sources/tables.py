@@ -70,6 +70,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("tag_type", S), ("enabled", B), ("tag_order", I), ("default_value", S), ("prefix", S),
         ("acceptable_values", T.ArrayType(S)), ("meta_type", S),
         ("value_map", T.ArrayType(T.StructType([T.StructField("value", S), T.StructField("bucket", S)])))),
+    "ad_sets": _schema(
+        ("ad_set_id", S), ("campaign_id", S), ("name", S), ("impression_target", L), ("creative_ms", L),
+        ("start_date", S), ("end_date", S), ("priority", I), ("enabled", B), ("deleted", B),
+        ("rules", T.ArrayType(_schema(("rule_type", S), ("attribute", S), ("value", S), ("serving_tag", S))))),
+    "season_venues": _schema(("sportsseasonid", S), ("first_date", S), ("last_date", S), ("country", S)),
 }
 
 

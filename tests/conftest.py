@@ -7,7 +7,8 @@ import pytest
 from reelcast.session import build_session
 
 TABLES = ["watch_events", "daily_watch", "ad_events", "segment_membership", "subscriptions", "match_catalogue",
-          "ondemand_catalogue", "break_log", "concurrency", "forecast_requests", "match_history", "targeting_config"]
+          "ondemand_catalogue", "break_log", "concurrency", "forecast_requests", "match_history", "targeting_config",
+          "ad_sets", "season_venues"]
 
 
 def _data_root():

@@ -18,9 +18,17 @@ def _first_item_lower(c: str):
     return F.lower(F.get(F.split(F.col(c), ",", -1), 0))
 
 
-def preroll_cohorts(events: DataFrame) -> DataFrame:
-    """Live pre-roll opportunities and distinct devices over eighteen normalised dimensions."""
-    rows = events.where((F.lower("ad_placement") == "preroll") & (F.lower("content_type") == "sport_live"))
+PREROLL_DIMS = ["gender", "age_bucket", "city", "state", "location_cluster", "pincode", "interest", "device_brand",
+                "device_model", "language", "primary_sim", "data_sim", "platform", "os", "app_version",
+                "subscription_type", "content_type", "content_genre"]
+
+
+def live_prerolls(events: DataFrame) -> DataFrame:
+    return events.where((F.lower("ad_placement") == "preroll") & (F.lower("content_type") == "sport_live"))
+
+
+def preroll_cohorts(events: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Live pre-roll opportunities and distinct devices over eighteen normalised dimensions, and per column of ``by``."""
     lang = norm("content_language")
     dims = [
         _first_item_lower("demo_gender").alias("gender"),
@@ -36,10 +44,7 @@ def preroll_cohorts(events: DataFrame) -> DataFrame:
         F.lower("user_account_type").alias("subscription_type"), F.lower("content_type").alias("content_type"),
         F.lit("cricket").alias("content_genre"),
     ]
-    names = ["gender", "age_bucket", "city", "state", "location_cluster", "pincode", "interest", "device_brand",
-             "device_model", "language", "primary_sim", "data_sim", "platform", "os", "app_version",
-             "subscription_type", "content_type", "content_genre"]
-    return rows.select(*dims, "dw_d_id").groupBy(*names).agg(
+    return live_prerolls(events).select(*by, *dims, "dw_d_id").groupBy(*by, *PREROLL_DIMS).agg(
         F.count("dw_d_id").alias("inventory"), F.countDistinct("dw_d_id").alias("reach"))
 
 

@@ -13,16 +13,16 @@ def _missing(c):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
-def impute_proportionally(df: DataFrame, dims: list[str], measures: list[str]) -> DataFrame:
+def impute_proportionally(df: DataFrame, dims: list[str], measures: list[str], keys: list[str] = ()) -> DataFrame:
     """Spread rows with a missing dimension value over the known values by their global shares.
 
     Shares per value and measure are computed once on the input, over rows where the value is
     known. Then, one dimension after another, each row missing that dimension becomes one row per
     known value with each measure times its own share, and rows are re-summed by all dimensions so
     the fan-out never compounds. A dimension without known values keeps its rows, with null.
-    Measure totals are unchanged.
+    Measure totals are unchanged. Columns in ``keys`` are kept as they are.
     """
-    base = df.select(*[F.when(~_missing(d), F.col(d)).alias(d) for d in dims],
+    base = df.select(*keys, *[F.when(~_missing(d), F.col(d)).alias(d) for d in dims],
                      *[F.col(m).cast("double").alias(m) for m in measures])
     shares = {}
     for d in dims:
@@ -33,14 +33,15 @@ def impute_proportionally(df: DataFrame, dims: list[str], measures: list[str]) -
             *[F.try_divide(F.col(f"_s_{m}"), F.col(f"_t_{m}")).alias(f"_sh_{m}") for m in measures])
     cur = base
     for d in dims:
+        # The shares have one row for each value of a demographic or viewing dimension, however many facts there are.
         # Rows missing the dimension meet every known value of it (the fan-out is the point);
         # rows that have it, or whose dimension has no known value at all, pass through once.
         # Each step reads the previous one once, so the plan grows linearly with the dimensions.
         probe = cur.withColumn("_k", F.when(F.col(d).isNull(), F.lit(1)))
-        spread = probe.join(shares[d].withColumn("_k", F.lit(1)), "_k", "left")
-        cur = (spread.select(*[F.coalesce(F.col(d), F.col("_v")).alias(d) if x == d else F.col(x) for x in dims],
+        spread = probe.join(F.broadcast(shares[d].withColumn("_k", F.lit(1))), "_k", "left")
+        cur = (spread.select(*keys, *[F.coalesce(F.col(d), F.col("_v")).alias(d) if x == d else F.col(x) for x in dims],
                              *[(F.col(m) * F.coalesce(F.col(f"_sh_{m}"), F.lit(1.0))).alias(m) for m in measures])
-               .groupBy(*dims).agg(*[F.sum(m).alias(m) for m in measures]))
+               .groupBy(*keys, *dims).agg(*[F.sum(m).alias(m) for m in measures]))
     return cur
 
 
@@ -76,29 +77,31 @@ def ewma_shares(facts: DataFrame, day: str, key: str | list[str], measure: str,
     return sh.join(weights, day).groupBy(*keys).agg(F.sum(F.col("share") * F.col("_w")).alias("share"))
 
 
-def recency_weighted_shares(daily: DataFrame, day: str = "day", key: str = "cohort", alpha: float = 0.2) -> DataFrame:
+def recency_weighted_shares(daily: DataFrame, day: str = "day", key: str | list[str] = "cohort", alpha: float = 0.2,
+                            measures: tuple[str, ...] = ("share",)) -> DataFrame:
     """Sum of share x a(1-a)^(r-1), r the recency rank among the days the key is present."""
-    w = Window.partitionBy(key).orderBy(F.desc(day))
-    ranked = daily.withColumn("_r", F.row_number().over(w))
-    return ranked.groupBy(key).agg(
-        F.sum(F.col("share") * F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("_r") - 1)).alias("share"))
+    keys = [key] if isinstance(key, str) else list(key)
+    ranked = daily.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(day))))
+    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("_r") - 1)
+    return ranked.groupBy(*keys).agg(*[F.sum(F.col(m) * weight).alias(m) for m in measures])
+
 
+def seed_unseen_languages(shares: DataFrame, required: list[str], dim: str = "language",
+                          measures: tuple[str, ...] = ("share",)) -> DataFrame:
+    """Clone the smallest language's rows for each required language without history; renormalise.
 
-def seed_unseen_languages(shares: DataFrame, required: list[str], dim: str = "language") -> DataFrame:
-    """Clone the smallest language's rows for each required language without history; renormalise."""
-    totals = shares.groupBy(dim).agg(F.sum("share").alias("_w"))
-    smallest = totals.agg(F.min_by(F.struct(dim, "_w"), F.struct(F.col("_w"), F.col(dim))).alias("_s")).select(
-        F.col(f"_s.{dim}").alias("_src"), F.col("_s._w").alias("_w"))
+    The smallest language is the one with the least of the first measure. It stands in for all measures.
+    """
+    totals = shares.groupBy(dim).agg(*[F.sum(m).alias(f"_w_{m}") for m in measures])
+    smallest = totals.orderBy(f"_w_{measures[0]}", dim).limit(1)
     req = shares.sparkSession.createDataFrame([(r,) for r in sorted(set(required))], f"{dim} string")
     missing = req.join(totals, dim, "left_anti")
-    k = missing.agg(F.count(F.lit(1)).alias("_k"))
-    src_rows = shares.join(smallest.select(F.col("_src").alias(dim)), dim, "left_semi")
-    clones = missing.withColumnRenamed(dim, "_new").withColumn("_j", F.lit(1)).join(
-        src_rows.withColumn("_j", F.lit(1)), "_j").drop("_j", dim).withColumnRenamed("_new", dim)
-    allrows = shares.unionByName(clones.select(*shares.columns))
-    scale = attach_totals(k, smallest.select("_w"))
-    return attach_totals(allrows, scale).withColumn(
-        "share", F.col("share") / (1 + F.col("_k") * F.coalesce(F.col("_w"), F.lit(0.0)))).drop("_k", "_w")
+    source = shares.join(F.broadcast(smallest.select(dim)), dim, "left_semi").drop(dim)
+    # The missing languages are part of a list that was passed in.
+    clones = source.withColumn("_one", F.lit(1)).join(F.broadcast(missing.withColumn("_one", F.lit(1))), "_one")
+    scale = attach_totals(missing.agg(F.count("*").alias("_k")), smallest.drop(dim))
+    scaled = {m: F.col(m) / (1 + F.col("_k") * F.coalesce(f"_w_{m}", F.lit(0.0))) for m in measures}
+    return attach_totals(shares.unionByName(clones.select(*shares.columns)), scale).withColumns(scaled).select(*shares.columns)
 
 
 def restrict_and_rescale(rows: DataFrame, allowed: DataFrame, measures: list[str],
@@ -109,61 +112,54 @@ def restrict_and_rescale(rows: DataFrame, allowed: DataFrame, measures: list[str
     """
     r = rows.join(allowed, key, "left")
 
-    def ok(col, lst):
-        return F.coalesce(F.size(lst), F.lit(0)).__le__(0) | F.array_contains(lst, F.col(col))
+    def ok(col, wanted):
+        return (F.coalesce(F.size(wanted), F.lit(0)) <= 0) | F.array_contains(wanted, F.col(col))
+
+    # Rescaling after each of the two steps comes to one factor per content: everything over what both steps keep.
+    kept = ok("language", "languages") & ok("platform", "platforms")
+    totals = r.groupBy(key).agg(*[F.sum(m).alias(f"_all_{m}") for m in measures],
+                                *[F.sum(F.when(kept, F.col(m))).alias(f"_kept_{m}") for m in measures])
+    scaled = {m: F.col(m) * F.try_divide(F.col(f"_all_{m}"), F.col(f"_kept_{m}")) for m in measures}
+    return r.where(kept).join(totals, key).withColumns(scaled).select(*rows.columns)
+
 
-    def rescale(df, cond):
-        w = Window.partitionBy(key)
-        out = df
-        for m in measures:
-            out = out.withColumn(f"_b_{m}", F.sum(m).over(w)).withColumn(
-                f"_k_{m}", F.sum(F.when(cond, F.col(m))).over(w))
-        out = out.where(cond)
-        for m in measures:
-            out = out.withColumn(m, F.col(m) * F.try_divide(F.col(f"_b_{m}"), F.col(f"_k_{m}"))).drop(f"_b_{m}", f"_k_{m}")
-        return out
+def restricted_shares(contents: DataFrame, shares: DataFrame, keys: list[str]) -> DataFrame:
+    """Each content with the cohort shares of its allowed ``languages`` and ``platforms``, scaled to their former total.
 
-    step1 = rescale(r, ok("language", F.col("languages")))
-    step2 = rescale(step1, ok("platform", F.col("platforms")))
-    return step2.drop("languages", "platforms")
+    An empty or missing list allows everything. The scaling reduces to one factor per content and measure, taken from
+    the small language x platform marginals, and contents meet cohorts by language, so none meets a row it cannot keep.
+    """
+    marginals = shares.groupBy("language", "platform").agg(F.sum("inventory_share").alias("_i"), F.sum("reach_share").alias("_r"))
+    everything = F.coalesce(F.size("languages"), F.lit(0)) <= 0
+    spoken = marginals.agg(F.collect_set("language").alias("_spoken"))  # one row: the languages of a platform
+    wanted = attach_totals(contents, spoken).withColumn(
+        "language", F.explode(F.array_distinct(F.when(everything, F.col("_spoken")).otherwise(F.col("languages"))))).drop("_spoken")
+    fits = (F.coalesce(F.size("platforms"), F.lit(0)) <= 0) | F.array_contains("platforms", F.col("platform"))
+    kept = wanted.join(marginals, "language").where(fits).groupBy(*keys).agg(F.sum("_i").alias("_ki"), F.sum("_r").alias("_kr"))
+    factors = attach_totals(kept, marginals.agg(F.sum("_i").alias("_ti"), F.sum("_r").alias("_tr"))).select(
+        *keys, F.try_divide("_ti", "_ki").alias("_fi"), F.try_divide("_tr", "_kr").alias("_fr"))
+    return (wanted.join(shares, "language").where(fits).join(factors, keys)
+            .withColumn("inventory_share", F.col("inventory_share") * F.col("_fi"))
+            .withColumn("reach_share", F.col("reach_share") * F.col("_fr")).drop("_fi", "_fr", "languages", "platforms"))
 
 
 def allocate_forecast(totals: DataFrame, shares: DataFrame, allowed: DataFrame,
                       dims=("language", "platform", "country", "city", "state", "cohort")) -> DataFrame:
     """Split each content's forecast inventory and reach over cohort shares.
 
-    The language and platform restriction with rescaling reduces to one factor per content and
-    measure: the share total over all rows divided by the share total over the allowed rows. The
-    factors come from the small language x platform marginal table, and the content-to-row fan-out
-    is an equi join on language, so no content meets a row it cannot keep.
+    Allocations of less than one slot or viewer are left out, and so are cities of one letter.
     """
-    dims = list(dims)
     sh = shares.where(F.col("inventory_share").isNotNull() & F.col("reach_share").isNotNull())
     best = totals.groupBy("content_id").agg(F.max_by(F.struct("inventory", "reach"), "inventory").alias("t"))
-    best = best.select("content_id", F.col("t.inventory").alias("total_inventory"), F.col("t.reach").alias("total_reach"))
-    marg = sh.groupBy("language", "platform").agg(F.sum("inventory_share").alias("_mi"), F.sum("reach_share").alias("_mr"))
-    all_tot = marg.agg(F.sum("_mi").alias("_ti"), F.sum("_mr").alias("_tr"))
-    langs = marg.select("language").distinct()
-    req = best.join(allowed, "content_id", "left")
-    everything = F.coalesce(F.size("languages"), F.lit(0)) <= 0
-    per_lang = (req.where(~everything).select("content_id", F.explode("languages").alias("language"))
-                .unionByName(req.where(everything).select("content_id").withColumn("_j", F.lit(1))
-                             .join(langs.withColumn("_j", F.lit(1)), "_j").drop("_j"))).distinct()
-    plat_ok = F.coalesce(F.size("platforms"), F.lit(0)).__le__(0) | F.array_contains(F.col("platforms"), F.col("platform"))
-    kept = (per_lang.join(req.select("content_id", "platforms"), "content_id")
-            .join(marg, "language").where(plat_ok)
-            .groupBy("content_id").agg(F.sum("_mi").alias("_ki"), F.sum("_mr").alias("_kr")))
-    factors = attach_totals(kept, all_tot).select(
-        "content_id", F.try_divide(F.col("_ti"), F.col("_ki")).alias("_fi"),
-        F.try_divide(F.col("_tr"), F.col("_kr")).alias("_fr"))
-    rows = (per_lang.join(req.select("content_id", "platforms", "total_inventory", "total_reach"), "content_id")
-            .join(sh, "language").where(plat_ok).join(factors, "content_id"))
-    out = rows.select(
-        "content_id", *dims,
-        trunc6(F.col("total_inventory") * F.col("inventory_share") * F.col("_fi")).alias("inventory"),
-        trunc6(F.col("total_reach") * F.col("reach_share") * F.col("_fr")).alias("reach"))
-    return out.where((F.col("inventory") >= 1) & (F.col("reach") >= 1)
-                     & (F.coalesce(F.length("city"), F.lit(0)) != 1))
+    out = restricted_shares(best.join(allowed, "content_id", "left"), sh, ["content_id"]).select(
+        "content_id", *dims, trunc6(F.col("t.inventory") * F.col("inventory_share")).alias("inventory"),
+        trunc6(F.col("t.reach") * F.col("reach_share")).alias("reach"))
+    return worth_serving(out)
+
+
+def worth_serving(allocated: DataFrame) -> DataFrame:
+    """Allocations of at least one slot and one viewer, without cities of one letter."""
+    return allocated.where((F.col("inventory") >= 1) & (F.col("reach") >= 1) & (F.coalesce(F.length("city"), F.lit(0)) != 1))
 
 
 MESSAGE_FIELDS = ["content_id", "language", "platform", "country", "city", "state", "cohort", "inventory", "reach"]

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import comma_tags, cohort_key, decode_cohort
+from ..operators import adevents as ad
 from ..operators import distribution as dist
+from ..functions.windows import attach_totals
+from ..operators.measures import trunc6
 from ..operators.targeting_config import device_price_values
 from ..session import checkpoint_dir
-from ..sources.tables import read_table, table_version
+from ..sources import sinks
+from ..sources.tables import latest_partitions, read_table, table_version
 from . import measurement
 from . import requests as reqjobs
 
@@ -95,7 +99,7 @@ def request_allowed_lists(spark: SparkSession, root: str, run_date: str | None =
     day = run_date or reqjobs.latest_fetch_day(spark, root)
     resolved = reqjobs.request_content_resolution(spark, root, day)
     up = reqjobs.request_snapshot_upsert(spark, root, day).join(
-        reqjobs._upserted(spark, root, day).select("tournament_id", "match_id", "platforms"), ["tournament_id", "match_id"])
+        reqjobs.requested_matches(spark, root, day).select("tournament_id", "match_id", "platforms"), ["tournament_id", "match_id"])
     return (up.join(resolved, ["tournament_id", "match_id"])
             .select("content_id", F.transform("languages", lambda x: F.lower(F.trim(x))).alias("languages"),
                     F.transform("platforms", lambda x: F.lower(F.trim(x))).alias("platforms"))
@@ -113,10 +117,12 @@ SHARE_DIMS = ["language", "platform", "country", "city", "state", "cohort"]
 
 
 def custom_cohort_shares(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Share of watch time and reach per custom-cohort combination (null combination included)."""
-    reach = reqjobs.custom_cohort_reach_daily(spark, root, run_date)
+    """Share of watch time and reach per custom-cohort combination (null combination included).
+
+    Viewing of other genres is left out; viewing of an unknown genre counts.
+    """
+    reach = reqjobs.custom_cohort_reach_daily(spark, root, run_date).where("is_cricket is not false")
     tot = reach.agg(F.sum("watch_time").alias("_w"), F.sum("reach").alias("_r"))
-    from ..functions.windows import attach_totals
     return attach_totals(reach.groupBy(F.col("segments").alias("custom")).agg(
         F.sum("watch_time").alias("w"), F.sum("reach").alias("r")), tot).select(
         "custom", F.try_divide(F.col("w"), F.col("_w")).alias("custom_inventory_share"),
@@ -147,13 +153,9 @@ def cohort_share_forecast(spark: SparkSession, root: str, run_date: str | None =
     """
     reg = regular_shares(spark, root, facts_path)
     required = required_languages(spark, root, run_date)
-    inv = dist.seed_unseen_languages(reg.select(*SHARE_DIMS, F.col("inventory_share").alias("share")), required)
-    rch = dist.seed_unseen_languages(reg.select(*SHARE_DIMS, F.col("reach_share").alias("share")), required)
-    rch = rch.select(*[F.col(c).alias(f"_r_{c}") for c in SHARE_DIMS], F.col("share").alias("reach_share"))
-    on = [inv[c].eqNullSafe(rch[f"_r_{c}"]) for c in SHARE_DIMS]
-    seeded = inv.join(rch, on).select(*[inv[c] for c in SHARE_DIMS], inv["share"].alias("inventory_share"), "reach_share")
+    seeded = dist.seed_unseen_languages(reg, required, measures=("inventory_share", "reach_share"))
     custom = custom_cohort_shares(spark, root, run_date)
-    crossed = seeded.withColumn("_j", F.lit(1)).join(F.broadcast(custom.withColumn("_j", F.lit(1))), "_j").drop("_j")
+    crossed = seeded.withColumn("_one", F.lit(1)).join(custom.withColumn("_one", F.lit(1)), "_one").drop("_one")
     return crossed.select(*SHARE_DIMS, "custom",
                           (F.col("inventory_share") * F.col("custom_inventory_share")).alias("inventory_share"),
                           (F.col("reach_share") * F.col("custom_reach_share")).alias("reach_share"))
@@ -171,7 +173,6 @@ def cohort_forecast_allocation(spark: SparkSession, root: str, run_date: str | N
     shares = regular_shares(spark, root, facts_path)
     out = dist.allocate_forecast(totals, shares, request_allowed_lists(spark, root, run_date))
     if output:
-        from ..sources import sinks
         sinks.write_table(out, output, partition_by=["content_id"])
     return out
 
@@ -188,3 +189,39 @@ def cohort_forecast_messages(spark: SparkSession, root: str, run_date: str | Non
     if topic and bootstrap:
         msgs.write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
     return msgs
+
+
+def preroll_forecast_allocation(spark: SparkSession, root: str, run_date: str | None = None, days: int = 15,
+                                output: str | None = None) -> DataFrame:
+    """Each upcoming match's forecast pre-roll inventory and reach, split over the audience of recent pre-rolls.
+
+    Shares come from the latest ``days`` dates before the run date that have live pre-rolls. With ``output`` the
+    forecast is written partitioned by tournament.
+    """
+    from .forecasting import match_inventory_forecast
+    day = run_date or reqjobs.latest_fetch_day(spark, root)
+    measures = ("inventory", "reach")
+    recent = latest_partitions(ad.live_prerolls(read_table(spark, root, "ad_events")), day, days)
+    facts = ad.preroll_cohorts(recent, ["cd"]).fillna("", ad.PREROLL_DIMS)
+    others = [d for d in ad.PREROLL_DIMS if d not in ("gender", "age_bucket")]
+    facts = dist.impute_proportionally(facts, ["gender", "age_bucket"], list(measures), ["cd", *others]).fillna("", ad.PREROLL_DIMS)
+    sums = facts.groupBy("cd").agg(*[F.sum(m).alias(f"_{m}") for m in measures])
+    daily = facts.join(sums, "cd").withColumns({m: F.try_divide(m, f"_{m}") for m in measures})
+    shares = dist.recency_weighted_shares(daily, "cd", ad.PREROLL_DIMS, measures=measures)
+    shares = attach_totals(shares, shares.agg(*[F.sum(m).alias(f"_{m}") for m in measures])).select(
+        *ad.PREROLL_DIMS, *[F.try_divide(m, f"_{m}").alias(f"{m}_share") for m in measures])
+
+    forecast = (match_inventory_forecast(spark, root, run_date).where("content_id is not null").groupBy("content_id")
+                .agg(F.max(F.struct("preroll", "reach")).alias("t")))
+    allowed = reqjobs.requested_matches(spark, root, day).where("to_forecast").select(
+        "tournament_id", "match_id", *[F.transform(c, lambda x: F.lower(F.trim(x))).alias(c) for c in ("languages", "platforms")])
+    matches = (allowed.join(reqjobs.request_content_resolution(spark, root, day), ["tournament_id", "match_id"])
+               .join(forecast, "content_id")
+               .select(*allowed.columns, F.col("t.preroll").alias("match_inventory"), F.col("t.reach").alias("match_reach")))
+    split = dist.restricted_shares(matches, shares, ["tournament_id", "match_id"])
+    out = dist.worth_serving(split.select(
+        "tournament_id", "match_id", *ad.PREROLL_DIMS, "match_inventory", "match_reach", "inventory_share", "reach_share",
+        *[trunc6(F.col(f"match_{m}") * F.col(f"{m}_share")).alias(m) for m in measures]))
+    if output:
+        sinks.write_table(out, output, partition_by=["tournament_id"])
+    return out

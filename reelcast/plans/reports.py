@@ -209,3 +209,11 @@ def similar_tournament_match(spark: SparkSession, root: str, run_date: str | Non
                         F.get("vod_type", 0).alias("funding"), F.get("tournament_type", 0).alias("type"),
                         F.get("tournament_name", 0).alias("name")).dropDuplicates(["target"])
     return fc.similar_tournament(targets, read_table(spark, root, "match_history"))
+
+
+def share_error_by_dimension(spark: SparkSession, root: str, facts_path: str | None = None) -> DataFrame:
+    """How well smoothed shares predict the next match day's inventory along each cohort dimension."""
+    from ..functions.segments import decode_cohort
+    parts = decode_cohort(F.col("cohort"), device_price_values(read_table(spark, root, "targeting_config")))
+    facts = cohort_facts(spark, root, facts_path).withColumnRenamed("cd", "day").withColumns(parts)
+    return rep.share_errors(facts, ["country", "platform", "city", "state", "nccs", "device", "gender", "age", "language"])

@@ -21,7 +21,8 @@ def latest_fetch_day(spark: SparkSession, root: str) -> str:
     return d.isoformat() if d else "1970-01-01"
 
 
-def _upserted(spark, root, run_date):
+def requested_matches(spark: SparkSession, root: str, run_date: str) -> DataFrame:
+    """Every match of the requests fetched up to the run date, from its newest snapshot."""
     snaps, _ = req.parse_snapshots(read_table(spark, root, "forecast_requests"), next_day(run_date))
     return req.newest_per_match(req.flatten_requests(snaps, run_date))
 
@@ -58,11 +59,11 @@ def _request_team_names(upserted):
 
 def fuzzy_team_correction(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     day = run_date or latest_fetch_day(spark, root)
-    return fuzzy_correct(_request_team_names(_upserted(spark, root, day)), _team_vocabulary(spark, root))
+    return fuzzy_correct(_request_team_names(requested_matches(spark, root, day)), _team_vocabulary(spark, root))
 
 
 def corrected_requests(spark: SparkSession, root: str, run_date: str) -> DataFrame:
-    up = _upserted(spark, root, run_date)
+    up = requested_matches(spark, root, run_date)
     fix = fuzzy_correct(_request_team_names(up), _team_vocabulary(spark, root)).select("name", "corrected")
     f1 = fix.select(F.col("name").alias("team1"), F.col("corrected").alias("_c1"))
     f2 = fix.select(F.col("name").alias("team2"), F.col("corrected").alias("_c2"))

@@ -1,12 +1,18 @@
 """Cohort shares: smoothing errors against a plain loop, restriction per match, and seeding of new languages."""
 
 import math
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcast.operators import distribution as dist
 from reelcast.operators import reports as rep
+from reelcast.operators.adevents import PREROLL_DIMS
+from reelcast.plans.distribution import preroll_forecast_allocation
+from reelcast.plans.requests import latest_fetch_day
+from reelcast.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +66,22 @@ def test_one_language_stands_in_for_both_measures(spark):
            dist.seed_unseen_languages(shares, ["a", "c"], measures=("i", "r")).collect()}
     assert got["c"] == got["b"] == (round(0.1 / 1.1, 6), round(0.7 / 1.7, 6))
     assert math.isclose(sum(i for i, _ in got.values()), 1, abs_tol=1e-5)
+
+
+def test_preroll_forecast_is_split_without_exceeding_it(spark, sf_dir, tmp_path, monkeypatch):
+    # Ad events are moved to the weeks before the requested matches, since the stored ones begin after them.
+    for name in os.listdir(sf_dir):
+        if name != "ad_events.parquet":
+            os.symlink(os.path.join(sf_dir, name), tmp_path / name)
+    root = str(tmp_path)
+    run_date = latest_fetch_day(spark, root)
+    events = read_table(spark, sf_dir, "ad_events")
+    last = events.agg(F.to_date(F.max("cd"))).first()[0]
+    moved = F.date_format(F.to_date("cd") - F.datediff(F.lit(last), F.to_date(F.lit(run_date))) - 1, "yyyy-MM-dd")
+    events.withColumn("cd", moved).write.parquet(f"{root}/ad_events.parquet")
+    monkeypatch.setattr(dist, "worth_serving", lambda rows: rows)  # a small table's cohorts stay below one slot
+    rows = preroll_forecast_allocation(spark, root)
+    assert rows.count() == rows.select("tournament_id", "match_id", *PREROLL_DIMS).distinct().count() > 0
+    sums = rows.groupBy("tournament_id", "match_id", "match_inventory").agg(
+        F.sum("inventory").alias("split"), F.sum("inventory_share").alias("share")).collect()
+    assert all(r.split <= r.match_inventory and math.isclose(r.share, 1) for r in sums)

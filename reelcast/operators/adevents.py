@@ -175,3 +175,12 @@ def build_postings(sample: DataFrame, attributes=INDEXED_ATTRIBUTES) -> tuple[Da
                 .where(F.col("value").isNotNull() & (F.col("value") != ""))
                 .select("attribute", "value", "row_id").distinct())
     return postings, forward
+
+
+def posting_bitmaps(postings: DataFrame) -> DataFrame:
+    """Postings packed for storage: one bitmap of row ids per attribute value and block of 32,768 rows.
+
+    A value that most rows have is spread over its blocks.
+    """
+    return postings.groupBy("attribute", "value", F.bitmap_bucket_number("row_id").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row_id")).alias("rows"))

@@ -104,8 +104,7 @@ def targeting_index_build(spark: SparkSession, root: str, sample_rate: int = 4,
     postings, forward = ad.build_postings(stable)
     if output:
         sinks.write_table(forward, f"{output.rstrip('/')}/forward")
-        sinks.write_table(postings.repartition("attribute", "value").sortWithinPartitions("attribute", "value", "row_id"),
-                          f"{output.rstrip('/')}/postings", partition_by=["attribute"], compression="zstd")
+        sinks.write_table(ad.posting_bitmaps(postings), f"{output.rstrip('/')}/postings", partition_by=["attribute"], compression="zstd")
     return postings
 
 

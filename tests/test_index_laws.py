@@ -36,3 +36,11 @@ def test_samples_nest_and_are_consistent(spark, data_root):
     assert bad == 0
     per_id = flagged.groupBy("adv_id").agg(F.countDistinct("in_4", "in_100", "in_300").alias("n"))
     assert per_id.where("n > 1").count() == 0
+
+
+def test_posting_bitmaps_hold_every_row_once(spark):
+    ids = [0, 1, 32768, 32769, 1 << 33]
+    postings = spark.createDataFrame([("platform", "web", i) for i in ids], "attribute string, value string, row_id long")
+    packed = ad.posting_bitmaps(postings)
+    assert packed.agg(F.sum(F.bitmap_count("rows"))).first()[0] == len(ids)
+    assert packed.count() == packed.select("block").distinct().count() > 1

@@ -17,7 +17,7 @@ from reelcast.llm.words import Words, groups, mix, shingles
 BANDS, ROWS = 32, 8
 BINS = BANDS * ROWS
 
-#: Hubs of a bucket in each round. With seven in all, a bucket of up to eight members is compared in full.
+#: Hubs of a bucket in each round. They link most of what is alike; members still apart afterwards are joined exactly.
 HUBS = (1, 2, 4)
 
 SLOTS = 1 << 20
@@ -124,6 +124,29 @@ def _undecided(members: DataFrame, centres: DataFrame, found: DataFrame) -> Data
     return stage(rest.join(apart.select("bucket"), "bucket"))
 
 
+def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of members in different components that may share ``percent`` per cent of their union: ``a``, ``b``.
+
+    Elements have one order for all sets: first those that a single component has, then the rarest. The first element
+    that two linked sets share has enough elements from it on in both, so only the early elements of a set are joined,
+    and even fewer of the smaller set. Pages of one template mostly share late elements and form no pairs.
+    """
+    apart = members.select("id", "n", "component").distinct()
+    elements = sets.join(apart, "id").select("id", "component", F.explode("elements").alias("element"))
+    common = (elements.groupBy("element").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("element", "uses"))
+    ordered = elements.join(common, "element").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("uses", "element"))).alias("common"))
+    early = (ordered.select("id", F.size("common").alias("size"), F.posexplode("common.element").alias("at", "element"))
+             .select("id", "element", (F.col("size") - F.col("at")).cast("long").alias("rest")).join(apart, "id"))
+    early = stage(early.where(100 * F.col("rest") >= percent * F.col("n")))
+    small = early.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n"))
+    large = early.select("element", *[F.col(c).alias(f"large_{c}") for c in ("id", "n", "rest", "component")])
+    able = (100 + percent) * F.least("rest", "large_rest") >= percent * (F.col("n") + F.col("large_n"))
+    return (small.join(large, "element")
+            .where((F.struct("n", "id") < F.struct("large_n", "large_id")) & (F.col("component") != F.col("large_component")) & able)
+            .select(F.least("id", "large_id").alias("a"), F.greatest("id", "large_id").alias("b")).distinct())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` per cent of their union."""
     shared = F.size(F.array_intersect("left", "right")).cast("long")
@@ -146,8 +169,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     Equal sets are one class from the start, so copies never form pairs. Within a bucket, the best connected members
     are its hubs, and only they are paired with the others: as stars, which keeps pairs in proportion to documents
     when thousands are alike. The original of a group of edited copies is such a hub. A later round adds hubs where
-    a bucket still holds several components. A link is found if the two share a bucket in which one is a hub or a hub
-    leads from one to the other.
+    a bucket still holds several components. Members that are apart even then are joined on their rarest elements,
+    which finds every link between them. So two linked documents that share a bucket always end in one component.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = stage(rows.mapInArrow(lambda batches: _sketches(batches, width),
@@ -170,8 +193,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         new = stage(_confirmed(_stars(members, centres, percent), sets, percent))
         links = new if links is None else links.union(new)
         found = stage(connected_components(links))
-        if hubs != HUBS[-1]:
-            members = _undecided(members, centres, found)
+        members = _undecided(members, centres, found)
+    found = stage(connected_components(links.union(stage(_confirmed(_apart(members, sets, percent), sets, percent)))))
     reached = sketches.join(classes.select(*same, "class"), same, "left")
     reached = reached.join(found.withColumnRenamed("id", "class"), "class", "left")
     component = F.coalesce("component", "class", "id")

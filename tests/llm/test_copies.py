@@ -1,6 +1,7 @@
 """Exact and near copies, against comparing every pair of texts."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -82,6 +83,17 @@ def test_copies_that_only_their_original_links(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_components(texts, 3, 90)
 
 
+def test_pairs_among_many_pages_of_one_template(spark):
+    """Two pages fill the same gaps with other words. They are alike, but no third page is like either."""
+    pick = random.Random(5)
+    texts = []
+    for pair in range(150):
+        gaps = set(pick.sample(range(60), 6))
+        texts += [" ".join(f"own{pair}{side}{k}" if k in gaps else f"w{k}" for k in range(60)) for side in "ab"]
+    rows = near_duplicates(table(spark, texts), 1, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_components(texts, 1, 80)
+
+
 def test_near_filter_on_odd_rows(spark, odd_documents):
     clashing = odd_documents.selectExpr("*", "1 kept", "2 component_id", "3 id", "4 bucket")
     kept = drop_near_duplicates(clashing)

@@ -27,6 +27,10 @@ PATTERNS = {
     "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9]|[A-Za-z])",
 }
 
+#: Card numbers as issuers print them, by digits in each group, the commonest first. These are also found beside other numbers.
+GROUPINGS = ["13,19"], ["4", "4", "4", "4"], ["4", "6", "5"], ["4", "6", "4"], ["4", "4", "4", "4", "3"], ["6", "13"], ["4", "4", "4", "1"]
+START, END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
+
 #: Dates of a full cycle of the calendar, 1800 to 2199, are numbered; their count is 189 x 773.
 FIRST_DAY, LOW_DAYS, HIGH_DAYS = "1800-01-01", 189, 773
 
@@ -90,6 +94,25 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), part), F.lit(0), add)
 
 
+def _pattern(text: Column) -> Column:
+    """``PATTERNS`` as one, with the valid card numbers of ``text`` before any longer run of digits that holds them.
+
+    An expiry date, a security code or another number beside a card number would else be read as part of it.
+    """
+    *others, run = PATTERNS.values()
+    plain = F.lit("|".join([*others, run]))
+    forms = ["[ -]".join(f"[0-9]{{{n}}}" for n in sizes) for sizes in GROUPINGS]
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(f"{START}(?=[3-6]|2[2-7])(?=({form}){END})"), F.lit(1)) for form in forms])
+    valid = F.array_distinct(F.filter(found, lambda v: _luhn(F.regexp_replace(v, "[ -]", "")) % 10 == 0))
+
+    def with_cards(cards: Column) -> Column:
+        card = F.concat(F.lit(f"{START}(?:"), F.array_join(cards, "|"), F.lit(f"){END}"))
+        return F.when(F.size(cards) == 0, plain).otherwise(
+            F.concat(F.lit("|".join(others) + "|"), card, F.lit("|(?!(?:[0-9][ -]?){1,18}"), card, F.lit(f"){run}")))
+
+    return F.when(text.rlike("[0-9]{4}[ -]?[0-9]{4}"), _let(valid, with_cards)).otherwise(plain)
+
+
 def _card(value: Column, key: str) -> Column:
     """A valid card number becomes another valid one: all digits but the check digit are permuted."""
     def renewed(body: Column) -> Column:
@@ -133,15 +156,15 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
 
     ``key`` is secret: whoever has it can undo the permutation. Found are e-mail addresses (the part before the @ is
     replaced), hexadecimal secrets, IPv4 addresses, ISO dates from 1800 to 2199, telephone and social security numbers, and
-    card numbers whose check digit is right. A null text stays null with 0 values.
+    card numbers whose check digit is right, also with other numbers beside them. A null text stays null with 0 values.
     """
-    pattern = "|".join(PATTERNS.values())
-    found, new = fresh_name(docs, "found"), fresh_name(docs, "pseudonyms")
+    found, new, pattern = fresh_name(docs, "found"), fresh_name(docs, "pseudonyms"), fresh_name(docs, "pattern")
     text = F.col(text_column)
     # Most texts hold neither a digit nor an @, and nothing else needs the patterns.
-    marked = docs.withColumn(found, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
+    marked = docs.withColumn(pattern, F.when(text.rlike("[0-9@]"), _pattern(text)))
+    marked = marked.withColumn(found, F.regexp_extract_all(text, F.col(pattern), F.lit(0)))
     marked = marked.withColumn(new, F.transform(found, lambda v: pseudonym(v, key)))
-    between = F.split(text, pattern, -1)
+    between = F.split(text, F.col(pattern), -1)
     whole = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip(F.col(found).alias("old"), F.col(new).alias("new")), lambda p: p["old"] != p["new"]))
     return marked.select(*[F.when(F.size(found) > 0, whole).otherwise(text).alias(c) if c == text_column else docs[c] for c in docs.columns],

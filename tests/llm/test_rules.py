@@ -114,6 +114,17 @@ def test_values_keep_format_and_stay_linked(spark):
     assert all(other[k] != rows[k].text for k in other)
 
 
+def test_cards_beside_other_numbers(spark):
+    """The card numbers are well-known test numbers; what stands beside them is made up."""
+    card, short = "4111 1111 1111 1111", "3782-822463-10005"
+    texts = [card, short, f"card {card} 12/27", f"{card} 123", f"7 {card}-2027", f"{card} {short} 99", "4111111111111111 12/27"]
+    new = [r.text for r in sorted(pseudonymize(table(spark, texts), "key").collect(), key=lambda r: r.doc_id)]
+    a, b = new[:2]
+    assert a != card and b != short and luhn(a) and luhn(b)
+    assert new[2:6] == [f"card {a} 12/27", f"{a} 123", f"7 {a}-2027", f"{a} {b} 99"]
+    assert re.fullmatch(r"\d{16} 12/27", new[6]) and "4111111111111111" not in new[6]
+
+
 def test_different_dates_get_different_pseudonyms(spark):
     import datetime
     days = [(datetime.date(1990, 1, 1) + datetime.timedelta(k)).isoformat() for k in range(3000)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,22 +77,28 @@ def _grammar():
                                          {"insult": "reported insult", "threat": "word"}.get(symbol, symbol) if state else symbol)
     aim = Transducer({(s, "target"): (REACH, "target") for s in range(REACH + 1)}
                      | {(s, kind): (s - 1, f"aimed {kind}") for s in near for kind in ("insult", "threat")})
-    return compose(compose(negation, report), aim)
+    return compose(compose(negation, report), aim), aim
 
 
-GRAMMAR = _grammar()
+#: ``GRAMMAR`` reads a clause forwards and aims at targets named before; ``AIM`` then reads it backwards for those named after.
+GRAMMAR, AIM = _grammar()
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
-def clause_outcomes(clause: str, insults: dict[str, float]) -> Iterable[tuple[str, float]]:
+def clause_outcomes(clause: str, insults: dict[str, float]) -> list[tuple[str, float]]:
     """Outcomes of one clause in lower case, each with the weight of its word. ``insults`` are beginnings of words."""
-    state = 0
+    state, read = 0, []
     for word in _WORD.findall(clause):
         weight = max((insults[word[:n]] for n in range(3, len(word) + 1) if word[:n] in insults), default=0.0)
         state, out = GRAMMAR.step(state, "insult" if weight else KIND.get(word, "word"))
+        read.append((out, weight or 1.0))
+    state, found = 0, []
+    for out, weight in reversed(read):
+        state, out = AIM.step(state, out)
         if out in OUTCOMES:
-            yield out, weight or 1.0
+            found.append((out, weight))
+    return found[::-1]
 
 
 class Reader:

@@ -80,4 +80,8 @@ def test_clauses():
     assert outcomes("she is not an idiot") == ["denied insult"]
     assert outcomes("not one of those four words, idiot") == ["insult"]
     assert outcomes("they said that the man was an idiot") == ["reported insult"]
+    # Threats made up for the test.
+    assert outcomes("i will kill you") == ["aimed threat"] and outcomes("idiot that you are") == ["aimed insult"]
+    assert outcomes("i will not kill you") == [] and outcomes("he said i will kill you") == []
+    assert outcomes("kill the time until then with you") == ["threat"]
     assert outcomes("you kill time") == ["aimed threat"] and outcomes("never kill") == []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,19 +90,24 @@ def floor_predictions(spark: SparkSession, root: str, run_date: str | None = Non
     return models.floor_predictions(pred, ref)
 
 
-def forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Measured totals of the latest tournament beside similarity and rule forecasts made without it."""
+def forecast_scorecard(spark: SparkSession, root: str, folds: int = 4) -> DataFrame:
+    """Measured totals of all past matches beside similarity and rule forecasts made without their tournament.
+
+    The tournaments, a short list, are dealt out to ``folds`` forecasts; matches without one count as a tournament.
+    """
     history = read_table(spark, root, "match_history")
-    held = _latest_tournament(history)
-    train = history.where(F.col("tournament") != held)
-    test = history.where(F.col("tournament") == held)
+    tournament = F.coalesce("tournament", F.lit(""))
+    names = sorted(r[0] for r in history.select(tournament).distinct().collect())
     labels = ["total_inventory", "total_reach"]
-    actuals = test.select("content_id", F.col("total_inventory").alias("inventory"), F.col("total_reach").alias("reach")).where(
+    actuals = history.select("content_id", F.col("total_inventory").alias("inventory"), F.col("total_reach").alias("reach")).where(
         (F.col("inventory") >= 0) & (F.col("reach") >= 0))
-    sim = fc.similar_match_forecast(test, train, labels).withColumn("source", F.lit("similar"))
-    rule = fc.fallback_mean_forecast(test, train, labels).drop("rule").withColumn("source", F.lit("fallback"))
-    both = sim.unionByName(rule)
-    wide = both.groupBy(F.col("target").alias("content_id"), "source").agg(
+    parts = []
+    for k in range(max(1, min(folds, len(names)))):
+        held = tournament.isin(names[k::folds])
+        train, test = history.where(~held), history.where(held)
+        parts.append(fc.similar_match_forecast(test, train, labels).withColumn("source", F.lit("similar")))
+        parts.append(fc.fallback_mean_forecast(test, train, labels).drop("rule").withColumn("source", F.lit("fallback")))
+    wide = reduce(DataFrame.unionByName, parts).groupBy(F.col("target").alias("content_id"), "source").agg(
         F.max(F.when(F.col("label") == "total_inventory", F.col("forecast"))).alias("inventory"),
         F.max(F.when(F.col("label") == "total_reach", F.col("forecast"))).alias("reach"))
     return fc.forecast_scorecard(actuals, wide)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcast.operators import models
+from reelcast.plans import reports
 from reelcast.sources.tables import read_table
 
 
@@ -44,3 +45,11 @@ def test_tree_models_beat_the_mean_on_a_held_out_tournament(spark, data_root):
         mae_model = sum(abs(preds[(c, label)] - y) for c, y in te) / len(te)
         mae_mean = sum(abs(mean - y) for _, y in te) / len(te)
         assert mae_model < mae_mean, label
+
+
+def test_scorecard_has_every_measured_match(spark, data_root):
+    folder = data_root("sf0.01")
+    measured = read_table(spark, folder, "match_history").where("total_inventory >= 0 and total_reach >= 0")
+    rows = reports.forecast_scorecard(spark, folder).collect()
+    ids = lambda source: sorted(r.content_id for r in rows if r.source == source)
+    assert ids("actual") == ids("fallback") == sorted(r.content_id for r in measured.select("content_id").collect())

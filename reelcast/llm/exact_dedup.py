@@ -1,8 +1,8 @@
-"""Exact copies, found by merging runs of digests over a tree of partitions.
+"""Exact copies, found by grouping digests.
 
-Every partition holds a run of digests. A round merges the runs of ``fan_in`` neighbouring partitions into one
-and keeps, for each digest, the best document seen so far and the number of copies. A text that a third of all
-documents share is thereby cut down to one row a run before runs meet; no task ever holds a group of copies.
+Grouping stands in for merging sorted runs of digests: no run is sorted or merged here, and the result is the same. The
+digests of a partition are its run. Up to ``fan_in`` runs are grouped in one step; with more, each step groups those of
+``fan_in`` neighbouring partitions. Spark aggregates before it shuffles, so no task ever holds a large group of copies.
 """
 
 from __future__ import annotations

@@ -1,15 +1,10 @@
-import math
 import os
 
-import duckdb
 import pytest
+from row_checks import duck_for
 
 from reelcast.session import build_session
 
-TABLES = ["watch_events", "daily_watch", "ad_events", "segment_membership", "subscriptions", "match_catalogue",
-          "ondemand_catalogue", "break_log", "concurrency", "forecast_requests", "match_history", "targeting_config",
-          "ad_sets", "season_venues"]
-
 
 def _data_root():
     return os.environ["TEST_DATA_DIR"]
@@ -35,57 +30,6 @@ def data_root():
     return folder
 
 
-def duck_for(folder):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if hasattr(v, "isoformat"):
-        return v.isoformat()[:19].replace("T", " ")
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    cols = rel.columns
-    idx = [cols.index(c) for c in columns]
-    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
-
-
-def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) for x in row)
-
-
-def assert_same_rows(actual, expected, rel=1e-6):
-    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    a = sorted(actual, key=_key)
-    e = sorted(expected, key=_key)
-    for ra, re_ in zip(a, e):
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
-            else:
-                assert x == y, (ra, re_)

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from row_checks import assert_same_rows, rows_of_spark
 from reelcast.operators.breaks import break_overlap_cleanup
 from reelcast.sources.tables import read_table
 from reelcast.streaming import watch as ws

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.llm.common import documents, labels, new_folder
 from reelcast.llm.exact_dedup import exact_duplicates
@@ -14,6 +15,7 @@ from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_dedup import near_duplicates
 from reelcast.llm.outliers import quality_rules
 from reelcast.llm.packing import pack_documents
+from reelcast.llm.pieces import decode_pieces, encode_pieces
 from reelcast.llm.pseudonyms import pseudonymize
 from reelcast.llm.token_files import read_token_files, with_checksums, write_token_files
 from reelcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -72,3 +74,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document from its insulting and threatening clauses."""
     docs = documents(spark, root)
     return score_toxicity(docs, fit_toxicity(docs, labels(spark, root)))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode all documents with a SentencePiece model, and list the number and digest of ids and the text's digest."""
+    encoded = encode_pieces(documents(spark, root)).withColumn("n_tokens", F.size("pieces").cast("long"))
+    decoded = decode_pieces(encoded.withColumn("ids_sha256", F.sha2(F.array_join("pieces", ","), 256)))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

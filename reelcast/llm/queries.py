@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.common import documents, labels, new_folder
 from reelcast.llm.exact_dedup import exact_duplicates
+from reelcast.llm.filter_audit import audit_filters
 from reelcast.llm.line_quality import fit_line_quality, score_line_quality
 from reelcast.llm.line_windows import drop_repeated_passages
 from reelcast.llm.mixing import mix_sources
@@ -81,3 +82,8 @@ def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     encoded = encode_pieces(documents(spark, root)).withColumn("n_tokens", F.size("pieces").cast("long"))
     decoded = decode_pieces(encoded.withColumn("ids_sha256", F.sha2(F.array_join("pieces", ","), 256)))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language in every order."""
+    return audit_filters(spark, f"{root}/documents.parquet", labels(spark, root))

@@ -22,6 +22,9 @@ from reelcast.llm.words import groups, hash_spans
 
 MARK = "▁"
 
+#: A byte that no UTF-8 text has.
+OPENS = b"\xff"
+
 
 class PieceModel:
     """A SentencePiece model that a task loads when it first needs it."""
@@ -63,72 +66,79 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
+
+
+def _spans(joined: bytes, starts: np.ndarray) -> pa.Array:
+    """The stretches of ``joined`` from each start to the next one, without a copy."""
+    offsets = pa.py_buffer(np.append(starts, len(joined)).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(joined)])
 
 
 def _numbered(batches: Iterator[pa.RecordBatch], buckets: int, most: int) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as numbers into the block's distinct marked words. A word has the spaces before it.
 
-    A block has a row for the words of each bucket, and one with the texts behind them (``bucket`` is ``buckets``).
+    A block has a row for the words of each bucket, and one with the texts behind them (``bucket`` is ``buckets``). Common words have
+    small numbers, which pack well. In a row of words, the byte ``OPENS`` stands for the first space of each.
     """
     block = TaskContext.get().partitionId() << 33
     for batch in batches:
         for first, texts in groups(batch.column(1), most):
-            joined = b"".join(b" " + t.replace(MARK.encode(), b" ") if t else t for t in texts) + b"\0" * 8
+            joined = b"".join(b" " + t.replace(MARK.encode(), b" ") if t else t for t in texts)
             sizes = np.array([len(t) + 1 - 2 * t.count(MARK.encode()) if t else 0 for t in texts])
-            data, ends = np.frombuffer(joined, np.uint8)[:-8], np.cumsum(sizes)
+            data, ends = np.frombuffer(joined, np.uint8), np.cumsum(sizes)
             opens = data == 0x20
             opens[1:] &= data[:-1] != 0x20
             opens[(ends - sizes)[sizes > 0]] = True
             starts = np.flatnonzero(opens)
-            offsets = np.append(starts, len(data)).astype(np.int32)
-            words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
+            words = _spans(joined, starts).dictionary_encode()
             index = words.indices.to_numpy()
-            common = np.argsort(-np.bincount(index, minlength=len(words.dictionary)), kind="stable")  # small numbers pack well
+            common = np.argsort(-np.bincount(index, minlength=len(words.dictionary)), kind="stable")
             number = np.empty(len(common), np.int64)
             number[common] = np.arange(len(common))
-            some = np.empty(len(common), np.int64)
-            some[index] = np.arange(len(index))  # one place of each distinct word
-            bucket = (hash_spans(np.frombuffer(joined, np.uint8), starts[some], offsets[1:][some].astype(np.int64)) % np.uint64(buckets))[common]
+
+            _, offsets, letters = words.dictionary.buffers()
+            offsets = np.frombuffer(offsets or b"\0" * 4, np.int32)[:len(common) + 1].astype(np.int64)
+            letters = np.frombuffer((letters.to_pybytes() if letters else b"") + b"\0" * 8, np.uint8)
+            bucket = (hash_spans(letters, offsets[:-1], offsets[1:]) % np.uint64(buckets))[common].astype(np.int64)
             order = np.argsort(bucket, kind="stable")
+            held = words.dictionary.take(pa.array(common[order])).to_pylist()
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             filled = np.flatnonzero(np.diff(cuts))
-            held = [order[cuts[k]:cuts[k + 1]] for k in filled]
-            n = len(held)
+            rows = [b"".join([OPENS + w[1:] for w in held[cuts[k]:cuts[k + 1]]]) for k in filled]
+            none, n = [None] * len(rows), len(rows)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(n + 1, block)), pa.array([*filled, buckets], pa.int32()),
-                pa.array([*map(len, held), len(index)], pa.int32()),
-                pa.array([*(_pack(np.diff(h, prepend=0)) for h in held), _pack(number[index])], pa.binary()),
-                pa.ListArray.from_arrays([*cuts[filled], len(order), len(order)], words.dictionary.take(pa.array(common[order]))),
+                pa.array(np.full(n + 1, block)), pa.array([*filled, buckets], pa.int32()), pa.array([*map(len, rows), len(index)], pa.int32()),
+                pa.array([*(pa.compress(r, "zstd", asbytes=True) for r in rows), _pack(number[index])], pa.binary()),
+                pa.array([*none, len(common)], pa.int32()), pa.array([*none, _pack(bucket)], pa.binary()),
                 pa.ListArray.from_arrays([0] * (n + 1) + [len(texts)], batch.column(0).slice(first, len(texts))),
                 pa.ListArray.from_arrays([0] * (n + 1) + [len(texts)], pa.array(np.searchsorted(starts, ends), pa.int32()))],
-                names=["block", "bucket", "n", "numbers", "words", "ids", "ends"])
+                names=["block", "bucket", "n", "words", "n_distinct", "buckets", "ids", "ends"])
             block += 1
 
 
 def _assembled(batches: Iterator[pa.RecordBatch], id_column: str) -> Iterator[pa.RecordBatch]:
     """Put the pieces of a block's words, which come first, in the places of the words in its texts."""
-    held = []
+    none = np.zeros(0, np.int32)
+    sizes, pieces = [none], [none]
     for batch in batches:
-        for k, row in enumerate(batch.select(["n", "numbers", "sizes", "pieces"]).to_pylist()):
+        for k in range(batch.num_rows):
+            row = batch.select(["n", "words", "n_distinct", "buckets", "n_pieces", "pieces"]).slice(k, 1).to_pylist()[0]
             if row["pieces"] is not None:
-                sizes = _unpack(row["sizes"], row["n"])
-                held.append((np.cumsum(_unpack(row["numbers"], row["n"])), sizes, _unpack(row["pieces"], int(sizes.sum()))))
+                sizes.append(_unpack(row["words"], row["n"]))
+                pieces.append(_unpack(row["pieces"], row["n_pieces"]))
                 continue
             ids, ends = batch.column("ids")[k].values, batch.column("ends")[k].values.to_numpy()
-            sizes, heads = np.zeros((2, sum(len(h[0]) for h in held)), np.int64)
-            pool, at = np.concatenate([np.zeros(0, np.int64), *(h[2] for h in held)]).astype(np.int32), 0
-            for number, size, pieces in held:
-                sizes[number], heads[number] = size, at + np.cumsum(size) - size
-                at += len(pieces)
-            held = []
-            words = _unpack(row["numbers"], row["n"])
-            each = sizes[words]
-            done = np.concatenate(([0], np.cumsum(each)))
-            where = np.repeat((heads[words] - done[:-1]).astype(np.int32), each)
+            size, pool = np.concatenate(sizes), np.concatenate(pieces)
+            at = np.argsort(np.argsort(_unpack(row["buckets"], row["n_distinct"]), kind="stable"))  # where each number's pieces are
+            words = at[_unpack(row["words"], row["n"])]
+            each = size[words]
+            done = np.concatenate(([0], np.cumsum(each, dtype=np.int32))).astype(np.int32)
+            where = np.repeat((np.cumsum(size, dtype=np.int32) - size)[words] - done[:-1], each)
             where += np.arange(done[-1], dtype=np.int32)
             bounds = pa.array(np.concatenate(([0], done[ends])), pa.int32())
             yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, pa.array(pool[where]))], names=[id_column, "pieces"])
+            sizes, pieces = [none], [none]
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, id_column: str = "doc_id", text_column: str = "text",
@@ -146,25 +156,29 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_column: str = "d
         sp = loaded.value.processor
         mark = [sp.piece_to_id(MARK)]
         for batch in batches:
-            lists = batch.column("words")
-            words = lists.flatten().dictionary_encode()
+            rows = [pa.decompress(w, n, "zstd", asbytes=True) for n, w in zip(*[batch.column(c).to_pylist() for c in ("n", "words")])]
+            joined = b"".join(rows)
+            starts = np.flatnonzero(np.frombuffer(joined, np.uint8) == OPENS[0])
+            words = _spans(joined, starts).dictionary_encode()
             # The library marks one space by itself; a lone mark would be an empty text for it.
-            ids = sp.encode([w[1:] for w in words.dictionary.to_pylist()], num_threads=1)
+            ids = sp.encode([w[1:].decode() for w in words.dictionary.to_pylist()], num_threads=1)
             ids = pa.array([i or mark for i in ids], pa.list_(pa.int32())).take(words.indices)
-            ends = np.cumsum(lists.value_lengths().to_numpy())
+            ends = np.cumsum([r.count(OPENS) for r in rows])
             parts = [ids.slice(a, b - a) for a, b in zip([0, *ends], ends)]
+            pieces = [p.flatten().to_numpy() for p in parts]
             yield pa.RecordBatch.from_arrays([
-                *batch.select(["block", "bucket", "n", "numbers"]).columns, pa.array([_pack(p.value_lengths().to_numpy()) for p in parts]),
-                pa.array([_pack(p.flatten().to_numpy()) for p in parts])], names=["block", "bucket", "n", "numbers", "sizes", "pieces"])
+                *batch.select(["block", "bucket"]).columns, pa.array(map(len, parts), pa.int32()),
+                pa.array([_pack(p.value_lengths().to_numpy()) for p in parts]), pa.array(map(len, pieces), pa.int32()), pa.array(map(_pack, pieces))],
+                names=["block", "bucket", "n", "words", "n_pieces", "pieces"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     blocks = stage(docs.select(id_column, text_column).mapInArrow(
         lambda batches: _numbered(batches, buckets, block_bytes),
-        f"block long, bucket int, n int, numbers binary, words array<string>, ids array<{kind}>, ends array<int>"))
-    table = (blocks.where(F.col("bucket") < buckets).select("block", "bucket", "n", "numbers", "words").repartition("bucket")
-             .mapInArrow(segmented, "block long, bucket int, n int, numbers binary, sizes binary, pieces binary"))
-    texts = blocks.where(F.col("bucket") == buckets).drop("words")
-    both = table.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "bucket")
+        f"block long, bucket int, n int, words binary, n_distinct int, buckets binary, ids array<{kind}>, ends array<int>"))
+    table = (blocks.where(F.col("bucket") < buckets).select("block", "bucket", "n", "words").repartition("bucket")
+             .mapInArrow(segmented, "block long, bucket int, n int, words binary, n_pieces int, pieces binary"))
+    both = table.unionByName(blocks.where(F.col("bucket") == buckets), allowMissingColumns=True)
+    both = both.repartition("block").sortWithinPartitions("block", "bucket")
     return both.mapInArrow(lambda batches: _assembled(batches, id_column), f"`{id_column}` {kind}, pieces array<int>")
 
 
@@ -191,7 +205,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_column: s
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sp = loaded.value.processor
         adds, starts, special = _surfaces(sp)
-        for batch in batches:
+        for batch in (b.slice(k, 1_000) for b in batches for k in range(0, b.num_rows, 1_000)):
             lists = batch.column(batch.num_columns - 1)
             sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
             ids, ends = lists.flatten().to_numpy(), np.cumsum(sizes)

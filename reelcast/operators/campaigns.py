@@ -2,72 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import placement
 from ..functions.windows import attach_totals
+from .targeting_index import attribute_bitmaps, matching_rows, numbered, targeted_columns, targeting_rules
 
 
-def _parts(c: Column) -> Column:
-    return F.transform(F.split(F.lower(c.cast("string")), ",", -1), lambda x: F.trim(x))
+def _flights(ad_sets: DataFrame) -> DataFrame:
+    """Enabled ad sets that are not deleted, with flight dates (null if invalid) and their goal."""
+    return ad_sets.where("enabled and not coalesce(deleted, false)").select(
+        "ad_set_id", "impression_target", F.col("start_date").try_cast("date").alias("first"), F.col("end_date").try_cast("date").alias("last")).distinct()
 
 
-def running_ad_sets(ad_sets: DataFrame) -> DataFrame:
-    """Enabled ad sets that are not deleted, with flight dates (null if invalid) and rule values per attribute.
-
-    ``includes`` and ``excludes`` are arrays of an attribute and its wanted values, trimmed and in lower case.
-    """
-    sets = ad_sets.where("enabled and not coalesce(deleted, false)").distinct()
-    rules = (sets.select("ad_set_id", F.explode("rules").alias("r")).where(F.col("r.rule_type").isin("INCLUDE", "EXCLUDE"))
-             .groupBy("ad_set_id", "r.rule_type", "r.attribute")
-             .agg(F.collect_set(F.lower(F.trim("r.value"))).alias("values")))
-
-    def of(kind):
-        return F.collect_list(F.when(F.col("rule_type") == kind, F.struct("attribute", "values")))
-
-    rules = rules.groupBy("ad_set_id").agg(of("INCLUDE").alias("includes"), of("EXCLUDE").alias("excludes"))
-    flight = sets.select("ad_set_id", "impression_target", F.col("start_date").try_cast("date").alias("first"),
-                         F.col("end_date").try_cast("date").alias("last"))
-    return flight.join(rules, "ad_set_id", "left")
-
-
-def with_matching_ad_sets(events: DataFrame, running: DataFrame, in_flight: bool = False) -> DataFrame:
-    """Add ``ad_sets``: the ids of the ad sets whose rules match each ad event, optionally only those in flight.
-
-    An ad set matches if each attribute with INCLUDE rules has one of the wanted values among its comma-separated
-    parts, and no EXCLUDE rule matches. Bookings are a small table that advertisers maintain by hand; they travel to
-    the events as one row, so events are neither shuffled nor copied.
-    """
-    named = running.select(F.explode(F.concat(F.coalesce("includes", F.array()), F.coalesce("excludes", F.array()))).alias("r"))
-    used = [r[0] for r in named.select("r.attribute").distinct().collect() if r[0] in events.columns]
-    booked = running.agg(F.collect_list(F.struct("ad_set_id", "first", "last", "includes", "excludes")).alias("_booked"))
-    parts = F.create_map(*[x for c in used for x in (F.lit(c), _parts(F.col(c)))]) if used else F.create_map().cast(
-        "map<string,array<string>>")
-    rows = attach_totals(events.withColumn("_parts", parts).withColumn("_day", F.col("cd").try_cast("date")), booked)
-
-    def hit(rule):
-        return F.coalesce(F.arrays_overlap(F.try_element_at("_parts", rule["attribute"]), rule["values"]), F.lit(False))
-
-    def matches(s):
-        rules = (F.coalesce(F.forall(s["includes"], hit), F.lit(True))
-                 & ~F.coalesce(F.exists(s["excludes"], hit), F.lit(False)))
-        return F.coalesce(F.col("_day").between(s["first"], s["last"]), F.lit(False)) & rules if in_flight else rules
-
-    ids = F.transform(F.filter("_booked", matches), lambda s: s["ad_set_id"])
-    return rows.withColumn("ad_sets", ids).drop("_booked", "_parts", "_day")
+def _matches(rules: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows``, numbered, once for each ad set whose rules match them."""
+    return matching_rows(attribute_bitmaps(rows, targeted_columns(rules, rows), rules), rules).join(rows, "row_id")
 
 
 def campaign_availability(ad_sets: DataFrame, events: DataFrame) -> DataFrame:
     """Opportunities and reach that each ad set's rules match, those expected in its flight, and its goal's share of them."""
-    running = running_ad_sets(ad_sets)
-    matched = with_matching_ad_sets(events, running).select("request_id", "break_id", "dw_d_id", F.explode("ad_sets").alias("ad_set_id"))
-    # One row per opportunity and device first, so that repeated events do not reach the distinct counts.
+    rules = targeting_rules(ad_sets)
+    columns = dict.fromkeys(["request_id", "break_id", "dw_d_id", *targeted_columns(rules, events)])
+    matched = _matches(rules, numbered(events.select(*columns).distinct()))
     device = F.when(~F.col("dw_d_id").rlike("^[0-]*$"), F.col("dw_d_id"))
-    found = matched.select("ad_set_id", "request_id", "break_id", device.alias("device")).distinct().groupBy("ad_set_id").agg(
-        F.count_distinct("request_id", "break_id").alias("opportunities"), F.count_distinct("device").alias("reach"))
+    found = matched.groupBy("ad_set_id").agg(F.count_distinct("request_id", "break_id").alias("opportunities"), F.count_distinct(device).alias("reach"))
     days = F.when(F.col("last") >= F.col("first"), F.datediff("last", "first") + 1)
-    rows = attach_totals(running.join(found, "ad_set_id", "left"), events.agg(F.count_distinct("cd").alias("_days")))
+    rows = attach_totals(_flights(ad_sets).join(found, "ad_set_id", "left"), events.agg(F.count_distinct("cd").alias("_days")))
     rows = rows.withColumn("opportunities", F.coalesce("opportunities", F.lit(0))).withColumn(
         "expected", F.try_divide(F.col("opportunities"), F.col("_days")) * days)
     return rows.select("ad_set_id", "opportunities", F.coalesce("reach", F.lit(0)).alias("reach"), "expected",
@@ -77,11 +39,24 @@ def campaign_availability(ad_sets: DataFrame, events: DataFrame) -> DataFrame:
 def inventory_contention(ad_sets: DataFrame, events: DataFrame) -> DataFrame:
     """Per day and placement: opportunities that no ad set in flight can use, and those that several compete for."""
     live = F.coalesce(F.lower("content_type") == "sport_live", F.lit(False))
-    rows = events.withColumn("placement", placement("ad_placement")).where(
+    kept = events.withColumn("placement", placement("ad_placement")).where(
         ~((F.col("placement") == "PREROLL") & live) & F.col("request_id").isNotNull() & F.col("break_id").isNotNull())
-    matched = with_matching_ad_sets(rows, running_ad_sets(ad_sets), in_flight=True)
-    rivals = F.size(F.array_distinct(F.flatten(F.collect_set("ad_sets"))))
-    return (matched.groupBy("cd", "placement", "request_id", "break_id").agg(rivals.alias("n"))
-            .groupBy("cd", "placement").agg(
-                F.count("*").alias("opportunities"), F.count_if(F.col("n") == 0).alias("unclaimed"),
-                F.count_if(F.col("n") > 1).alias("contested"), F.avg("n").alias("mean_ad_sets")))
+    rules = targeting_rules(ad_sets)
+    key = ["cd", "placement", "request_id", "break_id"]
+    rows = numbered(kept.select(*dict.fromkeys([*key, *targeted_columns(rules, events)])).distinct())
+    day = F.col("cd").try_cast("date")
+    rivals = (_matches(rules, rows).join(_flights(ad_sets), "ad_set_id").where(day.between(F.col("first"), F.col("last")))
+              .groupBy(*key).agg(F.count_distinct("ad_set_id").alias("n")))
+    free = rows.select(*key, F.lit(0).cast("long").alias("n"))
+    return (rivals.unionByName(free).groupBy(*key).agg(F.max("n").alias("n")).groupBy("cd", "placement").agg(
+        F.count("*").alias("opportunities"), F.count_if(F.col("n") == 0).alias("unclaimed"),
+        F.count_if(F.col("n") > 1).alias("contested"), F.avg("n").alias("mean_ad_sets")))
+
+
+def targeting_lookup(ad_sets: DataFrame, bitmaps: DataFrame, measures: DataFrame, scale: int) -> DataFrame:
+    """Users, breaks and slots of every ad set from a stored index of a sample, times ``scale``. Ad sets without a match have 0."""
+    rules = targeting_rules(ad_sets)
+    found = matching_rows(bitmaps, rules).join(measures, "row_id").groupBy("ad_set_id").agg(
+        F.count_distinct("user").alias("users"), F.count("*").alias("breaks"), F.sum("slots").alias("slots"))
+    return rules.select("ad_set_id").distinct().join(found, "ad_set_id", "left").select(
+        "ad_set_id", *[(scale * F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("users", "breaks", "slots")])

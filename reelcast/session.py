@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), name) if "://" not in base else f"{base.rstrip('/')}/{name}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder below the shared checkpoint folder, which goes when the application ends."""
+    path = scratch_path(spark, f"work-{uuid.uuid4().hex}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return path
+
+
 def materialize(df):
     """Write a frame that later steps read several times to the shared checkpoint folder.
 

@@ -98,17 +98,13 @@ def decode_cohort(key: Column, device_values: list[str]) -> dict[str, Column]:
 SERVING_TAG_PREFIX = "SSAI::"
 
 
-def parse_serving_tag(c: Column | str) -> Column:
-    """The attribute-to-value map of a serving tag ``SSAI::attr:value|attr:value`` (empty map if none).
+def serving_tag_pairs(c: Column | str) -> Column:
+    """The distinct attribute and value pairs of a serving tag ``SSAI::attr:value|attr:value``; other texts have none.
 
-    Accepts the tag itself or a segment list containing it: the first element starting with the
-    prefix is used.
+    The first colon separates. Parts without one, or with nothing before or after it, are ignored.
     """
     x = _c(c)
-    tag = F.when(x.startswith(SERVING_TAG_PREFIX), x).otherwise(
-        F.get(F.filter(F.coalesce(segment_tags(x), comma_tags(x)), lambda t: t.startswith(SERVING_TAG_PREFIX)), 0))
-    body = F.substring(tag, len(SERVING_TAG_PREFIX) + 1, 1 << 20)
-    pairs = F.filter(F.split(body, r"\|"), lambda p: p.contains(":"))
-    return F.coalesce(F.map_from_entries(F.transform(pairs, lambda p: F.struct(
-        F.substring_index(p, ":", 1).alias("k"), F.substring(p, F.locate(":", p) + 1, 1 << 20).alias("v")))),
-        F.create_map().cast("map<string,string>"))
+    parts = F.when(x.startswith(SERVING_TAG_PREFIX), F.split(F.substring(x, len(SERVING_TAG_PREFIX) + 1, 1 << 20), r"\|"))
+    parts = F.filter(F.coalesce(parts, F.array().cast("array<string>")), lambda p: p.rlike("(?s)^[^:]+:."))
+    return F.array_distinct(F.transform(parts, lambda p: F.struct(
+        F.substring_index(p, ":", 1).alias("attribute"), F.substring(p, F.locate(":", p) + 1, 1 << 20).alias("value"))))

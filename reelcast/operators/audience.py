@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import is_paid, norm
+from ..functions.times import local_date_of_ts
 from .catalogue import with_match_day
 
 
@@ -131,6 +132,14 @@ def active_subscriptions(subs: DataFrame, first: str, last: str) -> DataFrame:
     return _coverage(_plan_spans(subs, last), first, last)
 
 
+def cumulative_subscribers(subs: DataFrame) -> DataFrame:
+    """Accounts by the local date of their first subscription, and how many there were up to it. Dates without a new one have no row."""
+    first = subs.where("hid IS NOT NULL").groupBy("hid").agg(F.min("sub_start_time").alias("first"))
+    daily = first.groupBy(local_date_of_ts(F.col("first")).alias("ds")).agg(F.count("*").alias("new_accounts"))
+    # One row for each calendar date by now.
+    return daily.withColumn("accounts", F.sum("new_accounts").over(Window.orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def active_subscribers(subs: DataFrame, watch: DataFrame, first: str, last: str) -> DataFrame:
     """Subscribers per viewing date and plan, and how many of them watched something that day."""
     seen = watch.select(F.col("dw_p_id").alias("hid"), F.to_date("cd").alias("ds")).distinct()

@@ -16,8 +16,11 @@ def _typed_breaks(log: DataFrame) -> DataFrame:
             .withColumn("duration", duration_seconds("actual_time")))
 
 
-def normalize_breaks_with_quarantine(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed UTC breaks, one row per platform, and the raw rows without parsable times or a platform."""
+def normalize_breaks_with_quarantine(log: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Typed UTC breaks, one row per platform, and the raw rows without parsable times or a platform.
+
+    Columns named in ``keep`` stay with their breaks.
+    """
     typed = _typed_breaks(log)
     parsed = F.col("break_start").isNotNull() & F.col("break_end").isNotNull() & F.col("platform").isNotNull()
     bad = typed.where(~parsed).select(*log.columns)
@@ -32,14 +35,14 @@ def normalize_breaks_with_quarantine(log: DataFrame) -> tuple[DataFrame, DataFra
         F.explode(F.split(F.col("platform"), r"\|", -1)).alias("platform"),
         "break_id", "break_start", "break_end", "duration",
         (F.coalesce((F.col("duration") > 0) & (F.col("duration") < 3600), F.lit(False)) & ~overlay).alias("for_labels"),
-        "stream_type",
+        "stream_type", *keep,
     ).withColumn("platform", norm("platform"))
     return out, bad
 
 
-def normalize_breaks(log: DataFrame) -> DataFrame:
+def normalize_breaks(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed UTC break intervals, one row per playout, platform and break (unparsable rows dropped)."""
-    good, _ = normalize_breaks_with_quarantine(log)
+    good, _ = normalize_breaks_with_quarantine(log, keep)
     return good.drop("stream_type")
 
 

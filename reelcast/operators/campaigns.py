@@ -60,3 +60,22 @@ def targeting_lookup(ad_sets: DataFrame, bitmaps: DataFrame, measures: DataFrame
         F.count_distinct("user").alias("users"), F.count("*").alias("breaks"), F.sum("slots").alias("slots"))
     return rules.select("ad_set_id").distinct().join(found, "ad_set_id", "left").select(
         "ad_set_id", *[(scale * F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("users", "breaks", "slots")])
+
+
+def targeting_demand(ad_sets: DataFrame, delivery: DataFrame) -> DataFrame:
+    """What advertisers bought per combination of targeting rules and year: ad sets, impressions, their goals and seconds.
+
+    ``combination`` lists an ad set's distinct rules in order, such as ``city=calder|platform!web``, so ad sets that target alike meet
+    whatever the order, case or repetition of their rules; without rules it is empty. An ad set counts in the year of its first
+    delivery. Test bookings, ad sets that delivered nothing and deliveries of ad sets that are no longer listed are left out.
+    """
+    rule = F.concat(F.lower(F.coalesce("r.attribute", F.lit(""))), F.when(F.col("r.rule_type") == "EXCLUDE", "!").otherwise("="),
+                    F.lower(F.trim(F.coalesce("r.value", F.lit("")))))
+    keys = (ad_sets.select("ad_set_id", F.explode("rules").alias("r")).where(F.col("r.rule_type").isin("INCLUDE", "EXCLUDE"))
+            .groupBy("ad_set_id").agg(F.array_join(F.array_sort(F.collect_set(rule)), "|").alias("combination")))
+    sets = ad_sets.where(~F.lower("name").contains("test")).select("ad_set_id", "impression_target", "creative_ms").distinct()
+    delivered = delivery.groupBy("ad_set_id").agg(F.sum("impressions").alias("impressions"), F.substring(F.min("cd"), 1, 4).alias("year"))
+    rows = delivered.join(sets, "ad_set_id").join(keys, "ad_set_id", "left")
+    return rows.groupBy(F.coalesce("combination", F.lit("")).alias("combination"), "year").agg(
+        F.count("*").alias("ad_sets"), F.sum("impressions").alias("impressions"), F.sum("impression_target").alias("impression_target"),
+        F.sum(F.col("impressions") * F.col("creative_ms") / 1000).alias("impression_seconds"))

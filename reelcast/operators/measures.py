@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_prefix_int
-from ..functions.segments import decode_cohort, segment_tags
-from ..functions.text import canon_language, is_free_account_type, is_paid, norm
+from ..functions.segments import decode_cohort, segment_tags, serving_tag_pairs
+from ..functions.text import canon_language, is_free_account_type, is_paid, norm, view_language
 from ..functions.times import local_date_of_ts
 from ..functions.windows import attach_totals, global_rank_and_running_sum
 from .audience import capped_watch_time
@@ -251,17 +251,33 @@ def concurrency_ad_time(concurrency: DataFrame, breaks: DataFrame, matches: Data
             .agg((60 * F.sum("users")).alias("ad_time"), F.count_distinct("time").alias("minutes")))
 
 
-def point_in_interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], time_col: str = "time",
-                           start: str = "break_start", end: str = "break_end", step_s: int = 60) -> DataFrame:
-    """Concurrency samples (one per ``step_s``) inside each interval, both ends inclusive.
+def attribute_shares(ad_time: DataFrame) -> DataFrame:
+    """How a content's ad viewing time splits over the values of each attribute in the serving tags.
 
-    Intervals are expanded to the sample times they can contain and equi-joined on keys and
-    sample time, so no interval is compared with samples of other times. ``ad_time`` is the
-    sample's users times the sampling step.
+    ``ad_time`` has the seconds of each ``content_id`` and ``ssai_tag``. Attributes that have one value everywhere are left out.
     """
-    iv = intervals.withColumn("_t", F.explode(F.sequence(F.ceil(F.col(start) / step_s) * step_s,
-                                                         F.floor(F.col(end) / step_s) * step_s, F.lit(step_s))))
-    iv = iv.where(F.ceil(F.col(start) / step_s) * step_s <= F.floor(F.col(end) / step_s) * step_s)
-    p = points.withColumn("_t", F.unix_seconds(F.col(time_col)))
-    j = iv.join(p, [*keys, "_t"]).drop("_t")
-    return j.withColumn("ad_time", F.col("users") * F.lit(float(step_s)))
+    pairs = (ad_time.select("content_id", "ad_time", F.inline(serving_tag_pairs("ssai_tag")))
+             .groupBy("content_id", "attribute", "value").agg(F.sum("ad_time").alias("ad_time")))
+    varied = pairs.groupBy("attribute").agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a != b")
+    whole = F.sum("ad_time").over(Window.partitionBy("content_id", "attribute"))
+    return pairs.join(varied, "attribute", "left_semi").select(
+        "content_id", "attribute", "value", "ad_time", F.try_divide(F.col("ad_time"), whole).alias("share"))
+
+
+def break_gaps(events: DataFrame, breaks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Viewing of each live content by language, platform and country, and how many logged breaks serve it.
+
+    An audience with none would be measured as having no ad inventory. A break for platform 'na' serves all platforms.
+    """
+    watched = F.when(F.col("watch_time") < 86400, F.col("watch_time")).otherwise(0.0)
+    audiences = (events.join(matches.select("content_id").distinct(), "content_id", "left_semi")
+                 .select("content_id", view_language().alias("language"), norm("platform").alias("platform"), norm("country").alias("country"),
+                         watched.alias("watch_time"), "dw_d_id")
+                 .groupBy("content_id", "language", "platform", "country")
+                 .agg(F.sum("watch_time").alias("watch_time"), F.count_distinct("dw_d_id").alias("devices")))
+    b = breaks.select("content_id", "language", "country", F.col("platform").alias("served"),
+                      F.struct("playout_id", "break_start", "break_end").alias("slot")).distinct()
+    served = F.coalesce((F.col("served") == F.col("platform")) | (F.col("served") == "na"), F.lit(False))  # only 'na' serves a null platform
+    return (audiences.join(b, ["content_id", "language", "country"], "left")
+            .groupBy("content_id", "language", "platform", "country")
+            .agg(F.first("watch_time").alias("watch_time"), F.first("devices").alias("devices"), F.count_distinct(F.when(served, F.col("slot"))).alias("breaks")))

@@ -23,6 +23,11 @@ def inventory_contention_daily(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.inventory_contention(read_table(spark, root, "ad_sets"), read_table(spark, root, "ad_events"))
 
 
+def targeting_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, goals and impression-seconds of every combination of targeting rules, by year."""
+    return campaigns.targeting_demand(read_table(spark, root, "ad_sets"), read_table(spark, root, "ad_set_delivery"))
+
+
 def build_targeting_index(spark: SparkSession, root: str, output: str) -> None:
     """Write the index of the quarter sample of all ad events below ``output``: bitmaps, and each row's user and slots."""
     rules = targeting_rules(read_table(spark, root, "ad_sets"))

@@ -11,6 +11,7 @@ from ..operators.overlap import watch_break_overlap as overlap_pairs
 from ..operators.targeting_config import device_price_values
 from ..session import materialize
 from ..sources import sinks
+from ..sources.logfiles import parse_break_log_lines
 from ..sources.tables import read_table
 from .params import busiest_day
 
@@ -66,6 +67,15 @@ def cohort_inventory_backfill(spark: SparkSession, root: str, first: str | None
     return sinks.read_partitions(spark, output).where(F.col("cd").isin(days))
 
 
+def break_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed breaks read from the raw lines of the broadcast logs, with the file each came from.
+
+    A file without a usable header has a row of its own that says what is wrong in ``problem``, so no log is lost in silence.
+    """
+    rows, report = parse_break_log_lines(read_table(spark, root, "break_log_lines"))
+    return brk.normalize_breaks(rows, keep=("source_file",)).unionByName(report, allowMissingColumns=True)
+
+
 def watch_event_cleaning(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Clean watch intervals for every heartbeat; invalid rows optionally written to a quarantine table."""
     cleaned = watch.watch_event_cleaning(read_table(spark, root, "watch_events"))
@@ -218,6 +228,20 @@ def cohort_tag_changes(spark: SparkSession, root: str) -> DataFrame:
     return tag_changes(read_table(spark, root, "watch_events"), _device_values(spark, root))
 
 
+def inventory_attribute_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of each live match's ad viewing time over the values of every attribute in its serving tags."""
+    from ..operators.measures import attribute_shares
+    return attribute_shares(concurrency_cohort_ad_time(spark, root))
+
+
+def break_log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Live audiences with the number of logged breaks that serve them; those with none would be measured as without inventory."""
+    from ..operators.catalogue import live_matches
+    from ..operators.measures import break_gaps
+    return break_gaps(read_table(spark, root, "watch_events"), brk.normalize_breaks(read_table(spark, root, "break_log")),
+                      live_matches(read_table(spark, root, "match_catalogue")))
+
+
 def concurrency_cohort_ad_time(spark: SparkSession, root: str) -> DataFrame:
     """Ad viewing time per live match and serving tag, from the users counted in each minute of a break."""
     from ..operators.catalogue import live_matches

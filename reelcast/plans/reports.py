@@ -180,22 +180,6 @@ def event_uplift(spark: SparkSession, root: str, before_days: int = 30) -> DataF
         F.when(during, F.col("increment")).alias("increment"))
 
 
-def targeting_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Opportunities and slots per sorted targeting-code combination and year, without disabled codes.
-
-    The ad-event table carries the codes each opportunity could serve; campaign goals and
-    durations are not in the tables, so demand is measured as opportunities and slots.
-    """
-    from ..operators.adevents import extract_targeting
-    from ..operators.targeting_config import device_price_buckets
-    ev = extract_targeting(read_table(spark, root, "ad_events"), device_price_buckets(read_table(spark, root, "targeting_config")))
-    combo = F.concat_ws("|", F.concat(F.lit("nccs="), "nccs"), F.concat(F.lit("price="), "device_price"),
-                        F.concat(F.lit("tp="), "third_party"), F.concat(F.lit("custom="), "custom"))
-    return ev.groupBy(combo.alias("combination"), F.substring("cd", 1, 4).alias("year")).agg(
-        F.count(F.lit(1)).alias("opportunities"), F.sum("break_slot_count").cast("bigint").alias("slots"),
-        F.countDistinct("dw_d_id").alias("devices"))
-
-
 def inventory_consensus(spark: SparkSession, root: str) -> DataFrame:
     """Consensus mid-roll inventory per match and tournament from the overlap and concurrency estimates."""
     from ..operators.catalogue import live_matches
@@ -208,14 +192,21 @@ def inventory_consensus(spark: SparkSession, root: str) -> DataFrame:
     return fc.inventory_consensus(est)
 
 
-def similar_tournament_match(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """For each requested tournament, the past tournament it resembles most (format, funding, type, name)."""
-    from .features import upcoming_match_features
-    up = upcoming_match_features(spark, root, run_date, only_upcoming=False)
-    targets = up.select(F.col("tournament").alias("target"), F.get("match_type", 0).alias("format"),
-                        F.get("vod_type", 0).alias("funding"), F.get("tournament_type", 0).alias("type"),
-                        F.get("tournament_name", 0).alias("name")).dropDuplicates(["target"])
-    return fc.similar_tournament(targets, read_table(spark, root, "match_history"))
+def similar_tournament_match(spark: SparkSession, root: str) -> DataFrame:
+    """For each requested season, the past tournament it resembles most (format, funding, type, name).
+
+    All fetched requests count. A season's matches may differ in format, and the types it is compared by are those that past
+    tournaments of its name had; the best of all combinations decides.
+    """
+    from ..operators.requests import parse_snapshots
+    text = lambda c: F.lower(F.trim(c))
+    history = read_table(spark, root, "match_history")
+    good, _ = parse_snapshots(read_table(spark, root, "forecast_requests"))
+    wanted = good.select(text("r.seasonName").alias("target"), text("r.tournamentType").alias("funding"), text("r.tournamentName").alias("name"),
+                         F.explode(F.coalesce("r.matchDetails", "r.matchDetailsResponses")).alias("m"))
+    wanted = wanted.where("target IS NOT NULL").select("target", "funding", "name", text("m.tournamentCategory").alias("format")).distinct()
+    types = history.select(F.col("tournament").alias("name"), F.get("tournament_type", 0).alias("type")).distinct()
+    return fc.similar_tournament(wanted.join(types, "name", "left"), history)
 
 
 def share_error_by_dimension(spark: SparkSession, root: str, facts_path: str | None = None) -> DataFrame:

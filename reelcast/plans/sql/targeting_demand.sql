@@ -1,16 +1,10 @@
--- Opportunities, slots and devices per targeting-code combination and year.
-WITH pm AS (SELECT map(list(m.value), list(m.bucket)) AS pmap FROM targeting_config, unnest(value_map) AS u(m) WHERE tag_type = 'DevicePriceTag'),
-x AS (
-  SELECT *, coalesce(list_transform(string_split(user_segment, ','), lambda v: trim(v)), []) AS tags,
-    coalesce(list_transform(string_split(custom_tags, ','), lambda v: trim(v)), []) AS customs
-  FROM ad_events, pm
-), y AS (
-  SELECT *,
-    coalesce(nullif(array_to_string(list_sort(list_distinct(list_filter(tags, lambda v: starts_with(v, 'NCCS_')))), ','), ''), 'other') AS nccs,
-    coalesce(nullif(array_to_string(list_sort(list_distinct(list_filter(list_transform(tags, lambda v: element_at(pmap, v)[1]), lambda v: v IS NOT NULL))), ','), ''), 'other') AS device_price,
-    coalesce(nullif(array_to_string(list_sort(list_distinct(list_filter(tags, lambda v: regexp_full_match(v, '[PE][0-9A-Z]{2}')))), ','), ''), 'other') AS third_party,
-    coalesce(nullif(array_to_string(list_sort(list_distinct(list_filter(customs, lambda v: NOT ends_with(v, '_NA')))), ','), ''), 'other') AS custom
-  FROM x)
-SELECT 'nccs=' || nccs || '|price=' || device_price || '|tp=' || third_party || '|custom=' || custom AS combination,
-  substr(cd, 1, 4) AS year, count(*) AS opportunities, sum(break_slot_count)::BIGINT AS slots, count(DISTINCT dw_d_id) AS devices
-FROM y GROUP BY ALL
+-- Impressions, goals and impression-seconds per combination of targeting rules and year of first delivery.
+WITH k AS (
+  SELECT ad_set_id, array_to_string(list_sort(list(DISTINCT
+    lower(coalesce(r.attribute, '')) || CASE r.rule_type WHEN 'EXCLUDE' THEN '!' ELSE '=' END || lower(trim(coalesce(r.value, ''))))), '|') AS combination
+  FROM ad_sets, unnest(rules) AS u(r) WHERE r.rule_type IN ('INCLUDE', 'EXCLUDE') GROUP BY ad_set_id
+), d AS (SELECT ad_set_id, sum(impressions) AS impressions, substr(min(cd), 1, 4) AS year FROM ad_set_delivery GROUP BY ad_set_id)
+SELECT coalesce(combination, '') AS combination, year, count(*) AS ad_sets, sum(impressions)::BIGINT AS impressions,
+  sum(impression_target)::BIGINT AS impression_target, sum(impressions * creative_ms / 1000) AS impression_seconds
+FROM d JOIN (SELECT DISTINCT ad_set_id, impression_target, creative_ms FROM ad_sets WHERE name NOT ILIKE '%test%') USING (ad_set_id)
+LEFT JOIN k USING (ad_set_id) GROUP BY ALL

@@ -74,6 +74,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ad_set_id", S), ("campaign_id", S), ("name", S), ("impression_target", L), ("creative_ms", L),
         ("start_date", S), ("end_date", S), ("priority", I), ("enabled", B), ("deleted", B),
         ("rules", T.ArrayType(_schema(("rule_type", S), ("attribute", S), ("value", S), ("serving_tag", S))))),
+    "ad_set_delivery": _schema(("ad_set_id", S), ("hr", S), ("impressions", L), ("cd", S)),
+    "break_log_lines": _schema(("source_file", S), ("line_no", I), ("line", S)),
     "season_venues": _schema(("sportsseasonid", S), ("first_date", S), ("last_date", S), ("country", S)),
 }
 

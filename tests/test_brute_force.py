@@ -1,5 +1,6 @@
 """Request-driven jobs checked against plain-Python brute force over the same rows."""
 
+import json
 import math
 
 import pytest
@@ -24,27 +25,38 @@ def test_unseen_values_brute_force(spark, frames):
     assert got == score - train
 
 
-def test_similar_tournament_brute_force(spark, frames):
-    root, history, upcoming = frames
-    got = {r.target: (r.tournament, r.score) for r in reports.similar_tournament_match(spark, root).collect()}
-    past = {(r.tournament, (r.match_type or [None])[0], (r.vod_type or [None])[0], (r.tournament_type or [None])[0])
-            for r in history.collect()}
-    targets = {}
-    for r in upcoming.collect():
-        targets.setdefault(r.tournament, (r.match_type[0], r.vod_type[0], r.tournament_type[0], r.tournament_name[0]))
-    for t, (fmt, fund, typ, name) in targets.items():
-        best = None
-        for (pt, pf, pv, py) in past:
-            s = 0
-            for a, b in ((fmt, pf), (fund, pv), (typ, py), (name, pt)):
-                if a is None or b is None or a != b:
-                    break
-                s += 1
-            key = (-s, pt, pf or "", pv or "", py or "")
-            if best is None or key < best[0]:
-                best = (key, pt, s)
-        exp = (best[1] if best and best[2] > 0 else None, best[2] if best else 0)
-        assert got[t] == exp, t
+def _season_tuples(bodies, past):
+    """(season, format, funding, type, name) of every request that can be read, in plain Python."""
+    text = lambda v: None if v is None else str(v).strip().lower()
+    for body in bodies:
+        try:
+            r = json.loads(body)
+        except ValueError:
+            continue
+        for m in r.get("matchDetails") or r.get("matchDetailsResponses") or []:
+            name = text(r.get("tournamentName"))
+            for kind in {p[3] for p in past if p[0] == name and name is not None} or {None}:
+                yield text(r.get("seasonName")), text(m.get("tournamentCategory")), text(r.get("tournamentType")), kind, name
+
+
+def test_similar_tournament_brute_force(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        root = data_root(folder)
+        past = {(r.tournament, (r.match_type or [None])[0], (r.vod_type or [None])[0], (r.tournament_type or [None])[0])
+                for r in read_table(spark, root, "match_history").collect()}
+        best = {}
+        for season, *wanted in _season_tuples([r.body for r in read_table(spark, root, "forecast_requests").collect()], past):
+            for tournament, *known in past:
+                score = 0
+                for a, b in zip(wanted, [*known, tournament]):
+                    if a is None or a != b:
+                        break
+                    score += 1
+                key = (-score, tournament if score else "")
+                best[season] = min(best.get(season, key), key)
+        best.pop(None, None)
+        got = {r.target: (-r.score, r.tournament or "") for r in reports.similar_tournament_match(spark, root).collect()}
+        assert got == best and best
 
 
 def test_similar_match_forecast_brute_force(spark, frames):

@@ -149,3 +149,20 @@ def active_subscribers(subs: DataFrame, watch: DataFrame, first: str, last: str)
             .join(active, ["ds", "plan"], "left")
             .select("ds", "plan", "subscribers", F.coalesce("active", F.lit(0)).alias("active"))
             .withColumn("active_share", F.col("active") / F.col("subscribers")))
+
+
+def event_uplift(actives: DataFrame, events: DataFrame, before_days: int = 30) -> DataFrame:
+    """Extra actives of every segment on each day of every event, as difference in differences.
+
+    ``actives`` has a row per ``segment`` and ``ds``: ``actives``, and ``control``, a count that the events leave alone. ``events`` has ``event``,
+    ``first`` and ``last``. What a segment had without the event is expected to follow its control, in the proportion of the two on
+    the ``before_days`` days before the event that belong to no event. ``uplift`` is what it had beyond that; both are null where the
+    days before have no control.
+    """
+    busy = events.select(F.explode(F.sequence("first", "last")).alias("ds")).distinct()
+    calm = actives.join(busy, "ds", "left_anti")
+    spans = events.select("event", "first", "last", F.explode(F.sequence(F.date_sub("first", before_days), F.date_sub("first", 1))).alias("ds"))
+    before = spans.join(calm, "ds").groupBy("event", "segment").agg(F.try_divide(F.sum("actives"), F.sum("control")).alias("ratio"))
+    during = events.select("event", F.explode(F.sequence("first", "last")).alias("ds")).join(actives, "ds")
+    rows = during.join(before, ["event", "segment"], "left").withColumn("expected", F.col("ratio") * F.col("control"))
+    return rows.select("event", "segment", "ds", "actives", "expected", (F.col("actives") - F.col("expected")).alias("uplift"))

@@ -1,8 +1,9 @@
-"""Daily series forecasts as an additive ridge regression, fitted for many series at once.
+"""Daily series forecasts as a penalised additive regression, fitted for many series at once.
 
 The model follows the additive form of Taylor and Letham (2018): a piecewise-linear trend with
 hinge terms at changepoints, Fourier terms for weekly and yearly seasons, and indicators for
-event days. Ridge penalties stand in for prior scales. The design matrix is kept in long form
+event days. An L1 penalty on the slope and its changes leaves the trend flat unless the data bend it,
+and seasons are shrunk; both penalties grow with the noise of a series. The design matrix is kept in long form
 (series, ds, term, x); the normal equations X'X and X'y are Spark aggregations per series, so the
 only per-series Python work is solving a small p x p system in ``applyInPandas``.
 """
@@ -44,9 +45,14 @@ def _fixed_terms(t, day_number):
 
 
 def _event_days(calendar: DataFrame | None) -> DataFrame | None:
-    """(ds, j) for every day covered by an event's window, one term per event name."""
+    """(ds, j) for every day covered by an event's window: one term per event name, and one each that all single days and all ranges share.
+
+    An event that has not been seen yet then moves the series as others have.
+    """
     if calendar is None:
         return None
+    lasting = F.coalesce("lower_window", F.lit(0)) + F.coalesce("upper_window", F.lit(0)) > 0
+    calendar = calendar.unionByName(calendar.withColumn("holiday", F.when(lasting, " any range").otherwise(" any day")))
     names = calendar.select("holiday").distinct().withColumn(
         "j", F.row_number().over(Window.orderBy("holiday")) + F.lit(FIRST_EVENT_TERM - 1))
     days = calendar.select("holiday", F.explode(F.sequence(
@@ -68,61 +74,93 @@ def design(points: DataFrame, scales: DataFrame, events: DataFrame | None) -> Da
     return fixed.unionByName(ev)
 
 
-def _solver(penalties: dict[str, float]):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["series"].iloc[0]
-        p = int(max(pdf["i"].max(), pdf["j"].max())) + 1
-        a = np.zeros((p, p))
-        b = np.zeros(p)
-        xtx = pdf[pdf["kind"] == "xx"]
-        a[xtx["i"].to_numpy(int), xtx["j"].to_numpy(int)] = xtx["v"].to_numpy()
-        xty = pdf[pdf["kind"] == "xy"]
-        b[xty["i"].to_numpy(int)] = xty["v"].to_numpy()
-        reg = np.zeros(p)
-        reg[2:2 + N_CHANGEPOINTS] = penalties["changepoint"]
-        reg[2 + N_CHANGEPOINTS:FIRST_EVENT_TERM] = penalties["season"]
-        reg[FIRST_EVENT_TERM:] = penalties["event"]
-        beta = np.linalg.lstsq(a + np.diag(reg), b, rcond=None)[0]
-        return pd.DataFrame({"series": key, "j": np.arange(p, dtype=np.int32), "beta": beta})
-    return solve
+#: How far slopes, seasons and event days usually go, in units of the series' mean. A slope is over the whole span.
+TREND_SCALE, SEASON_SCALE, EVENT_SCALE = 0.02, 0.05, 10.0
 
 
-def forecast_series(series: DataFrame, horizon: int = 365, calendar: DataFrame | None = None,
-                    changepoint_penalty: float = 1.0, season_penalty: float = 0.1, event_penalty: float = 0.1,
-                    interval_z: float = 1.96) -> DataFrame:
-    """Fit every series (series, ds, y) and forecast ``horizon`` days past its last point.
+def solve_penalised(a: np.ndarray, b: np.ndarray, total: float, n: float, scales: tuple[float, float, float]) -> np.ndarray:
+    """Coefficients by coordinate descent on X'X, X'y and y'y of ``n`` days.
 
-    Returns (series, ds, y, yhat, yhat_lower, yhat_upper) for history and horizon; bounds are
-    yhat +- z x the series' in-sample residual deviation. The series count people or slots, so none
-    of the three goes below 0. ``trend``, ``weekly``, ``yearly`` and ``events`` are the parts that
-    yhat is the sum of before that.
+    Slope terms have a Laplace prior, seasons and events a normal one, so each penalty is the noise variance over the prior's scale. The
+    variance is estimated anew in every pass.
     """
-    s = series.where(F.col("y").isNotNull()).select("series", F.col("ds").cast("date").alias("ds"),
-                                                    F.col("y").cast("double").alias("y"))
-    scales = s.groupBy("series").agg(
+    trend, season, event = scales
+    beta = np.linalg.lstsq(a, b, rcond=None)[0]
+    for _ in range(2_000):
+        before = beta.copy()
+        noise = max((total - 2 * b @ beta + beta @ a @ beta) / n, 1e-9)
+        for j in np.flatnonzero(np.diag(a)):
+            rest = b[j] - a[j] @ beta + a[j, j] * beta[j]
+            if j == 0:
+                beta[j] = rest / a[j, j]
+            elif j < FIRST_WEEKLY_TERM:
+                beta[j] = np.sign(rest) * max(abs(rest) - noise / trend, 0) / a[j, j]
+            else:
+                beta[j] = rest / (a[j, j] + noise / (season if j < FIRST_EVENT_TERM else event) ** 2)
+        if np.abs(beta - before).max() < 1e-8:
+            break
+    return beta
+
+
+def _solver(scales: tuple[float, float, float]):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = {kind: part for kind, part in pdf.groupby("kind")}
+        p = int(pdf[["i", "j"]].max().max()) + 1
+        a, b = np.zeros((p, p)), np.zeros(p)
+        a[rows["xx"]["i"].to_numpy(int), rows["xx"]["j"].to_numpy(int)] = rows["xx"]["v"].to_numpy()
+        b[rows["xy"]["i"].to_numpy(int)] = rows["xy"]["v"].to_numpy()
+        beta = solve_penalised(a, b, float(rows["yy"]["v"].iloc[0]), a[0, 0], scales)
+        return pd.DataFrame({"series": pdf["series"].iloc[0], "j": np.arange(p, dtype=np.int32), "beta": beta})
+    return solve
+
+
+def fit_series(s: DataFrame, events: DataFrame | None, scales: tuple[float, float, float]) -> tuple[DataFrame, DataFrame]:
+    """Coefficients (series, j, beta) of every series (series, ds, y), and the spans and means they refer to."""
+    spans = s.groupBy("series").agg(
         F.min("ds").alias("_t0"), F.greatest(F.datediff(F.max("ds"), F.min("ds")), F.lit(1)).cast("double").alias("_span"),
-        F.max("ds").alias("_last"), F.greatest(F.max(F.abs("y")), F.lit(1e-9)).alias("_ys"))
-    events = _event_days(calendar)
-    x = design(s.select("series", "ds"), scales.select("series", "_t0", "_span"), events)
-    ys = s.join(scales.select("series", "_ys"), "series").select("series", "ds", (F.col("y") / F.col("_ys")).alias("yn"))
+        F.max("ds").alias("_last"), F.greatest(F.avg(F.abs("y")), F.lit(1e-9)).alias("_ys"))
+    x = design(s.select("series", "ds"), spans.select("series", "_t0", "_span"), events)
+    ys = s.join(spans.select("series", "_ys"), "series").select("series", "ds", (F.col("y") / F.col("_ys")).alias("yn"))
     xtx = (x.alias("a").join(x.alias("b"), ["series", "ds"])
            .groupBy("series", F.col("a.j").alias("i"), F.col("b.j").alias("j"))
            .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("v")).withColumn("kind", F.lit("xx")))
     xty = (x.join(ys, ["series", "ds"]).groupBy("series", F.col("j").alias("i"))
            .agg(F.sum(F.col("x") * F.col("yn")).alias("v")).withColumn("j", F.lit(0)).withColumn("kind", F.lit("xy")))
-    normal = xtx.unionByName(xty)
-    penalties = {"changepoint": changepoint_penalty, "season": season_penalty, "event": event_penalty}
-    beta = normal.groupBy("series").applyInPandas(_solver(penalties), "series string, j int, beta double")
-    grid = scales.select("series", F.explode(F.sequence("_t0", F.date_add("_last", horizon))).alias("ds"))
-    xg = design(grid, scales.select("series", "_t0", "_span"), events)
+    yty = ys.groupBy("series").agg(F.sum(F.col("yn") * F.col("yn")).alias("v")).withColumns({"i": F.lit(0), "j": F.lit(0), "kind": F.lit("yy")})
+    normal = xtx.unionByName(xty).unionByName(yty)
+    return normal.groupBy("series").applyInPandas(_solver(scales), "series string, j int, beta double"), spans
+
+
+def predict_series(points: DataFrame, beta: DataFrame, spans: DataFrame, events: DataFrame | None) -> DataFrame:
+    """``yhat``, not below 0, and the parts it is the sum of before that, for (series, ds) points inside or outside the fitted span."""
+    x = design(points, spans.select("series", "_t0", "_span"), events)
     part = F.col("x") * F.col("beta") * F.col("_ys")
     starts = {"trend": 0, "weekly": FIRST_WEEKLY_TERM, "yearly": FIRST_YEARLY_TERM, "events": FIRST_EVENT_TERM, "": 1 << 30}
     bounds = list(starts.items())
     parts = [F.coalesce(F.sum(F.when((F.col("j") >= a) & (F.col("j") < b), part)), F.lit(0.0)).alias(name)
              for (name, a), (_, b) in zip(bounds, bounds[1:])]
-    yhat = (xg.join(beta, ["series", "j"]).join(scales.select("series", "_ys"), "series").groupBy("series", "ds")
+    return (x.join(beta, ["series", "j"]).join(spans.select("series", "_ys"), "series").groupBy("series", "ds")
             .agg(F.greatest(F.sum(part), F.lit(0.0)).alias("yhat"), *parts))
-    out = yhat.join(s, ["series", "ds"], "left")
+
+
+def _known(series: DataFrame) -> DataFrame:
+    return series.where(F.col("y").isNotNull()).select("series", F.col("ds").cast("date").alias("ds"), F.col("y").cast("double").alias("y"))
+
+
+def forecast_series(series: DataFrame, horizon: int = 365, calendar: DataFrame | None = None, trend_scale: float = TREND_SCALE,
+                    season_scale: float = SEASON_SCALE, event_scale: float = EVENT_SCALE, interval_z: float = 1.96) -> DataFrame:
+    """Fit every series (series, ds, y) and forecast ``horizon`` days past its last point.
+
+    Returns (series, ds, y, yhat, yhat_lower, yhat_upper) for history and horizon; bounds are
+    yhat +- z x the series' in-sample residual deviation. The series count people or slots, so none
+    of the three goes below 0. ``trend``, ``weekly``, ``yearly`` and ``events`` are the parts that
+    yhat is the sum of before that.
+    """
+    s = _known(series)
+    events = _event_days(calendar)
+    beta, spans = fit_series(s, events, (trend_scale, season_scale, event_scale))
+    grid = spans.select("series", F.explode(F.sequence("_t0", F.date_add("_last", horizon))).alias("ds"))
+    out = predict_series(grid, beta, spans, events).join(s, ["series", "ds"], "left")
     sigma = out.where(F.col("y").isNotNull()).groupBy("series").agg(
         F.coalesce(F.stddev_samp(F.col("y") - F.col("yhat")), F.lit(0.0)).alias("_sd"))
     return out.join(sigma, "series", "left").select(
@@ -131,6 +169,31 @@ def forecast_series(series: DataFrame, horizon: int = 365, calendar: DataFrame |
         (F.col("yhat") + F.lit(interval_z) * F.col("_sd")).alias("yhat_upper"), "trend", "weekly", "yearly", "events")
 
 
+def holdout_errors(series: DataFrame, periods: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Score every series in each period (``period``, ``first``, ``last``) as if the period's values were unknown.
+
+    Days before and after a period are known. All copies of the series, each with another gap, are fitted in one pass. ``baseline_wape`` is the
+    weighted error of the mean of the known values on the same weekday, or of all if there are none.
+    """
+    s = _known(series)
+    copies = s.join(F.broadcast(periods.select("period", "first", "last")), F.lit(True)).select(  # a short list of calendar periods
+        F.to_json(F.struct("period", "series")).alias("copy"), "period", "series", "first", "last", "ds", "y",
+        F.col("ds").between(F.col("first"), F.col("last")).alias("hidden"))
+    inside, outside = copies.where("hidden"), copies.where("not hidden")
+    known = outside.select(F.col("copy").alias("series"), "ds", "y")
+    events = _event_days(calendar)
+    beta, spans = fit_series(known, events, (TREND_SCALE, SEASON_SCALE, EVENT_SCALE))
+    guess = predict_series(inside.select(F.col("copy").alias("series"), "ds"), beta, spans, events).select(F.col("series").alias("copy"), "ds", "yhat")
+    weekday = outside.groupBy("copy", F.weekday("ds").alias("weekday")).agg(F.avg("y").alias("same_day"))
+    overall = outside.groupBy("copy").agg(F.avg("y").alias("any_day"))
+    rows = (inside.join(guess, ["copy", "ds"]).withColumn("weekday", F.weekday("ds")).join(weekday, ["copy", "weekday"], "left").join(overall, "copy"))
+    error, plain = F.abs(F.col("yhat") - F.col("y")), F.abs(F.coalesce("same_day", "any_day") - F.col("y"))
+    return rows.groupBy("period", "series", "first", "last").agg(
+        F.count("*").alias("days"), F.sum("y").alias("actual"), F.avg(F.when(F.col("y") != 0, error / F.abs("y"))).alias("mape"),
+        F.try_divide(F.sum(error), F.sum(F.abs("y"))).alias("wape"),
+        F.try_divide(F.abs(F.sum("yhat") - F.sum("y")), F.sum("y")).alias("total_error"), F.try_divide(F.sum(plain), F.sum(F.abs("y"))).alias("baseline_wape"))
+
+
 def rolling_origin_folds(series: DataFrame, initial: int = 270, step: int = 90, horizon: int = 90) -> DataFrame:
     """Fold table (series, fold, cutoff): the first cutoff after ``initial`` days, then every ``step`` days.
 

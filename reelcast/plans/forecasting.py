@@ -193,3 +193,14 @@ def rolling_origin_backtest(spark: SparkSession, root: str, initial: int = 270,
     s = dau.select(F.lit("vv").alias("series"), "ds", F.col("vv").cast("double").alias("y")).unionByName(
         placement_series(spark, root))
     return ser.backtest_series(s, initial, step, horizon, reqjobs.event_calendar(spark, root))
+
+
+def tournament_holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well daily actives of each past tournament are forecast from the days before and after it."""
+    from ..operators.catalogue import live_matches, with_match_day
+    dau = daily_active_users(read_table(spark, root, "daily_watch"))
+    s = dau.select("ds", F.inline(F.array(*[F.struct(F.lit(c).alias("series"), F.col(c).alias("y")) for c in ("vv", "sub_vv")])))
+    matches = with_match_day(live_matches(read_table(spark, root, "match_catalogue"))).where("season_id IS NOT NULL")
+    periods = matches.groupBy(F.col("season_id").alias("period")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    return ser.holdout_errors(s, periods, reqjobs.event_calendar(spark, root)).withColumnsRenamed(
+        {"period": "season_id", "first": "first_date", "last": "last_date"})

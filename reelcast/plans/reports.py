@@ -155,31 +155,6 @@ def segment_blend(spark: SparkSession, root: str) -> DataFrame:
     return fc.blend_segments(rows)
 
 
-def event_uplift(spark: SparkSession, root: str, before_days: int = 30) -> DataFrame:
-    """Extra free actives during the latest tournament, estimated against paid actives as control.
-
-    increment = free mean before x (paid mean during / paid mean before) - free mean during,
-    added to every free value of the event days.
-    """
-    from ..operators.audience import daily_active_users
-    from ..operators.catalogue import live_matches, with_match_day
-    dau = daily_active_users(read_table(spark, root, "daily_watch"))
-    m = with_match_day(live_matches(read_table(spark, root, "match_catalogue")))
-    last_t = m.orderBy(F.desc("start_time")).select("tournament_id").limit(1)
-    span = m.join(last_t, "tournament_id").agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    from ..functions.windows import attach_totals
-    d = attach_totals(dau, span)
-    during = (F.col("ds") >= F.col("a")) & (F.col("ds") <= F.col("b"))
-    before = (F.col("ds") < F.col("a")) & (F.col("ds") >= F.date_sub("a", before_days))
-    stats = d.agg(F.avg(F.when(before, F.col("free_vv"))).alias("fb"), F.avg(F.when(during, F.col("free_vv"))).alias("fd"),
-                  F.avg(F.when(before, F.col("sub_vv"))).alias("cb"), F.avg(F.when(during, F.col("sub_vv"))).alias("cd"))
-    inc = stats.select((F.col("fb") * F.try_divide(F.col("cd"), F.col("cb")) - F.col("fd")).alias("increment"))
-    return attach_totals(d, inc).select(
-        "ds", F.col("free_vv").cast("double").alias("observed"), during.alias("in_event"),
-        F.when(during, F.col("free_vv") + F.coalesce("increment", F.lit(0.0))).otherwise(F.col("free_vv").cast("double")).alias("adjusted"),
-        F.when(during, F.col("increment")).alias("increment"))
-
-
 def inventory_consensus(spark: SparkSession, root: str) -> DataFrame:
     """Consensus mid-roll inventory per match and tournament from the overlap and concurrency estimates."""
     from ..operators.catalogue import live_matches

@@ -2,7 +2,7 @@
 
 Equal values get equal pseudonyms everywhere, and different values get different ones, so records stay linked. A
 Feistel network makes the permutation: one half of a value is shifted by a keyed digest of the other, in turns. All of it
-is SQL expressions.
+is SQL expressions. The key is a row that they read, never a part of them, so it stands in no plan and no event log.
 """
 
 from __future__ import annotations
@@ -50,11 +50,11 @@ def _feistel(left: Column, right: Column, shift) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), F.struct(left.alias("a"), right.alias("b")), turn)
 
 
-def _digest(key: str, *parts: Column) -> Column:
-    return F.sha2(F.concat_ws("\x1f", F.lit(key), *[p.cast("string") for p in parts]), 512)
+def _digest(key: Column, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("\x1f", key, *[p.cast("string") for p in parts]), 512)
 
 
-def permute_text(value: Column, key: str, hexadecimal: bool = False) -> Column:
+def permute_text(value: Column, key: Column, hexadecimal: bool = False) -> Column:
     """Permute the digits and letters of ``value`` within their kinds; other characters keep their places."""
     def shift(half: Column, other: Column, r: Column, _: bool) -> Column:
         def moved(digest: Column) -> Column:
@@ -73,7 +73,30 @@ def permute_text(value: Column, key: str, hexadecimal: bool = False) -> Column:
     return _let(mixed, lambda s: F.concat(s["a"], s["b"]))
 
 
-def permute_number(left: Column, right: Column, left_size: int, right_size: int, key: str) -> Column:
+def _in_places(value: Column, changed) -> Column:
+    """``value`` with ``changed(digits)`` in the places of its digits, so that a number has one pseudonym however it is printed.
+
+    Null where ``changed`` is null.
+    """
+    def filled(digits: Column) -> Column:
+        nth = lambda i: F.char_length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", ""))
+        place = lambda c, i: F.when(c.rlike("[0-9]"), F.substring(digits, nth(i), F.lit(1))).otherwise(c)
+        return F.when(digits.isNotNull(), F.array_join(F.transform(F.split(value, ""), place), ""))
+
+    return _let(_let(F.regexp_replace(value, "[^0-9]", ""), changed), filled)
+
+
+def _social(value: Column, key: Column) -> Column:
+    """The first valid number on the way that repeated permutation takes from a valid one, so different numbers stay different.
+
+    One in nine is not valid, so 24 steps are as good as any number of them.
+    """
+    valid = lambda v: v.rlike(f"^(?:{PATTERNS['social']})$")
+    step = lambda v: permute_text(v, key)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(24)), step(value), lambda v, _: F.when(valid(v), v).otherwise(step(v)))
+
+
+def permute_number(left: Column, right: Column, left_size: int, right_size: int, key: Column) -> Column:
     """Permute pairs of numbers from 0 up to ``left_size`` and ``right_size``, as a struct of ``a`` and ``b``."""
     def shift(half: Column, other: Column, r: Column, is_left: bool) -> Column:
         by = F.conv(F.substring(_digest(key, r, other), 1, 12), 16, 10).cast("long")
@@ -113,17 +136,19 @@ def _pattern(text: Column) -> Column:
     return F.when(text.rlike("[0-9]{4}[ -]?[0-9]{4}"), _let(valid, with_cards)).otherwise(plain)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """A valid card number becomes another valid one: all digits but the check digit are permuted."""
     def renewed(body: Column) -> Column:
-        check = F.pmod(-_luhn(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))), F.lit(10))
-        return F.concat(body, check.cast("string"))
+        return F.concat(body, F.pmod(-_luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+
+    def changed(digits: Column) -> Column:
+        body = permute_text(F.substring(digits, F.lit(1), F.char_length(digits) - 1), key)
+        return F.when(_luhn(digits) % 10 == 0, _let(body, renewed))
 
-    valid = _luhn(F.regexp_replace(value, "[ -]", "")) % 10 == 0
-    return F.when(valid, _let(permute_text(F.substring(value, F.lit(1), F.char_length(value) - 1), key), renewed)).otherwise(value)
+    return F.coalesce(_in_places(value, changed), value)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     def renewed(s: Column) -> Column:
         return F.concat_ws(".", *[F.floor(s[h] / 256).cast("string") if not low else (s[h] % 256).cast("string")
                                   for h in "ab" for low in (0, 1)])
@@ -132,23 +157,25 @@ def _address(value: Column, key: str) -> Column:
     return _let(permute_number(part(1) * 256 + part(2), part(3) * 256 + part(4), 1 << 16, 1 << 16, key), renewed)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     renewed = lambda s: F.date_add(F.lit(FIRST_DAY).cast("date"), (s["a"] * HIGH_DAYS + s["b"]).cast("int")).cast("string")
     moved = _let(permute_number(F.floor(day / HIGH_DAYS), day % HIGH_DAYS, LOW_DAYS, HIGH_DAYS, key), renewed)
     return F.when(day.isNull(), value).otherwise(moved)  # such as 30 February
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value that a pattern found. What turns out to be invalid stays as it is."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
-    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return (F.when(is_a("email"), F.concat(permute_text(name, f"{key}/email"), F.lit("@"), host))
-            .when(is_a("secret"), permute_text(value, f"{key}/secret", hexadecimal=True))
-            .when(is_a("address"), _address(value, f"{key}/address"))
-            .when(is_a("date"), _date(value, f"{key}/date"))
-            .when(is_a("phone") | is_a("social"), permute_text(value, f"{key}/number"))
-            .otherwise(_card(value, f"{key}/card")))
+    of = lambda kind: F.concat(key, F.lit(f"/{kind}"))
+    name, host = F.substring_index(F.lower(value), "@", 1), F.substring_index(value, "@", -1)
+    return (F.when(is_a("email"), F.concat(permute_text(name, of("email")), F.lit("@"), host))
+            .when(is_a("secret"), permute_text(value, of("secret"), hexadecimal=True))
+            .when(is_a("address"), _address(value, of("address")))
+            .when(is_a("date"), _date(value, of("date")))
+            .when(is_a("social"), _social(value, of("number")))
+            .when(is_a("phone"), _in_places(value, lambda digits: permute_text(digits, of("number"))))
+            .otherwise(_card(value, of("card"))))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_column: str = "n_replaced") -> DataFrame:
@@ -156,14 +183,18 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
 
     ``key`` is secret: whoever has it can undo the permutation. Found are e-mail addresses (the part before the @ is
     replaced), hexadecimal secrets, IPv4 addresses, ISO dates from 1800 to 2199, telephone and social security numbers, and
-    card numbers whose check digit is right, also with other numbers beside them. A null text stays null with 0 values.
+    card numbers whose check digit is right, also with other numbers beside them. The case of letters before the @ and the way a number
+    is printed don't matter. A null text stays null with 0 values. A column that is called ``count_column`` already is replaced.
     """
-    found, new, pattern = fresh_name(docs, "found"), fresh_name(docs, "pseudonyms"), fresh_name(docs, "pattern")
+    docs = docs.drop(count_column)
+    found, new, pattern, secret = [fresh_name(docs, name) for name in ("found", "pseudonyms", "pattern", "secret")]
+    secrets = docs.sparkSession.createDataFrame([(key,)], "secret string")
     text = F.col(text_column)
     # Most texts hold neither a digit nor an @, and nothing else needs the patterns.
     marked = docs.withColumn(pattern, F.when(text.rlike("[0-9@]"), _pattern(text)))
     marked = marked.withColumn(found, F.regexp_extract_all(text, F.col(pattern), F.lit(0)))
-    marked = marked.withColumn(new, F.transform(found, lambda v: pseudonym(v, key)))
+    marked = marked.withColumn(secret, secrets.scalar())
+    marked = marked.withColumn(new, F.transform(found, lambda v: pseudonym(v, F.col(secret))))
     between = F.split(text, F.col(pattern), -1)
     whole = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip(F.col(found).alias("old"), F.col(new).alias("new")), lambda p: p["old"] != p["new"]))

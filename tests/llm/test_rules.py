@@ -1,8 +1,12 @@
 """Text statistics and outliers, repeated passages, and pseudonyms."""
 
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
 
+from pyspark.sql import functions as F
 from small_documents import table
 
 from reelcast.llm.line_windows import drop_repeated_passages
@@ -139,3 +143,47 @@ def test_clean_texts_are_left_alone(spark, odd_documents):
     clashing = odd_documents.selectExpr("*", "1 found", "2 pseudonyms")
     assert pseudonymize(clashing, "key").columns == [*clashing.columns, "n_replaced"]
     assert pseudonymize(clashing, "key").count() == odd_documents.count()
+
+
+def _one(text):
+    return re.sub("[^0-9]", "", text)
+
+
+def test_one_pseudonym_for_all_ways_to_write_a_value(spark):
+    """Well-known test numbers and made-up addresses."""
+    same = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["+1 415 555 0132", "+1-415-555-0132", "+1 (415) 555-0132"], ["Ann.B@x.org", "ann.b@x.org"]]
+    texts = [t for group in same for t in group]
+    new = [r.text for r in sorted(pseudonymize(table(spark, texts), "key").collect(), key=lambda r: r.doc_id)]
+    assert len({_one(t) for t in new[:3]}) == 1 and len({_one(t) for t in new[3:6]}) == 1 and new[6] == new[7]
+    for old, text in zip(texts[:6], new):
+        assert re.sub("[0-9]", "0", old) == re.sub("[0-9]", "0", text) and old != text
+
+
+def test_social_security_numbers_stay_valid(spark):
+    """Made-up numbers."""
+    texts = [f"{area:03}-{group:02}-{serial:04}" for area in (1, 123, 665, 667, 899) for group in (1, 50, 99) for serial in range(1, 9999, 250)]
+    new = [r.text for r in pseudonymize(table(spark, texts), "key").collect()]
+    assert len(set(new)) == len(texts) and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}", t) for t in new)
+
+
+def test_an_old_count_is_replaced(spark):
+    docs = table(spark, ["ann@x.org"]).withColumn("n_replaced", F.lit("old"))
+    out = pseudonymize(docs, "key")
+    assert out.columns == docs.columns and out.first().n_replaced == 1
+
+
+def test_the_event_log_has_no_key(tmp_path):
+    """A run of its own, since a session's event log is set when it starts."""
+    script = """
+import sys
+from reelcast.session import build_session
+from reelcast.llm.pseudonyms import pseudonymize
+spark = build_session("local[2]", "log", 2, {"spark.eventLog.enabled": "true", "spark.eventLog.dir": "file://" + sys.argv[1]})
+docs = spark.createDataFrame([(1, "ann@x.org 4111 1111 1111 1111")], "doc_id long, text string")
+assert "ann" not in pseudonymize(docs, "key-that-nobody-may-see").first().text
+spark.stop()
+"""
+    done = subprocess.run([sys.executable, "-c", script, str(tmp_path)], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    logs = [p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()]
+    assert sum(map(len, logs)) > 10_000 and not any(b"nobody-may-see" in log for log in logs)

@@ -48,7 +48,7 @@ def _parts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts to token ids. Words are looked up by a 64-bit hash before the tokenizer is asked.
 
-    About ``memory`` words are remembered between calls, and texts are taken in groups of ten bytes for each of them.
+    Special tokens that stand in a text get their own ids, as the library has it by default. About ``memory`` words are remembered between calls, and texts are taken in groups of ten bytes for each of them.
     """
 
     def __init__(self, model: str, memory: int = 400_000):
@@ -63,9 +63,9 @@ class Encoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
             from tokenizers import Tokenizer
             self.tokenizer = Tokenizer.from_str(self.model)
-            self.tokenizer.encode_special_tokens = True
-        # Words led by one space are encoded in one call, with line feeds between them.
-        plain = {h: p for h, p in parts.items() if p[0] == " " and not p[1:2].isspace() and "\n" not in p}
+            self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words led by one space are encoded in one call, with line feeds between them. A special token cuts a text in its own way.
+        plain = {h: p for h, p in parts.items() if p[0] == " " and not p[1:2].isspace() and "\n" not in p and not any(t in p for t in self.special)}
         if plain:
             text = "\n".join(plain.values())
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

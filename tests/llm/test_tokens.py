@@ -18,7 +18,6 @@ from reelcast.llm.tokens import Encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WHOLE = Tokenizer.from_file(FILE)
-WHOLE.encode_special_tokens = True
 with open(FILE, encoding="utf-8") as file:
     ENCODER = Encoder(file.read(), memory=500)
 
@@ -38,6 +37,13 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(texts):
     assert encoded(texts) == [[*whole(t), 7] for t in texts]
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", " ", "  ", "\n", "word", " the", ".", ",", "é", "1", "<|", "|>"]), max_size=9).map("".join), min_size=1, max_size=4))
+def test_special_tokens_have_their_own_ids(texts):
+    assert encoded(texts) == [[*whole(t), 7] for t in texts]
+    assert encoded(["a <|endoftext|> b"])[0].count(50256) == 1
+
+
 def test_very_long_text_in_slices():
     texts = ["start", "é word, next\n\n  line " * 500_000, None, "end"]
     assert encoded(texts) == [[*whole(t), 7] for t in texts]

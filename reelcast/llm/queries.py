@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.common import documents, labels, new_folder
+from reelcast.llm.common import documents, labels, new_folder, stage
 from reelcast.llm.exact_dedup import exact_duplicates
 from reelcast.llm.filter_audit import audit_filters
 from reelcast.llm.line_quality import fit_line_quality, score_line_quality
@@ -20,6 +20,7 @@ from reelcast.llm.pieces import decode_pieces, encode_pieces
 from reelcast.llm.pseudonyms import pseudonymize
 from reelcast.llm.token_files import read_token_files, with_checksums, write_token_files
 from reelcast.llm.toxicity import fit_toxicity, score_toxicity
+from reelcast.llm.word_runs import drop_repeated_runs
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +56,9 @@ def outlier_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without passages of three or more lines that stand earlier in the corpus."""
-    return drop_repeated_passages(documents(spark, root)).select("doc_id", "text", "n_removed_lines")
+    """Documents without passages of three or more lines, or of 50 or more words, that stand earlier in the corpus."""
+    lines = drop_repeated_passages(documents(spark, root)).select("doc_id", "text", "n_removed_lines")
+    return drop_repeated_runs(stage(lines))
 
 
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:

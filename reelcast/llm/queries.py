@@ -7,11 +7,11 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.common import documents, labels, new_folder, stage
+from reelcast.llm.common import documents, labels, new_folder
 from reelcast.llm.exact_dedup import exact_duplicates
 from reelcast.llm.filter_audit import audit_filters
 from reelcast.llm.line_quality import fit_line_quality, score_line_quality
-from reelcast.llm.line_windows import drop_repeated_passages
+from reelcast.llm.line_windows import repeated_spans
 from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_dedup import near_duplicates
 from reelcast.llm.outliers import quality_rules
@@ -57,8 +57,8 @@ def outlier_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without passages of three or more lines, or of 50 or more words, that stand earlier in the corpus."""
-    lines = drop_repeated_passages(documents(spark, root)).select("doc_id", "text", "n_removed_lines")
-    return drop_repeated_runs(stage(lines))
+    docs = documents(spark, root).select("doc_id", "text")
+    return drop_repeated_runs(docs, repeated_spans(docs))
 
 
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -116,36 +116,52 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def _without(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+    """Texts without the given words and lines, and how many words and lines were given. Cuts may overlap."""
     out = []
     for text, spans in zip(texts, cuts):
         if text is None or spans is None:
-            out.append((text, 0))
+            out.append((text, 0, 0))
             continue
         data = text.encode()
         words = Words([data])
-        kept, at, done, removed = [], 0, 0, 0
-        for first, end in sorted((s["first"], min(s["end"], len(words.starts))) for s in spans):
-            first = max(first, done)
-            if first < end:
-                kept.append(data[at:words.starts[first]])
-                at, done, removed = words.ends[end - 1], end, removed + end - first
-        out.append((b"".join([*kept, data[at:]]).decode(), removed))
-    return pd.DataFrame(out, columns=["text", "removed"])
-
-
-def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                       count_column: str = "n_removed_words") -> DataFrame:
-    """``docs`` without the words of ``repeated_runs``, and how many each document lost in ``count_column``.
-
-    The first copy of a passage stays, and so do the blanks around a cut. Null texts and null ids are left as they are.
-    Rows that repeat an id lose the same words. ``docs`` is read three times, so stage it if it is costly.
+        lines = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1)
+        gone, n_lines, stretches = np.zeros(len(words.starts) + 1, np.int64), 0, []
+        for first, end, whole_lines in ((s["first"], s["end"], s["lines"]) for s in spans):
+            if not whole_lines:
+                gone[first] += 1
+                gone[min(end, len(words.starts))] -= 1
+            elif end < len(lines):
+                stretches.append((lines[first], lines[end]))
+            else:
+                stretches.append((max(lines[first] - 1, 0), len(data)))  # the line end before the last lines goes with them
+            n_lines += (end - first) * whole_lines
+        gone = np.cumsum(gone) > 0
+        turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+        stretches += [(words.starts[a], words.ends[b - 1]) for a, b in zip(turns[::2], turns[1::2])]
+        kept, at = [], 0
+        for start, end in sorted(stretches):
+            kept.append(data[at:max(at, start)])
+            at = max(at, end)
+        out.append((b"".join([*kept, data[at:]]).decode(), int(gone.sum()), n_lines))
+    return pd.DataFrame(out, columns=["text", "words", "lines"])
+
+
+def drop_repeated_runs(docs: DataFrame, lines: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without the words of ``repeated_runs``, and how many each document lost in ``n_removed_words``.
+
+    ``lines`` names lines that shall go as well, as ``line_windows.repeated_spans`` finds them in the same ``docs``; they are
+    counted in ``n_removed_lines``. The first copy of a passage stays, and so do the blanks around words that go. Null texts
+    and null ids are left as they are. Rows that repeat an id lose the same words. Columns named like the counts are replaced.
     """
     key, cuts, cut = (fresh_name(docs, name) for name in ("cut_id", "cuts", "cut"))
-    found = repeated_runs(docs, id_column, text_column).groupBy(F.col("id").alias(key)).agg(
-        F.collect_list(F.struct("first", "end")).alias(cuts))
+    found = repeated_runs(docs, id_column, text_column).withColumn("lines", F.lit(False))
+    if lines is not None:
+        found = found.union(lines.select("id", "first", F.col("last") + 1, F.lit(True)))
+    found = found.groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("first", "end", "lines")).alias(cuts))
     joined = docs.join(found, docs[id_column] == F.col(key), "left")
-    without = F.pandas_udf(_without, "text string, removed int")
+    without = F.pandas_udf(_without, "text string, words int, lines int")
     touched = joined.withColumn(cut, without(F.when(F.col(cuts).isNotNull(), F.col(text_column)), F.col(cuts)))
     text = F.when(F.col(cuts).isNull(), F.col(text_column)).otherwise(F.col(f"{cut}.text"))
-    return touched.select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != count_column],
-                          F.coalesce(f"{cut}.removed", F.lit(0)).alias(count_column))
+    counts = {"n_removed_words": "words"} | ({} if lines is None else {"n_removed_lines": "lines"})
+    return touched.select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c not in counts],
+                          *[F.coalesce(f"{cut}.{kind}", F.lit(0)).alias(c) for c, kind in counts.items()])

@@ -6,6 +6,7 @@ import re
 import pytest
 from small_documents import table
 
+from reelcast.llm.line_windows import drop_repeated_passages, repeated_spans
 from reelcast.llm.word_runs import LEAST, drop_repeated_runs
 
 
@@ -50,3 +51,17 @@ def test_runs_of_odd_rows(odd_documents):
     # The long text repeats itself every 977 words, and its copy goes entirely.
     assert len(got[5].text.split()) == 977 and not got[6].text.strip()
     assert drop_repeated_runs(odd_documents.limit(0)).count() == 0
+
+
+def test_lines_and_runs_go_together(spark):
+    rng = random.Random(3)
+    lines = [f"line {k}" for k in range(12)]
+    texts = ["\n".join(rng.choice([*lines, ""]) for _ in range(rng.randrange(12))) for _ in range(60)]
+    docs = table(spark, texts)
+    alone = {r.doc_id: (r.text, r.n_removed_lines) for r in drop_repeated_passages(docs).collect()}
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in drop_repeated_runs(docs, repeated_spans(docs)).collect()} == alone
+    # A run that begins within a line which goes as part of three equal lines.
+    run = " ".join(f"r{k}" for k in range(60))
+    docs = table(spark, [f"one\ntwo\nthree {run} end", f"start\none\ntwo\nthree {run} end\nrest", f"new {run} words"])
+    got = {r.doc_id: (r.text, r.n_removed_words, r.n_removed_lines) for r in drop_repeated_runs(docs, repeated_spans(docs)).collect()}
+    assert got[1] == ("start\nrest", 64, 3) and got[2] == ("new  words", 60, 0)

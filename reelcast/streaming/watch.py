@@ -88,6 +88,12 @@ def _carried_max(spark: SparkSession, state_path: str, batch_id: int):
     return st.agg(F.max("max_ts")).first()[0]
 
 
+def _keep_max(spark: SparkSession, flagged: DataFrame, state_path: str, batch_id: int) -> None:
+    """Remember the largest event time up to this batch, so that a restarted stream knows its watermark."""
+    (flagged.agg(F.max("timestamp").alias("max_ts")).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(state_path))
+
+
 def run_content_inventory_stream(spark: SparkSession, source: str, breaks: DataFrame, sink: str,
                                  checkpoint: str, max_files_per_trigger: int = 1):
     """Process watch-event files as they land; partial overlap rows per micro-batch go to ``sink``.
@@ -106,8 +112,7 @@ def run_content_inventory_stream(spark: SparkSession, source: str, breaks: DataF
         out.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
         (flagged.where("late").groupBy("cd").agg(F.count(F.lit(1)).alias("late_rows"))
          .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/late/batch_id={batch_id}"))
-        (flagged.agg(F.max("timestamp").alias("max_ts")).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(state_path))
+        _keep_max(spark, flagged, state_path, batch_id)
         flagged.unpersist()
 
     q = src.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -120,6 +125,65 @@ def read_content_inventory(spark: SparkSession, sink: str) -> DataFrame:
     return rows.groupBy("content_id", "cd").agg(F.sum("ad_time").alias("ad_time"), F.countDistinct("dw_d_id").alias("reach"))
 
 
+def run_concurrency_stream(spark: SparkSession, source: str, live_ids: DataFrame, sink: str, checkpoint: str,
+                           max_files_per_trigger: int = 1, lateness_s: int = LATENESS_SECONDS):
+    """Count concurrent devices per live content and minute as watch-event files land.
+
+    A minute is emitted once the watermark (largest event time less ``lateness_s``) has passed its end. A heartbeat may
+    still report viewing that began before: the minutes it changes are then emitted anew, and the newest count holds.
+    Each micro-batch writes its devices and its counts under its batch id, so a replayed batch rewrites its own folders.
+    Read the counts with :func:`read_concurrency`.
+    """
+    src = (spark.readStream.schema(SCHEMAS["watch_events"]).option("maxFilesPerTrigger", max_files_per_trigger)
+           .parquet(source))
+    base = sink.rstrip("/")
+    rows_path, state_path = f"{base}/rows", f"{base}/state"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        carried = _carried_max(spark, state_path, batch_id)
+        flagged = flag_late(df, lateness_s, carried).cache()
+        rows = concurrency_rows(flagged.where(~F.col("late")).drop("late"), live_ids).distinct()
+        (rows.withColumn("day", F.to_date("minute")).repartition("day", F.pmod(F.hash("minute"), F.lit(16)))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{rows_path}/batch_id={batch_id}"))
+        _keep_max(spark, flagged, state_path, batch_id)
+        flagged.unpersist()
+        newest = _carried_max(spark, state_path, batch_id + 1)
+        closed = _closed_before(newest, lateness_s)
+        held = _device_minutes(spark, rows_path).where(F.col("batch_id") <= batch_id)
+        # Minutes that closed with this batch, and closed ones that it changed. Only their days are read.
+        opened = F.lit(True) if carried is None else ~_closed_before(carried, lateness_s)
+        changed = held.where((F.col("batch_id") == batch_id) & closed).select("content_id", "minute")
+        due = changed.union(held.where(closed & opened).select("content_id", "minute")).distinct()
+        span = due.agg(F.min(F.to_date("minute")), F.max(F.to_date("minute"))).first()
+        (held.where(F.col("day").between(*span)).join(due, ["content_id", "minute"], "left_semi")
+         .groupBy("content_id", "minute").agg(F.countDistinct("dw_d_id").alias("devices"))
+         .write.mode("overwrite").parquet(f"{base}/minutes/batch_id={batch_id}"))
+
+    q = src.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return q
+
+
+def _closed_before(max_ts, lateness_s: int):
+    """Whether a minute ended before the watermark that belongs to the largest event time ``max_ts``."""
+    return F.col("minute") + F.expr(f"INTERVAL {60 + lateness_s} SECONDS") <= F.lit(max_ts).cast("timestamp")
+
+
+def _device_minutes(spark: SparkSession, rows_path: str) -> DataFrame:
+    schema = "content_id string, minute timestamp, dw_d_id string, batch_id long, day date"
+    return spark.read.schema(schema).option("basePath", rows_path).parquet(rows_path)
+
+
+def read_concurrency(spark: SparkSession, sink: str, ended: bool = False) -> DataFrame:
+    """The newest count of every emitted minute, or with ``ended`` of all minutes, as if no heartbeat could come any more."""
+    base = sink.rstrip("/")
+    if ended:
+        return (_device_minutes(spark, f"{base}/rows").groupBy("content_id", "minute")
+                .agg(F.countDistinct("dw_d_id").alias("devices")))
+    emitted = spark.read.schema("content_id string, minute timestamp, devices long, batch_id long").parquet(f"{base}/minutes")
+    return emitted.groupBy("content_id", "minute").agg(F.max_by("devices", "batch_id").alias("devices"))
+
+
 def run_ad_opportunity_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               max_files_per_trigger: int = 1):
     """Every ad event is accepted whatever its arrival order; per-batch rows are kept under the batch id."""

@@ -59,3 +59,27 @@ def test_ad_opportunity_stream_matches_batch(spark, data_root):
     got = ws.read_ad_opportunities(spark, sink)
     expected = ws.ad_opportunities_final(ws.ad_opportunity_rows(events))
     assert_same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
+
+
+def test_concurrency_stream_emits_closed_minutes(spark, data_root):
+    root = data_root("sf0.001")
+    events = read_table(spark, root, "watch_events")
+    live = events.select("content_id").distinct()
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src, sink, ckpt = (os.path.join(work, x) for x in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    write = _write_chunks(events, src)
+    write(0)
+    write(1)
+    ws.run_concurrency_stream(spark, src + "/*/*.parquet", live, sink, ckpt)
+    early = {(r.content_id, r.minute) for r in ws.read_concurrency(spark, sink).collect()}
+    write(2)
+    ws.run_concurrency_stream(spark, src + "/*/*.parquet", live, sink, ckpt)
+    expected = ws.concurrency_final(events, live).cache()
+    assert_same_rows(rows_of_spark(ws.read_concurrency(spark, sink, ended=True).select(*expected.columns)), rows_of_spark(expected))
+    # Without the end of the stream, exactly the minutes that the watermark has passed are there.
+    newest = events.agg(F.max("timestamp")).first()[0]
+    closed = expected.where(F.col("minute") + F.expr("INTERVAL 7260 SECONDS") <= F.lit(newest))
+    emitted = ws.read_concurrency(spark, sink).select(*expected.columns)
+    assert_same_rows(rows_of_spark(emitted), rows_of_spark(closed))
+    assert early and early < {(r.content_id, r.minute) for r in emitted.collect()}

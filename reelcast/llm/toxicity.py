@@ -22,7 +22,10 @@ from reelcast.llm.logistic import fit_logistic, labelled_sample, logistic
 
 #: Known words of each kind in English, German, French and Spanish.
 WORDS = {
-    "threat": "kill hurt beat shoot stab destroy töten umbringen schlagen erschießen tuer frapper détruire matar golpear destruir",
+    "threat": "kill kills killed killing hurt hurts hurting beat beats beating beaten shoot shoots shooting stab stabs stabbed stabbing "
+              "destroy destroys destroyed destroying töten töte tötet getötet umbringen umgebracht schlagen schlage schlägt geschlagen "
+              "erschießen erschieße erschossen tuer tue tué frapper frappe frappé détruire détruis détruit "
+              "matar mato matado golpear golpeo golpeado destruir destruyo destruido",
     "target": "you your he she they du dich euch ihr tu toi vous te tú usted ustedes",
     "negation": "not no never nobody isn't aren't don't nicht kein keine nie niemand pas jamais aucun personne nunca nadie sin",
     "report": "said says wrote called quoted sagte schrieb nannte zitierte dit écrit appelé cité dijo escribió llamó citó",
@@ -83,6 +86,8 @@ def _grammar():
 #: ``GRAMMAR`` reads a clause forwards and aims at targets named before; ``AIM`` then reads it backwards for those named after.
 GRAMMAR, AIM = _grammar()
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
+#: A comma ends a clause if another subject follows.
+_NEXT_SUBJECT = re.compile(r",(?=\s+(?:i|you|he|she|it|we|they|ich|du|er|sie|wir|ihr|je|tu|il|elle|nous|vous|yo|tú|él|ella)\b)")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
@@ -117,7 +122,7 @@ class Reader:
             for word in [*self.insults, *WORDS["threat"].split()]:
                 self.finder.add_word(word, len(word))
             self.finder.make_automaton()
-        text, done, totals = text.lower(), 0, dict.fromkeys(OUTCOMES, 0.0)
+        text, done, totals = text.lower().replace("’", "'"), 0, dict.fromkeys(OUTCOMES, 0.0)
         for end, size in self.finder.iter(text):
             start = end - size + 1
             if start < done or start and text[start - 1].isalpha():
@@ -125,6 +130,10 @@ class Reader:
             stop = _CLAUSE_END.search(text, end)
             stop = stop.start() if stop else len(text)
             begin = max(text.rfind(c, done, start) for c in ".!?;:\n") + 1 or done
+            for comma in _NEXT_SUBJECT.finditer(text, begin, start):
+                begin = comma.end()
+            comma = _NEXT_SUBJECT.search(text, end, stop)
+            stop = comma.start() if comma else stop
             for outcome, weight in clause_outcomes(text[begin:stop], self.insults):
                 totals[outcome] += weight
             done = stop

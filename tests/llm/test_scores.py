@@ -8,7 +8,7 @@ import pytest
 
 from reelcast.llm.common import documents, labels
 from reelcast.llm.line_quality import drop_low_quality, fit_line_quality, line_features, marginals, score_line_quality
-from reelcast.llm.toxicity import clause_outcomes, fit_toxicity, score_toxicity
+from reelcast.llm.toxicity import OUTCOMES, Reader, clause_outcomes, fit_toxicity, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +85,13 @@ def test_clauses():
     assert outcomes("i will not kill you") == [] and outcomes("he said i will kill you") == []
     assert outcomes("kill the time until then with you") == ["threat"]
     assert outcomes("you kill time") == ["aimed threat"] and outcomes("never kill") == []
+
+
+# Insults and threats are made up for the test.
+@pytest.mark.parametrize("text, outcome", [
+    ("I'm killing you", "aimed threat"), ("he killed you", "aimed threat"), ("They were never beaten", None), ("Ich habe dich geschlagen", "aimed threat"),
+    ("she isn\u2019t an idiot", "denied insult"), ("You are not nice, you idiot", "aimed insult"), ("not bad, idiot", "denied insult"),
+])
+def test_clauses_in_whole_texts(text, outcome):
+    counted = {o for o, v in zip(OUTCOMES, Reader({"idiot": 1.0}).features(f"Nothing here. {text}. Nor here.")) if v}
+    assert counted == ({outcome} if outcome else set())

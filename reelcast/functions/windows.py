@@ -47,6 +47,17 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
+def each_with_each(large: DataFrame, small: DataFrame, parts: int = 64) -> DataFrame:
+    """Every row of ``large`` beside every row of ``small``, for results that are defined as all combinations.
+
+    Rows of ``large`` are dealt over ``parts`` keys and ``small`` is repeated for each, so the work is spread even where
+    Spark measures ``small`` as too big to broadcast.
+    """
+    dealt = large.withColumn("_part", F.pmod(F.xxhash64(*large.columns), F.lit(parts)))
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    return dealt.join(copies, "_part").drop("_part")
+
+
 def running_max_before(df: DataFrame, order_col: str, value: str, out: str = "prev_max",
                        partitions: int | None = None) -> DataFrame:
     """Add the maximum of ``value`` over all rows whose ``order_col`` is strictly smaller.

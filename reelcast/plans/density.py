@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.windows import each_with_each
 from ..operators import density as dens
 from ..operators import requests as req
 from ..operators.targeting_config import attributes
@@ -96,8 +97,7 @@ def custom_cohort_expansion(spark: SparkSession, root: str, run_date: str | None
     classes = cohort_density_classes(spark, root, run_date, facts_path).select(
         "language", "platform", "city", "state", "cohort", "density")
     codes = enabled_custom_codes(spark, root, run_date)
-    # The code list comes from advertiser requests and is short; every class row repeats per code.
-    expanded = classes.withColumn("_j", F.lit(1)).join(F.broadcast(codes.withColumn("_j", F.lit(1))), "_j").drop("_j")
+    expanded = each_with_each(classes, codes)
     plain = classes.select("*", F.lit(None).cast("string").alias("custom"), F.lit(None).cast("int").alias("code_group"),
                            F.lit(None).cast("int").alias("code_priority"))
     return plain.unionByName(expanded)

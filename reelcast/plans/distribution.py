@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.segments import comma_tags, cohort_key, decode_cohort
 from ..operators import adevents as ad
 from ..operators import distribution as dist
-from ..functions.windows import attach_totals
+from ..functions.windows import attach_totals, each_with_each
 from ..operators.measures import trunc6
 from ..operators.targeting_config import device_price_values
 from ..session import checkpoint_dir
@@ -155,10 +155,9 @@ def cohort_share_forecast(spark: SparkSession, root: str, run_date: str | None =
     required = required_languages(spark, root, run_date)
     seeded = dist.seed_unseen_languages(reg, required, measures=("inventory_share", "reach_share"))
     custom = custom_cohort_shares(spark, root, run_date)
-    crossed = seeded.withColumn("_one", F.lit(1)).join(custom.withColumn("_one", F.lit(1)), "_one").drop("_one")
-    return crossed.select(*SHARE_DIMS, "custom",
-                          (F.col("inventory_share") * F.col("custom_inventory_share")).alias("inventory_share"),
-                          (F.col("reach_share") * F.col("custom_reach_share")).alias("reach_share"))
+    return each_with_each(seeded, custom).select(
+        *SHARE_DIMS, "custom", (F.col("inventory_share") * F.col("custom_inventory_share")).alias("inventory_share"),
+        (F.col("reach_share") * F.col("custom_reach_share")).alias("reach_share"))
 
 
 def cohort_forecast_allocation(spark: SparkSession, root: str, run_date: str | None = None,

@@ -125,7 +125,10 @@ def custom_cohort_reach_daily(spark: SparkSession, root: str, run_date: str | No
             .where(F.col("d") < F.to_date(F.lit(day))).orderBy(F.desc("d")).limit(5)
             .select(F.date_format("d", "yyyy-MM-dd").alias("cd")))
     watch = read_table(spark, root, "daily_watch").join(days, "cd", "left_semi")
-    rows = watch.join(dev, "dw_d_id", "left").select(
+    # Rows without a device match nothing; they stay out of the join, where they would all meet under one key.
+    known = watch.where(F.col("dw_d_id").isNotNull()).join(dev, "dw_d_id", "left")
+    unknown = watch.where(F.col("dw_d_id").isNull()).withColumn("segments", F.lit(None).cast("string"))
+    rows = known.unionByName(unknown).select(
         F.lower("cms_genre").contains("cricket").alias("is_cricket"), "segments",
         capped_watch_time().alias("wt"), "dw_d_id")
     agg = rows.groupBy("is_cricket", "segments").agg(

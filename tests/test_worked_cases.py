@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcast.functions.segments import cohort_key, segment_tags
-from reelcast.functions.windows import global_rank_and_running_sum
+from reelcast.functions.windows import each_with_each, global_rank_and_running_sum
 from reelcast.operators import distribution as dist
 from reelcast.operators import forecast as fc
 from reelcast.operators.breaks import drop_overlapping_breaks
@@ -237,3 +237,12 @@ def test_focal_flags(spark):
     names = spark.createDataFrame([("Premier T20 League",), ("Arvandia tour of Belmora",), ("Cup",)], "n string")
     flags = [r.f for r in names.select(flag_focal("n", ["league"], ["arvandia", " tour "]).alias("f")).collect()]
     assert flags == [True, True, False]
+
+
+def test_each_with_each_gives_all_combinations(spark):
+    large = spark.createDataFrame([(i // 2, None if i % 7 else "x") for i in range(100)], "a int, b string")
+    small = spark.createDataFrame([("p",), ("q",), ("q",), (None,)], "c string")
+    key = lambda r: tuple(map(str, r))
+    expected = sorted(key((*x, *y)) for x in large.collect() for y in small.collect())
+    assert sorted(map(key, each_with_each(large, small).collect())) == expected
+    assert each_with_each(large, small.limit(0)).count() == 0

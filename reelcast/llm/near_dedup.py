@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     found = stage(connected_components(links.union(stage(_confirmed(_apart(members, sets, percent), sets, percent)))))
     reached = sketches.join(classes.select(*same, "class"), same, "left")
     reached = reached.join(found.withColumnRenamed("id", "class"), "class", "left")
-    component = F.coalesce("component", "class", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "class", "id"))
     return reached.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                           F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 

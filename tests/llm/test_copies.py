@@ -107,3 +107,9 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(200).select((F.col("id") * 7 % 211).alias("a"), ((F.col("id") + 1) * 7 % 211).alias("b"))
     found = connected_components(chain.union(spark.createDataFrame([(500, 501)], "a long, b long"))).collect()
     assert {r.component for r in found} == {0, 500} and len(found) == 203
+
+
+def test_a_null_id_has_no_component(spark):
+    rows = [(5, "one two three four five six"), (None, "one two three four five six"), (6, "one two three four five six")]
+    got = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {5: (5, True), 6: (5, False), None: (None, True)}

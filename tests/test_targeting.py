@@ -3,6 +3,8 @@
 import os
 
 from reelcast.operators.adevents import flag_samples
+from reelcast.operators.campaigns import inventory_contention
+from reelcast.operators.targeting_index import PART_BLOCKS, attribute_bitmaps, count_keys, digits, per_part, targeting_rules, total
 from reelcast.plans.campaigns import build_targeting_index, targeting_index_lookup
 from reelcast.sources.tables import SCHEMAS, read_table
 
@@ -56,3 +58,16 @@ def test_a_stored_index_answers_new_rules(spark, data_root, tmp_path):
     spark.createDataFrame(sets, SCHEMAS["ad_sets"]).write.parquet(os.path.join(later, "ad_sets.parquet"))
     sampled = [r.asDict() for r in flag_samples(read_table(spark, root, "ad_events")).where("in_4").collect()]
     assert _found(targeting_index_lookup(spark, later, index)) == _expected(sets, sampled)
+
+
+def test_contention_counts_an_opportunity_once_per_ad_set(spark):
+    """Rows of one opportunity may match different rules, and its day must lie in the flight."""
+    rule = lambda value: {"rule_type": "INCLUDE", "attribute": "city", "value": value, "serving_tag": None}
+    sets = [("both", [rule("a"), rule("b")], "2024-01-01", "2024-01-02"), ("b", [rule("b")], "2024-01-02", "2024-01-09"),
+            ("invalid", [], "soon", "2024-01-09"), ("reversed", [], "2024-01-09", "2024-01-01")]
+    sets = [{"ad_set_id": n, "rules": r, "enabled": True, "start_date": a, "end_date": b} for n, r, a, b in sets]
+    events = [("2024-01-01", "r1", "a"), ("2024-01-01", "r1", "b"), ("2024-01-02", "r1", "b"), ("2024-01-02", "r2", "c"), ("2024-01-03", "r3", "a")]
+    events = [{"cd": cd, "request_id": r, "break_id": "1", "city": c, "ad_placement": "midroll"} for cd, r, c in events]
+    found = inventory_contention(*[spark.createDataFrame(rows, SCHEMAS[t]) for rows, t in ((sets, "ad_sets"), (events, "ad_events"))])
+    assert {tuple(r) for r in found.collect()} == {("2024-01-01", "MIDROLL", 1, 0, 0, 1.0), ("2024-01-02", "MIDROLL", 2, 1, 1, 1.0),
+                                                   ("2024-01-03", "MIDROLL", 1, 1, 0, 0.0)}

@@ -14,7 +14,7 @@ ignored. Each job has two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.windows import running_max_before
@@ -54,20 +54,37 @@ def late_rows_per_day(events: DataFrame) -> DataFrame:
     return flag_late(events).where("late").groupBy("cd").agg(F.count(F.lit(1)).alias("late_rows"))
 
 
-def concurrency_rows(accepted: DataFrame, live_ids: DataFrame) -> DataFrame:
-    """(content_id, minute, dw_d_id) for every UTC minute an interval overlaps by more than 0 seconds."""
+def _viewed_minutes(accepted: DataFrame, live_ids: DataFrame) -> DataFrame:
+    """(content_id, dw_d_id, first, last): the UTC minutes since 1970 that an interval overlaps by more than 0 seconds."""
     v = clean_watch_events(accepted).where("valid").join(live_ids, "content_id", "left_semi")
     first = F.floor(F.col("start_s") / 60).cast("bigint")
     last = (F.ceil(F.col("end_s") / 60) - 1).cast("bigint")
-    return (v.where(F.col("end_s") > F.col("start_s"))
-            .select("content_id", "dw_d_id", F.explode(F.sequence(first, F.greatest(first, last))).alias("_m"))
-            .select("content_id", F.timestamp_seconds(F.col("_m") * 60).alias("minute"), "dw_d_id"))
+    return v.where(F.col("end_s") > F.col("start_s")).select("content_id", "dw_d_id", first.alias("first"), F.greatest(first, last).alias("last"))
+
+
+def concurrency_rows(accepted: DataFrame, live_ids: DataFrame) -> DataFrame:
+    """(content_id, minute, dw_d_id) for every UTC minute an interval overlaps by more than 0 seconds."""
+    return _viewed_minutes(accepted, live_ids).select("content_id", "dw_d_id", F.explode(F.sequence("first", "last")).alias("_m")).select(
+        "content_id", F.timestamp_seconds(F.col("_m") * 60).alias("minute"), "dw_d_id")
 
 
 def concurrency_final(events: DataFrame, live_ids: DataFrame) -> DataFrame:
+    """Distinct devices per live content and minute.
+
+    Devices are counted where they begin and stop to watch, so a long interval costs no more than a short one. Of each interval only the
+    minutes after the device's earlier ones are new.
+    """
     flagged = flag_late(events)
-    rows = concurrency_rows(flagged.where(~F.col("late")).drop("late"), live_ids)
-    return rows.groupBy("content_id", "minute").agg(F.countDistinct("dw_d_id").alias("devices"))
+    viewed = _viewed_minutes(flagged.where(~F.col("late")).drop("late"), live_ids)
+    earlier = Window.partitionBy("content_id", "dw_d_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    new = viewed.withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1)).where("first <= last")
+    changes = new.select("content_id", F.inline(F.array(
+        F.struct(F.col("first").alias("_m"), F.lit(1).alias("change")), F.struct((F.col("last") + 1).alias("_m"), F.lit(-1).alias("change")))))
+    in_order = Window.partitionBy("content_id").orderBy("_m")
+    counts = changes.groupBy("content_id", "_m").agg(F.sum("change").alias("change")).select(
+        "content_id", "_m", F.sum("change").over(in_order).alias("devices"), F.lead("_m").over(in_order).alias("_next")).where("devices > 0")
+    return counts.select("content_id", F.explode(F.sequence(F.col("_m"), F.col("_next") - 1)).alias("_m"), "devices").select(
+        "content_id", F.timestamp_seconds(F.col("_m") * 60).alias("minute"), "devices")
 
 
 def ad_opportunity_rows(events: DataFrame) -> DataFrame:

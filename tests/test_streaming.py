@@ -83,3 +83,25 @@ def test_concurrency_stream_emits_closed_minutes(spark, data_root):
     emitted = ws.read_concurrency(spark, sink).select(*expected.columns)
     assert_same_rows(rows_of_spark(emitted), rows_of_spark(closed))
     assert early and early < {(r.content_id, r.minute) for r in emitted.collect()}
+
+
+def _heartbeats(spark, rows):
+    """Made-up heartbeats of one content: device, first and last second watched."""
+    return rows.selectExpr("device as dw_d_id", "'c' as content_id", "timestamp_seconds(last) as timestamp", "last * 1000 as ts_occurred_ms",
+                           "timestamp'2030-01-01' as received_at", "cast(last - first as double) as watch_time")
+
+
+def test_concurrency_counts_a_device_once_per_minute(spark):
+    live = spark.createDataFrame([("c",)], "content_id string")
+    rows = [("a", 0, 200), ("a", 30, 90), ("a", 170, 241), ("a", 600, 660), ("b", 60, 120), ("b", 60, 120), ("b", 659, 661)]
+    events = _heartbeats(spark, spark.createDataFrame(rows, "device string, first long, last long"))
+    found = {r.m: r.devices for r in ws.concurrency_final(events, live).selectExpr("unix_seconds(minute) div 60 m", "devices").collect()}
+    assert found == {0: 1, 1: 2, 2: 1, 3: 1, 4: 1, 10: 2, 11: 1}
+
+
+def test_long_intervals_are_not_written_out_per_device(spark):
+    """5,000 devices that report a year of viewing: 2.6 billion minutes, counted as 525,600."""
+    live = spark.createDataFrame([("c",)], "content_id string")
+    events = _heartbeats(spark, spark.range(5000).selectExpr("cast(id as string) device", "0L first", "365 * 86400L last"))
+    found = ws.concurrency_final(events, live).agg(F.count("*"), F.min("devices"), F.max("devices")).first()
+    assert tuple(found) == (525_600, 5000, 5000)

@@ -7,8 +7,8 @@ import pytest
 
 from reelcast.operators import forecast as fc
 from reelcast.operators.models import RATE_LABELS
-from reelcast.plans import features, reports
-from reelcast.sources.tables import MATCH_FEATURES, read_table
+from reelcast.plans import features, measurement, reports
+from reelcast.sources.tables import MATCH_FEATURES, SCHEMAS, read_table
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +149,16 @@ def test_approximations_stay_within_their_bounds(spark, data_root):
         for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - p * len(xs)) for k in ranks) <= max(1.0, 0.01 * len(xs))
+
+
+def test_small_cohorts_take_little_memory_for_their_reach(spark, tmp_path):
+    """Buffers that grow with their devices, not one of a fixed size for each of the many cohorts."""
+    events = spark.range(30_000).selectExpr("cast(id as string) dw_d_id", "cast(if(id < 20000, 0, id % 1000) as string) content_id", "60D watch_time",
+                                            "timestamp'2024-01-01' timestamp")
+    events.write.parquet(str(tmp_path / "watch_events.parquet"))
+    spark.createDataFrame([], SCHEMAS["targeting_config"]).write.parquet(str(tmp_path / "targeting_config.parquet"))
+    reach = measurement.approx_cohort_reach(spark, str(tmp_path))
+    plan = reach._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+    found = {r.content_id: r.reach for r in reach.collect()}
+    assert abs(found.pop("0") - 20_010) < 1000 and set(found.values()) == {10} and len(found) == 999

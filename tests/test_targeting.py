@@ -71,3 +71,15 @@ def test_contention_counts_an_opportunity_once_per_ad_set(spark):
     found = inventory_contention(*[spark.createDataFrame(rows, SCHEMAS[t]) for rows, t in ((sets, "ad_sets"), (events, "ad_events"))])
     assert {tuple(r) for r in found.collect()} == {("2024-01-01", "MIDROLL", 1, 0, 0, 1.0), ("2024-01-02", "MIDROLL", 2, 1, 1, 1.0),
                                                    ("2024-01-03", "MIDROLL", 1, 1, 0, 0.0)}
+
+
+def test_slots_are_summed_from_their_digits(spark):
+    """Also negative and missing numbers."""
+    slots = [0, 1, 5, -3, None, 2**31 - 1, -2**31]
+    rows = spark.createDataFrame([(s, i) for i, s in enumerate(slots)], "slots int, i int").select("i", digits("slots").alias("d")).collect()
+    measure = {}
+    for r in rows:
+        for digit in r.d or []:
+            measure[digit] = measure.get(digit, 0) | 1 << r.i
+    assert total(measure, 2**len(slots) - 1) == sum(s or 0 for s in slots)
+    assert total(measure, 0b1100) == 5 - 3

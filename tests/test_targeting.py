@@ -60,6 +60,19 @@ def test_a_stored_index_answers_new_rules(spark, data_root, tmp_path):
     assert _found(targeting_index_lookup(spark, later, index)) == _expected(sets, sampled)
 
 
+def test_only_counts_leave_the_index(spark):
+    """Bookings that match every event give one row per ad set and part of the index, not one per ad set and event."""
+    sets = [{"ad_set_id": f"s{i}", "rules": [], "enabled": True, "impression_target": 10, "start_date": "2024-01-01", "end_date": "2024-01-02"}
+            for i in range(50)]
+    events = spark.range(5000).selectExpr("cast(id % 1000 as string) dw_d_id", "'web' device_platform")
+    rules = targeting_rules(spark.createDataFrame(sets, SCHEMAS["ad_sets"]))
+    index = attribute_bitmaps(events, ["dw_d_id"], ["device_platform"], rules=rules).cache()
+    parts = index.selectExpr(f"(block - 1) div {PART_BLOCKS}").distinct().count()
+    found = per_part(index, rules, count_keys, "ad_set_id string, n long").collect()
+    assert len(found) == 50 * parts
+    assert sum(r.n for r in found if r.ad_set_id == "s7") == 1000
+
+
 def test_contention_counts_an_opportunity_once_per_ad_set(spark):
     """Rows of one opportunity may match different rules, and its day must lie in the flight."""
     rule = lambda value: {"rule_type": "INCLUDE", "attribute": "city", "value": value, "serving_tag": None}

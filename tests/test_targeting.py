@@ -2,9 +2,10 @@
 
 import os
 
+from reelcast.operators import targeting_index
 from reelcast.operators.adevents import flag_samples
-from reelcast.operators.campaigns import inventory_contention
-from reelcast.operators.targeting_index import PART_BLOCKS, attribute_bitmaps, count_keys, digits, per_part, targeting_rules, total
+from reelcast.operators.campaigns import campaign_availability, inventory_contention
+from reelcast.operators.targeting_index import PART_BLOCKS, attribute_bitmaps, count_keys, digits, per_part, targeting_rules, total, with_marks
 from reelcast.plans.campaigns import build_targeting_index, targeting_index_lookup
 from reelcast.sources.tables import SCHEMAS, read_table
 
@@ -96,3 +97,21 @@ def test_slots_are_summed_from_their_digits(spark):
             measure[digit] = measure.get(digit, 0) | 1 << r.i
     assert total(measure, 2**len(slots) - 1) == sum(s or 0 for s in slots)
     assert total(measure, 0b1100) == 5 - 3
+
+
+def test_events_are_dealt_out_without_their_texts(spark, monkeypatch):
+    """Spaces, capitals, empty parts and nulls match as before, also when rules name too many values for that."""
+    texts = [" A , b", "a,,c", "ab", "", None, "b ,a", "c  ,  d e"]
+    values = ["a", "B ", "", None, "a,b", "d e", "z"]
+    sets = [{"ad_set_id": f"{kind} {v}", "enabled": True, "start_date": "2024-01-01", "end_date": "2024-01-01",
+             "rules": [{"rule_type": kind, "attribute": "city", "value": v, "serving_tag": None}]} for v in values for kind in ("INCLUDE", "EXCLUDE")]
+    events = [{"cd": "2024-01-01", "request_id": f"r{k}", "break_id": "1", "dw_d_id": f"d{k}", "city": c} for k, c in enumerate(texts)]
+    frames = [spark.createDataFrame(rows, SCHEMAS[t]) for rows, t in ((sets, "ad_sets"), (events, "ad_events"))]
+    dealt, _ = with_marks(frames[1].select("dw_d_id", "city"), ["city"], targeting_rules(frames[0]))
+    assert [kind for _, kind in dealt.dtypes] == ["string", "bigint"]
+    expected = {s["ad_set_id"]: sum(_matches(s["rules"], e) for e in events) for s in sets}
+    assert expected["INCLUDE a"] == 3 and expected["INCLUDE "] == 2
+    for most in (124, 1):
+        monkeypatch.setattr(targeting_index, "NAMED_IN_PLAN", most)
+        found = {r.ad_set_id: (r.opportunities, r.reach) for r in campaign_availability(*frames).collect()}
+        assert found == {k: (n, n) for k, n in expected.items()}

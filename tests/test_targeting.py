@@ -99,6 +99,15 @@ def test_slots_are_summed_from_their_digits(spark):
     assert total(measure, 0b1100) == 5 - 3
 
 
+def test_ad_sets_are_not_written_for_every_part(spark):
+    """They meet the parts of the index without a shuffle of the pairs."""
+    sets = spark.createDataFrame([{"ad_set_id": "s", "rules": [], "enabled": True}], SCHEMAS["ad_sets"])
+    rules = targeting_rules(sets)
+    index = attribute_bitmaps(spark.range(10).selectExpr("cast(id as string) dw_d_id"), ["dw_d_id"], [], rules=rules)
+    plan = per_part(index, rules, count_keys, "ad_set_id string, n long")._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan.split("CartesianProduct")[0]
+
+
 def test_events_are_dealt_out_without_their_texts(spark, monkeypatch):
     """Spaces, capitals, empty parts and nulls match as before, also when rules name too many values for that."""
     texts = [" A , b", "a,,c", "ab", "", None, "b ,a", "c  ,  d e"]

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.session import scratch_path
+from reelcast.session import scratch_path, shuffles_removed
 
 #: What separates words, and what exact copies may differ in: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"[\x20\x09-\x0D]"
@@ -45,10 +45,11 @@ def new_folder(spark: SparkSession) -> str:
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
-    Later steps then neither repeat the work nor depend on what a lost executor held.
+    Later steps then neither repeat the work nor depend on what a lost executor held, and what was shuffled for it leaves the disk.
     """
     path = new_folder(df.sparkSession)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -157,7 +157,8 @@ def drop_repeated_runs(docs: DataFrame, lines: DataFrame | None = None, id_colum
     found = repeated_runs(docs, id_column, text_column).withColumn("lines", F.lit(False))
     if lines is not None:
         found = found.union(lines.select("id", "first", F.col("last") + 1, F.lit(True)))
-    found = found.groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("first", "end", "lines")).alias(cuts))
+    # Written first, so that what was shuffled to find passages is gone before the texts are.
+    found = stage(found.groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("first", "end", "lines")).alias(cuts)))
     joined = docs.join(found, docs[id_column] == F.col(key), "left")
     without = F.pandas_udf(_without, "text string, words int, lines int")
     touched = joined.withColumn(cut, without(F.when(F.col(cuts).isNotNull(), F.col(text_column)), F.col(cuts)))

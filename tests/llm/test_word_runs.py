@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from pathlib import Path
 
 import pytest
 from small_documents import table
@@ -65,3 +67,17 @@ def test_lines_and_runs_go_together(spark):
     docs = table(spark, [f"one\ntwo\nthree {run} end", f"start\none\ntwo\nthree {run} end\nrest", f"new {run} words"])
     got = {r.doc_id: (r.text, r.n_removed_words, r.n_removed_lines) for r in drop_repeated_runs(docs, repeated_spans(docs)).collect()}
     assert got[1] == ("start\nrest", 64, 3) and got[2] == ("new  words", 60, 0)
+
+
+def test_shuffled_texts_leave_the_disk(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f for d in disks for f in Path(d).glob("*/shuffle_*.data")}
+    docs = table(spark, [" ".join(f"w{i % 7}x{k}" for k in range(120)) for i in range(40)])
+    before = shuffled()
+    found = drop_repeated_runs(docs, repeated_spans(docs))
+    for _ in range(50):  # they are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert sum(r.n_removed_words for r in found.collect()) == 33 * 120

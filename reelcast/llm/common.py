@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +57,32 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_by(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like :func:`stage`, but rows with the same value in ``column`` lie in one of ``buckets`` groups of files.
+
+    A join on ``column`` then leaves these rows where they are. Each task writes a file for every group that it has rows of, so this is
+    for columns with few values in each partition. The table's name is dropped at once; the files stay until the application ends.
+    """
+    spark, name = df.sparkSession, f"stage_{uuid.uuid4().hex}"
+    with shuffles_removed(spark):
+        df.write.option("compression", "zstd").option("path", new_folder(spark)).bucketBy(buckets, column).saveAsTable(name, format="parquet")
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
+def then_released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; after the last one, memory that this process has free goes back to the system.
+
+    Python workers wait for further tasks beside the next step's workers, and would keep whatever they once held.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def held_out(id_column: str):
     """Whether a document is kept from learning: one in five, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.common import stage
+from reelcast.llm.common import stage_by, then_released
 from reelcast.llm.words import groups, hash_spans
 
 MARK = "▁"
@@ -92,9 +93,11 @@ def _numbered(batches: Iterator[pa.RecordBatch], buckets: int, most: int) -> Ite
             opens[(ends - sizes)[sizes > 0]] = True
             starts = np.flatnonzero(opens)
             words = _spans(joined, starts).dictionary_encode()
+            ends = np.searchsorted(starts, ends)
+            del joined, data, opens, starts  # each as large as the texts
             index = words.indices.to_numpy()
             common = np.argsort(-np.bincount(index, minlength=len(words.dictionary)), kind="stable")
-            number = np.empty(len(common), np.int64)
+            number = np.empty(len(common), np.int32)
             number[common] = np.arange(len(common))
 
             _, offsets, letters = words.dictionary.buffers()
@@ -112,33 +115,32 @@ def _numbered(batches: Iterator[pa.RecordBatch], buckets: int, most: int) -> Ite
                 pa.array([*(pa.compress(r, "zstd", asbytes=True) for r in rows), _pack(number[index])], pa.binary()),
                 pa.array([*none, len(common)], pa.int32()), pa.array([*none, _pack(bucket)], pa.binary()),
                 pa.ListArray.from_arrays([0] * (n + 1) + [len(texts)], batch.column(0).slice(first, len(texts))),
-                pa.ListArray.from_arrays([0] * (n + 1) + [len(texts)], pa.array(np.searchsorted(starts, ends), pa.int32()))],
+                pa.ListArray.from_arrays([0] * (n + 1) + [len(texts)], pa.array(ends, pa.int32()))],
                 names=["block", "bucket", "n", "words", "n_distinct", "buckets", "ids", "ends"])
             block += 1
 
 
 def _assembled(batches: Iterator[pa.RecordBatch], id_column: str) -> Iterator[pa.RecordBatch]:
-    """Put the pieces of a block's words, which come first, in the places of the words in its texts."""
-    none = np.zeros(0, np.int32)
-    sizes, pieces = [none], [none]
+    """Put the pieces of a block's words in the places of the words in its texts."""
     for batch in batches:
         for k in range(batch.num_rows):
-            row = batch.select(["n", "words", "n_distinct", "buckets", "n_pieces", "pieces"]).slice(k, 1).to_pylist()[0]
-            if row["pieces"] is not None:
-                sizes.append(_unpack(row["words"], row["n"]))
-                pieces.append(_unpack(row["pieces"], row["n_pieces"]))
-                continue
-            ids, ends = batch.column("ids")[k].values, batch.column("ends")[k].values.to_numpy()
-            size, pool = np.concatenate(sizes), np.concatenate(pieces)
+            row = batch.select(["n", "words", "n_distinct", "buckets", "found"]).slice(k, 1).to_pylist()[0]
+            found, none = sorted(row["found"] or [], key=itemgetter("bucket")), np.zeros(0, np.int32)
+            size = np.concatenate([none, *(_unpack(f["words"], f["n"]) for f in found)])
+            pool = np.concatenate([none, *(_unpack(f["pieces"], f["n_pieces"]) for f in found)])
             at = np.argsort(np.argsort(_unpack(row["buckets"], row["n_distinct"]), kind="stable"))  # where each number's pieces are
             words = at[_unpack(row["words"], row["n"])]
-            each = size[words]
-            done = np.concatenate(([0], np.cumsum(each, dtype=np.int32))).astype(np.int32)
-            where = np.repeat((np.cumsum(size, dtype=np.int32) - size)[words] - done[:-1], each)
-            where += np.arange(done[-1], dtype=np.int32)
-            bounds = pa.array(np.concatenate(([0], done[ends])), pa.int32())
-            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, pa.array(pool[where]))], names=[id_column, "pieces"])
-            sizes, pieces = [none], [none]
+            begins = np.cumsum(size, dtype=np.int32) - size
+            ids, ends = batch.column("ids")[k].values, np.concatenate(([0], batch.column("ends")[k].values.to_numpy()))
+            for first in range(0, len(ids), 1_000):
+                cuts = ends[first:first + 1_001]
+                own = words[cuts[0]:cuts[-1]]
+                each = size[own]
+                done = np.concatenate(([0], np.cumsum(each, dtype=np.int32))).astype(np.int32)
+                where = np.repeat(begins[own] - done[:-1], each) + np.arange(done[-1], dtype=np.int32)
+                bounds = pa.array(done[cuts - cuts[0]], pa.int32())
+                yield pa.RecordBatch.from_arrays([ids.slice(first, 1_000), pa.ListArray.from_arrays(bounds, pa.array(pool[where]))],
+                                                 names=[id_column, "pieces"])
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, id_column: str = "doc_id", text_column: str = "text",
@@ -161,8 +163,11 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_column: str = "d
             starts = np.flatnonzero(np.frombuffer(joined, np.uint8) == OPENS[0])
             words = _spans(joined, starts).dictionary_encode()
             # The library marks one space by itself; a lone mark would be an empty text for it.
-            ids = sp.encode([w[1:].decode() for w in words.dictionary.to_pylist()], num_threads=1)
-            ids = pa.array([i or mark for i in ids], pa.list_(pa.int32())).take(words.indices)
+            ids = [pa.array([], pa.list_(pa.int32()))]
+            for k in range(0, len(words.dictionary), 20_000):  # as Python lists they take many times the memory
+                found = sp.encode([w[1:].decode() for w in words.dictionary.slice(k, 20_000).to_pylist()], num_threads=1)
+                ids.append(pa.array([i or mark for i in found], pa.list_(pa.int32())))
+            ids = pa.concat_arrays(ids).take(words.indices)
             ends = np.cumsum([r.count(OPENS) for r in rows])
             parts = [ids.slice(a, b - a) for a, b in zip([0, *ends], ends)]
             pieces = [p.flatten().to_numpy() for p in parts]
@@ -172,14 +177,15 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_column: str = "d
                 names=["block", "bucket", "n", "words", "n_pieces", "pieces"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    blocks = stage(docs.select(id_column, text_column).mapInArrow(
-        lambda batches: _numbered(batches, buckets, block_bytes),
-        f"block long, bucket int, n int, words binary, n_distinct int, buckets binary, ids array<{kind}>, ends array<int>"))
+    blocks = stage_by(docs.select(id_column, text_column).mapInArrow(
+        lambda batches: then_released(_numbered(batches, buckets, block_bytes)),
+        f"block long, bucket int, n int, words binary, n_distinct int, buckets binary, ids array<{kind}>, ends array<int>"), "block", buckets)
     table = (blocks.where(F.col("bucket") < buckets).select("block", "bucket", "n", "words").repartition("bucket")
-             .mapInArrow(segmented, "block long, bucket int, n int, words binary, n_pieces int, pieces binary"))
-    both = table.unionByName(blocks.where(F.col("bucket") == buckets), allowMissingColumns=True)
-    both = both.repartition("block").sortWithinPartitions("block", "bucket")
-    return both.mapInArrow(lambda batches: _assembled(batches, id_column), f"`{id_column}` {kind}, pieces array<int>")
+             .mapInArrow(lambda batches: then_released(segmented(batches)), "block long, bucket int, n int, words binary, n_pieces int, pieces binary"))
+    found = table.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "words", "n_pieces", "pieces")).alias("found"))
+    # Texts outweigh the pieces of their distinct words, so only the latter move.
+    both = blocks.where(F.col("bucket") == buckets).join(found, "block", "left")
+    return both.mapInArrow(lambda batches: then_released(_assembled(batches, id_column)), f"`{id_column}` {kind}, pieces array<int>")
 
 
 def _surfaces(sp) -> tuple[pa.Array, pa.Array, np.ndarray]:
@@ -224,4 +230,4 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_column: s
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*batch.schema.names[:-1], text_column])
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
-    return encoded.select(*[f"`{f.name}`" for f in others], pieces_column).mapInArrow(joined, f"{schema}`{text_column}` string")
+    return encoded.select(*[f"`{f.name}`" for f in others], pieces_column).mapInArrow(lambda batches: then_released(joined(batches)), f"{schema}`{text_column}` string")

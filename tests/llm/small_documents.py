@@ -1,4 +1,6 @@
-"""How tests make a documents table from texts."""
+"""How tests make a documents table from texts, and what is on disk."""
+
+from pathlib import Path
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -7,3 +9,9 @@ def table(spark, texts, lang="en", source="a"):
     """Documents with the given texts, numbered from 0, in three partitions."""
     rows = [(i, t, lang, source, None if t is None else len(t)) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, COLUMNS).repartition(3)
+
+
+def shuffle_files(spark):
+    """The files of shuffled rows that are on disk now, with their sizes."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f: f.stat().st_size for d in disks for f in Path(d).glob("*/shuffle_*.data")}

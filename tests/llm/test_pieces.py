@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from small_documents import table
+from small_documents import shuffle_files, table
 
 from reelcast.llm.common import documents
 from reelcast.llm.pieces import decode_pieces, encode_pieces
@@ -41,6 +41,16 @@ def test_small_blocks(spark, data_root, library):
     assert small == {r.doc_id: library.encode(r.text or "") for r in docs.collect()}
 
 
+def test_only_distinct_words_are_shuffled(spark, library):
+    rng = random.Random(3)
+    docs = table(spark, [" ".join(rng.choices(["some", "common", "words", "of", "a", "text", "in", "no", "order"], k=200_000)) for _ in range(6)]).cache()
+    docs.count()
+    before = shuffle_files(spark)
+    assert encode_pieces(docs).select(F.sum(F.size("pieces"))).first()[0] == sum(len(library.encode(r.text)) for r in docs.collect())
+    assert sum(size for file, size in shuffle_files(spark).items() if file not in before) < 50_000
+    docs.unpersist()
+
+
 def test_any_ids_decode_as_in_the_library(spark, library):
     rng = random.Random(1)
     picks = [lambda: rng.choice([0, 1, 2, 259, library.piece_to_id("▁")]), lambda: rng.randrange(3, 259), lambda: rng.randrange(32_000)]

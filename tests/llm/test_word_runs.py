@@ -3,10 +3,9 @@
 import random
 import re
 import time
-from pathlib import Path
 
 import pytest
-from small_documents import table
+from small_documents import shuffle_files, table
 
 from reelcast.llm.line_windows import drop_repeated_passages, repeated_spans
 from reelcast.llm.word_runs import LEAST, drop_repeated_runs
@@ -70,14 +69,12 @@ def test_lines_and_runs_go_together(spark):
 
 
 def test_shuffled_texts_leave_the_disk(spark):
-    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
-    shuffled = lambda: {f for d in disks for f in Path(d).glob("*/shuffle_*.data")}
     docs = table(spark, [" ".join(f"w{i % 7}x{k}" for k in range(120)) for i in range(40)])
-    before = shuffled()
+    before = set(shuffle_files(spark))
     found = drop_repeated_runs(docs, repeated_spans(docs))
     for _ in range(50):  # they are removed in the background
-        if not shuffled() - before:
+        if not set(shuffle_files(spark)) - before:
             break
         time.sleep(0.2)
-    assert not shuffled() - before
+    assert not set(shuffle_files(spark)) - before
     assert sum(r.n_removed_words for r in found.collect()) == 33 * 120

@@ -230,4 +230,5 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_column: s
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*batch.schema.names[:-1], text_column])
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
-    return encoded.select(*[f"`{f.name}`" for f in others], pieces_column).mapInArrow(lambda batches: then_released(joined(batches)), f"{schema}`{text_column}` string")
+    return encoded.select(*[f"`{f.name}`" for f in others], pieces_column).mapInArrow(
+        lambda batches: then_released(joined(batches)), f"{schema}`{text_column}` string")

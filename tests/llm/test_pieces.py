@@ -5,8 +5,9 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from row_checks import shuffle_files
 from sentencepiece import SentencePieceProcessor
-from small_documents import shuffle_files, table
+from small_documents import table
 
 from reelcast.llm.common import documents
 from reelcast.llm.pieces import decode_pieces, encode_pieces

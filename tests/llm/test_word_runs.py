@@ -5,7 +5,8 @@ import re
 import time
 
 import pytest
-from small_documents import shuffle_files, table
+from row_checks import shuffle_files
+from small_documents import table
 
 from reelcast.llm.line_windows import drop_repeated_passages, repeated_spans
 from reelcast.llm.word_runs import LEAST, drop_repeated_runs

@@ -1,7 +1,8 @@
-"""Comparing rows of Spark and DuckDB."""
+"""Comparing rows of Spark and DuckDB, and what Spark has on disk."""
 
 import math
 import os
+from pathlib import Path
 
 import duckdb
 
@@ -59,3 +60,9 @@ def assert_same_rows(actual, expected, rel=1e-6):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+def shuffle_files(spark):
+    """The files of shuffled rows that are on disk now, with their sizes."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f: f.stat().st_size for d in disks for f in Path(d).glob("*/shuffle_*.data")}

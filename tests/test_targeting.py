@@ -1,6 +1,9 @@
 """Targeting rules answered from the index against a direct filter of every event. The bookings are made up for the tests."""
 
 import os
+import time
+
+from row_checks import shuffle_files
 
 from reelcast.operators import targeting_index
 from reelcast.operators.adevents import flag_samples
@@ -61,6 +64,17 @@ def test_a_stored_index_answers_new_rules(spark, data_root, tmp_path):
     assert _found(targeting_index_lookup(spark, later, index)) == _expected(sets, sampled)
 
 
+def test_dealt_out_events_leave_the_disk_once_indexed(spark, data_root, tmp_path):
+    before = set(shuffle_files(spark))
+    build_targeting_index(spark, data_root("sf0.001"), str(tmp_path / "index"))
+    left = lambda: sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    for _ in range(50):  # they are removed in the background
+        if not left():
+            break
+        time.sleep(0.2)
+    assert not left()
+
+
 def test_only_counts_leave_the_index(spark):
     """Bookings that match every event give one row per ad set and part of the index, not one per ad set and event."""
     sets = [{"ad_set_id": f"s{i}", "rules": [], "enabled": True, "impression_target": 10, "start_date": "2024-01-01", "end_date": "2024-01-02"}
